@@ -318,6 +318,72 @@ def feed_reconcile(a: DataFrame, b: DataFrame, c: DataFrame) -> DataFrame:
                      == F.col("raw_ids")).alias("matches")))
 
 
+# --- identity linking -------------------------------------------------------------------------
+
+MAX_KEYS_PER_IDENTIFIER = 3
+
+
+def contact_identifiers(contacts: DataFrame, max_keys: int = MAX_KEYS_PER_IDENTIFIER) -> DataFrame:
+    """(customer_key, identifier) edges from normalised emails and 10-digit phones.
+
+    Identifiers held by more than ``max_keys`` customer keys (placeholders such as a shared
+    no-email address or an all-zero phone) are dropped, so one placeholder cannot merge thousands.
+    """
+    ck = hash_key(F.col("brand_id"), F.col("source_customer_id"))
+    email = F.lower(F.trim("email"))
+    digits = F.regexp_replace("phone", "[^0-9]", "")
+    phone = F.when((F.length(digits) == 11) & digits.startswith("1"), F.substring(digits, 2, 10)).otherwise(digits)
+    ids = contacts.select(ck.alias("customer_key"), F.explode(F.array(
+        F.when(email != "", F.concat(F.lit("email:"), email)),
+        F.when(F.length(phone) == 10, F.concat(F.lit("phone:"), phone)))).alias("identifier"))
+    ids = ids.where(F.col("identifier").isNotNull()).distinct()
+    shared = ids.groupBy("identifier").agg(F.count(F.lit(1)).alias("keys")).where(F.col("keys") <= max_keys)
+    return ids.join(shared.select("identifier"), "identifier", "left_semi")
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 50) -> DataFrame:
+    """Label each node with the smallest node id of its component (bipartite node–identifier edges).
+
+    Min-label propagation: each round an identifier takes the least label of its nodes and each
+    node the least label of its identifiers. Each round is checkpointed to the shared checkpoint
+    folder so lineage stays short; the loop stops when no label changes and raises if it has not
+    settled after ``max_rounds``.
+    """
+    labels = nodes.select("customer_key", F.col("customer_key").alias("label")).checkpoint()
+    for _ in range(max_rounds):
+        ident = edges.join(labels, "customer_key").groupBy("identifier").agg(F.min("label").alias("m"))
+        best = edges.join(ident, "identifier").groupBy("customer_key").agg(F.min("m").alias("m"))
+        new = (labels.join(best, "customer_key", "left")
+               .select("customer_key", F.least("label", F.coalesce("m", "label")).alias("label"))).checkpoint()
+        changed = new.join(labels.withColumnRenamed("label", "old"), "customer_key").where("label <> old").count()
+        labels = new
+        if changed == 0:
+            return labels
+    raise RuntimeError(f"identity linking did not settle within {max_rounds} rounds")
+
+
+def identity_link(contacts: DataFrame, max_keys: int = MAX_KEYS_PER_IDENTIFIER) -> DataFrame:
+    """One row per contact customer key with its person (smallest key of its component) and size."""
+    keys = (contacts.select(hash_key(F.col("brand_id"), F.col("source_customer_id")).alias("customer_key"),
+                            "brand_id").distinct())
+    labels = connected_components(keys.select("customer_key"), contact_identifiers(contacts, max_keys))
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("person_size"))
+    return (keys.join(labels, "customer_key").join(sizes, "label")
+            .select("customer_key", "brand_id", F.col("label").alias("person_key"), "person_size"))
+
+
+def weekly_trend(weekly: DataFrame, origin: dt.date = dt.date(2024, 1, 1)) -> DataFrame:
+    """Least-squares line of weekly revenue on week number per brand, with its R²."""
+    x = (F.datediff("week_start", F.lit(origin)) / 7.0)
+    y = F.col("revenue_usd").cast("double")
+    pts = weekly.select("brand_id", x.alias("x"), y.alias("y"))
+    return (pts.groupBy("brand_id")
+            .agg(F.count(F.lit(1)).alias("n"), F.regr_slope("y", "x").alias("slope"),
+                 F.regr_intercept("y", "x").alias("intercept"), F.regr_r2("y", "x").alias("r2"))
+            .select("brand_id", "n", F.when(F.col("n") >= 2, F.col("slope")).alias("slope"),
+                    F.when(F.col("n") >= 2, F.col("intercept")).alias("intercept"), "r2"))
+
+
 # --- entry points over a folder of raw tables -------------------------------------------------
 
 def _feeds(spark: SparkSession, src: str):
@@ -386,6 +452,32 @@ def retail_feed_reconcile(spark: SparkSession, src: str) -> DataFrame:
     return feed_reconcile(*_feeds(spark, src))
 
 
+def retail_identity_link(spark: SparkSession, src: str) -> DataFrame:
+    return identity_link(read_table(spark, src, "customer_contacts"))
+
+
+def retail_customer_360_linked(spark: SparkSession, src: str) -> DataFrame:
+    links = identity_link(read_table(spark, src, "customer_contacts"))
+    return customer_360_linked(canonical_orders(*_feeds(spark, src)), links)
+
+
+def brand_revenue_trend(spark: SparkSession, src: str) -> DataFrame:
+    return weekly_trend(weekly_sales(canonical_orders(*_feeds(spark, src))))
+
+
+def brand_weekly_change(spark: SparkSession, src: str) -> DataFrame:
+    """Week-over-week revenue change per brand with the neighbouring weeks' revenue."""
+    w = Window.partitionBy("brand_id").orderBy("week_start")
+    weekly = weekly_sales(canonical_orders(*_feeds(spark, src)), as_of=None)
+    prev = F.lag("revenue_usd").over(w)
+    nxt = F.lead("revenue_usd").over(w)
+    return (weekly.select("brand_id", "week_start", "revenue_usd", prev.alias("prev_revenue"), nxt.alias("next_revenue"))
+            .withColumn("change", F.coalesce(F.col("revenue_usd") - F.col("prev_revenue"), F.col("revenue_usd"))
+                        .cast("decimal(38,2)"))
+            .withColumn("pct_change", F.when(F.col("prev_revenue") != 0,
+                                             F.round(F.col("change").cast("double") / F.col("prev_revenue").cast("double") * 100, 2))))
+
+
 # --- reference SQL (DuckDB dialect) used by the tests to check the jobs above ---------------------
 
 CANONICAL_ORDERS_SQL = """
@@ -541,6 +633,30 @@ SELECT coalesce(t.order_key, s.order_key) AS order_key, t.customer_key,
 FROM t FULL JOIN s ON t.order_key = s.order_key
 """
 
+BRAND_REVENUE_TREND_SQL = f"""
+WITH w AS ({WEEKLY_SALES_SQL}), p AS (
+  SELECT brand_id, date_diff('day', DATE '2024-01-01', week_start) / 7.0 AS x, CAST(revenue_usd AS DOUBLE) AS y FROM w
+)
+SELECT brand_id, count(*) AS n, CASE WHEN count(*) >= 2 THEN regr_slope(y, x) END AS slope,
+       CASE WHEN count(*) >= 2 THEN regr_intercept(y, x) END AS intercept, regr_r2(y, x) AS r2
+FROM p GROUP BY 1
+"""
+
+BRAND_WEEKLY_CHANGE_SQL = f"""
+WITH o AS ({CANONICAL_ORDERS_SQL}), w AS (
+  SELECT CAST(date_trunc('week', event_date) AS DATE) AS week_start, brand_id,
+         CAST(sum(amount_usd) AS DECIMAL(38,2)) AS revenue_usd FROM o GROUP BY 1, 2
+), l AS (
+  SELECT brand_id, week_start, revenue_usd,
+         lag(revenue_usd) OVER (PARTITION BY brand_id ORDER BY week_start) AS prev_revenue,
+         lead(revenue_usd) OVER (PARTITION BY brand_id ORDER BY week_start) AS next_revenue FROM w
+)
+SELECT *, CAST(coalesce(revenue_usd - prev_revenue, revenue_usd) AS DECIMAL(38,2)) AS change,
+       CASE WHEN prev_revenue <> 0 THEN round(CAST(coalesce(revenue_usd - prev_revenue, revenue_usd) AS DOUBLE)
+                                              / CAST(prev_revenue AS DOUBLE) * 100, 2) END AS pct_change
+FROM l
+"""
+
 FEED_RECONCILE_SQL = """
 WITH raw AS (
   SELECT 'brand_a' AS brand_id, count(*) AS raw_rows, count(DISTINCT order_id) AS raw_ids FROM brand_a_orders
