@@ -221,15 +221,15 @@ def site_stream_order_click_join(spark: SparkSession, src: str, within: str = "1
     root = work_dir(spark, "pos-click-join")
     msg_src = stage_ordered(read_table(spark, src, "pos_messages"), "publish_ts", f"{root}/messages")
     site_src = stage_ordered(read_table(spark, src, "site_events"), "ingest_ts", f"{root}/site")
-    msgs = (pos.dedup_messages(spark.readStream.schema(pos.MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1)
-                               .parquet(msg_src))
+    msgs = (spark.readStream.schema(pos.MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(msg_src)
             .withColumn("_m", pos.sale_map(F.col("data"))))
     f = pos.sale_fields(F.col("_m"))
     sales = (msgs.where(pos.sale_error(F.col("_m")).isNull())
              .select("message_id", f["order_id"].alias("order_id"), f["cust_id"].alias("cust_id"),
                      f["event_ts"].alias("sale_ts"))
              .withColumn("user_ref", user_ref(F.col("cust_id")))
-             .withWatermark("sale_ts", within))
+             # Redeliveries repeat the payload, so deduplicating on the sale-time watermark is exact.
+             .withWatermark("sale_ts", within).dropDuplicatesWithinWatermark(["message_id"]))
     clicks = (spark.readStream.schema(spark.read.parquet(site_src).schema).option("maxFilesPerTrigger", 1)
               .parquet(site_src).where(F.lower(F.trim("event_type")) == "purchase")
               .select("event_id", "user_id", F.col("event_ts").alias("click_ts"), "page")
