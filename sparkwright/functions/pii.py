@@ -78,34 +78,42 @@ def iban_valid(q: Column) -> Column:
 _CHECKS = {"CREDIT_CARD_NUMBER": luhn_valid, "IBAN_CODE": iban_valid}
 
 
-def with_findings(df: DataFrame, text_col: str, out_col: str = "findings") -> DataFrame:
-    """Add ``out_col``: array of findings (start, end, info_type, quote) sorted by start.
+def findings(text: Column) -> Column:
+    """array<struct<start, end, info_type, quote>> of the detectors' findings, sorted by start.
 
-    Types are applied in order; each step is its own projection so the growing list of kept
-    findings is referenced as a column, not re-expanded into every later expression.
+    Every type's matches are computed independently from the text, concatenated in type order, and
+    one left-to-right pass keeps a match only if it overlaps no finding kept before it. Each
+    match list is referenced once, so the expression stays linear in the number of types.
     """
-    text = F.col(text_col)
-    cur = df.withColumn(out_col, F.array().cast(f"array<{_FINDING}>"))
+    typed = []
     for info_type, pattern in DETECTORS:
-        cur = cur.withColumn(out_col, _add_type(text, F.col(out_col), info_type, pattern))
-    return cur.withColumn(out_col, F.array_sort(out_col))
+        ms = matches_with_offsets(text, pattern)
+        check = _CHECKS.get(info_type)
+        if check is not None:
+            ms = _checked(ms, check)
+        typed.append(_as_findings(ms, info_type))
+    empty = F.array().cast(f"array<{_FINDING}>")
+
+    def keep(acc, m):
+        clash = F.exists(acc, lambda k: (m["start"] < k["end"]) & (k["start"] < m["end"]))
+        return F.when(clash, acc).otherwise(F.concat(acc, F.array(m)))
+
+    return F.array_sort(F.aggregate(F.concat(*typed), empty, keep))
 
 
-def _add_type(text: Column, kept: Column, info_type: str, pattern: str) -> Column:
-    """``kept`` plus this type's matches that pass its checksum and overlap no kept finding."""
-    ms = matches_with_offsets(text, pattern)
-    check = _CHECKS.get(info_type)
-    if check is not None:
-        ms = F.filter(ms, lambda m: check(m["quote"]))
+def _checked(ms: Column, check) -> Column:
+    return F.filter(ms, lambda m: check(m["quote"]))
 
-    def overlaps(m):
-        return F.exists(kept, lambda k: (m["start"] < k["end"]) & (k["start"] < m["start"] + F.length(m["quote"])))
 
-    ms = F.filter(ms, lambda m: ~overlaps(m))
-    new = F.transform(ms, lambda m: F.struct(
+def _as_findings(ms: Column, info_type: str) -> Column:
+    return F.transform(ms, lambda m: F.struct(
         m["start"].alias("start"), (m["start"] + F.length(m["quote"])).cast("int").alias("end"),
         F.lit(info_type).alias("info_type"), m["quote"].alias("quote")))
-    return F.concat(kept, new)
+
+
+def with_findings(df: DataFrame, text_col: str, out_col: str = "findings") -> DataFrame:
+    """Add ``out_col`` with the findings of :func:`findings` for ``text_col``."""
+    return df.withColumn(out_col, findings(F.col(text_col)))
 
 
 def staff_ids(text: Column) -> Column:

@@ -49,3 +49,13 @@ def cogroup(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Full outer join of two pre-aggregated sides on a null-safe key (one row per key)."""
     return (left.alias("l").join(right.alias("r"), F.col(f"l.{key}").eqNullSafe(F.col(f"r.{key}")), "full")
             .withColumn("_key", F.coalesce(F.col(f"l.{key}"), F.col(f"r.{key}"))))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Give CPU-heavy per-row work (regex scans, JSON parsing) at least one partition per core.
+
+    Small inputs arrive as one file and one row group, hence one task; only then are rows
+    redistributed. Large inputs already have many splits and pass through without a shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

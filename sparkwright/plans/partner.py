@@ -164,7 +164,8 @@ def replay(spark: SparkSession, dead_letters: DataFrame, raw_orders_path: str, d
 # --- entry points -----------------------------------------------------------------------------
 
 def _raw(spark, src):
-    return read_table(spark, src, "partner_orders_raw")
+    from sparkwright.operators.relational import spread
+    return spread(read_table(spark, src, "partner_orders_raw"))
 
 
 def partner_validate_route(spark: SparkSession, src: str) -> DataFrame:

@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from sparkwright.functions.pii import (mask_keep_last_chars, mask_keep_last_digits, redact, staff_ids,
                                        with_findings)
+from sparkwright.operators.relational import spread
 from sparkwright.session import work_dir
 from sparkwright.sources.tables import read_table
 
 AS_OF = dt.date(2024, 4, 1)
 DEFAULT_KEY = "k1"
+FINDING_SCHEMA = "start int, end int, info_type string, quote string"
 
 
 # --- detection --------------------------------------------------------------------------------
@@ -27,16 +29,17 @@ DEFAULT_KEY = "k1"
 def inspect_notes(notes: DataFrame) -> DataFrame:
     """One row per finding: note, 0-based offset, type, quoted text, likelihood LIKELY."""
     f = with_findings(notes.select("note_id", "note_text"), "note_text")
-    return f.select("note_id", F.explode("findings").alias("f")).select(
-        "note_id", F.col("f.start").alias("start"), F.col("f.info_type").alias("info_type"),
-        F.col("f.quote").alias("quote"), F.lit("LIKELY").alias("likelihood"))
+    # Exploding the findings as JSON text keeps the optimizer from pushing each field read into
+    # the detector expression (which would evaluate the detectors once per output field).
+    rows = f.select("note_id", F.explode(F.transform("findings", lambda x: F.to_json(x))).alias("_j"))
+    parsed = rows.select("note_id", F.from_json("_j", FINDING_SCHEMA).alias("f"))
+    return parsed.select("note_id", F.col("f.start").alias("start"), F.col("f.info_type").alias("info_type"),
+                         F.col("f.quote").alias("quote"), F.lit("LIKELY").alias("likelihood"))
 
 
 def staff_id_hotwords(notes: DataFrame) -> DataFrame:
     """Staff ids with a likelihood raised by nearby staff words."""
-    return notes.select("note_id", F.explode(staff_ids(F.col("note_text"))).alias("s")).select(
-        "note_id", F.col("s.start").alias("start"), F.col("s.quote").alias("quote"),
-        F.col("s.likelihood").alias("likelihood"))
+    return notes.select("note_id", F.inline(staff_ids(F.col("note_text"))))
 
 
 def _notes_with_all_findings(notes: DataFrame) -> DataFrame:
@@ -279,7 +282,7 @@ def erase_subjects(spark: SparkSession, tables: dict[str, tuple[str, str, Column
 # --- entry points -----------------------------------------------------------------------------
 
 def _notes(spark, src):
-    return read_table(spark, src, "care_notes")
+    return spread(read_table(spark, src, "care_notes"))
 
 
 def _contacts(spark, src):
@@ -295,7 +298,7 @@ def pii_staff_id_hotword(spark: SparkSession, src: str) -> DataFrame:
 
 
 def pii_profile_columns(spark: SparkSession, src: str) -> DataFrame:
-    return profile_columns(_contacts(spark, src), _notes(spark, src))
+    return profile_columns(spread(_contacts(spark, src)), _notes(spark, src))
 
 
 def pii_route_notes(spark: SparkSession, src: str) -> DataFrame:
