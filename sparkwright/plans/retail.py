@@ -384,6 +384,27 @@ def weekly_trend(weekly: DataFrame, origin: dt.date = dt.date(2024, 1, 1)) -> Da
                     F.when(F.col("n") >= 2, F.col("intercept")).alias("intercept"), "r2"))
 
 
+# --- batch job: orders → customers → mart ------------------------------------------------------
+
+def run_retail_batch(spark: SparkSession, src: str, warehouse: str) -> dict[str, str]:
+    """Rebuild canonical orders, quarantine, canonical customers, products and the customer 360
+    mart under ``warehouse``, in that order; every table is replaced on rerun.
+
+    Orders are written partitioned by event_date and read back, so customers and the mart are
+    computed from the stored table rather than by re-running the feed normalisation.
+    """
+    a, b, c = read_feeds(spark, src)
+    paths = {name: f"{warehouse.rstrip('/')}/{name}" for name in
+             ("canonical_orders", "quarantine", "canonical_customers", "canonical_products", "customer_360")}
+    canonical_orders(a, b, c).write.mode("overwrite").partitionBy("event_date").parquet(paths["canonical_orders"])
+    quarantined_orders(a, b, c).write.mode("overwrite").parquet(paths["quarantine"])
+    orders = spark.read.parquet(paths["canonical_orders"])
+    canonical_customers(orders).write.mode("overwrite").parquet(paths["canonical_customers"])
+    canonical_products(read_table(spark, src, "product_catalog")).write.mode("overwrite").parquet(paths["canonical_products"])
+    customer_360(orders).write.mode("overwrite").parquet(paths["customer_360"])
+    return paths
+
+
 # --- entry points over a folder of raw tables -------------------------------------------------
 
 def _feeds(spark: SparkSession, src: str):

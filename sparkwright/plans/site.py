@@ -110,6 +110,25 @@ def daily_summary(events: DataFrame, day: dt.date) -> DataFrame:
                  F.round(F.sum(F.col("amount").cast("decimal(20,2)")), 2).cast("double").alias("revenue")))
 
 
+# --- path-based jobs --------------------------------------------------------------------------
+
+def run_daily_revenue(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Daily ETL: read events from ``input_path``, write the summary table (partitioned by day) and
+    a flat Parquet copy next to it; returns the stored summary."""
+    summary = daily_revenue(spark.read.parquet(input_path))
+    summary.write.mode("overwrite").partitionBy("event_date").parquet(f"{output_path}/summary")
+    stored = spark.read.parquet(f"{output_path}/summary")
+    stored.write.mode("overwrite").parquet(f"{output_path}/summary_copy")
+    return stored
+
+
+def run_daily_summary(spark: SparkSession, input_path: str, output_path: str, day: dt.date) -> DataFrame:
+    """Summarise one day's purchases and overwrite only that day's partition of ``output_path``."""
+    out = daily_summary(spark.read.parquet(input_path), day).withColumn("day", F.lit(day))
+    out.write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy("day").parquet(output_path)
+    return spark.read.parquet(output_path).where(F.col("day") == F.lit(day))
+
+
 # --- entry points -----------------------------------------------------------------------------
 
 def _events(spark, src):

@@ -109,3 +109,16 @@ def test_top_pages_parameters(spark, sf):
     got = site.top_pages(spark, ev, pages=pages, min_views=2).collect()
     assert {r.page for r in got} <= set(pages)
     assert all(r.views >= 2 for r in got)
+
+
+def test_daily_jobs_write_their_outputs(spark, sf, tmp_path):
+    import datetime as dt
+    out = str(tmp_path / "daily")
+    stored = site.run_daily_revenue(spark, f"{sf}/site_events.parquet", out)
+    assert stored.count() == site.site_daily_revenue(spark, sf).count()
+    assert spark.read.parquet(f"{out}/summary_copy").count() == stored.count()
+    path = str(tmp_path / "summary")
+    a = site.run_daily_summary(spark, f"{sf}/site_events.parquet", path, dt.date(2024, 3, 14)).count()
+    b = site.run_daily_summary(spark, f"{sf}/site_events.parquet", path, dt.date(2024, 3, 15)).count()
+    again = site.run_daily_summary(spark, f"{sf}/site_events.parquet", path, dt.date(2024, 3, 15)).count()
+    assert b == again and spark.read.parquet(path).count() == a + b

@@ -134,3 +134,14 @@ def test_merge_rejects_conflicting_source(spark, sample_feeds):
     merged = retail.merge_changes(retail.canonical_orders(*sample_feeds), changes, on_conflict="latest")
     row = merged.where("source_order_id = 'A-2024-001001'").first()
     assert row.amount_usd == Decimal("12.00")
+
+
+def test_batch_job_writes_all_tables_and_reruns(spark, sf, tmp_path):
+    wh = str(tmp_path / "warehouse")
+    paths = retail.run_retail_batch(spark, sf, wh)
+    first = {k: spark.read.parquet(v).count() for k, v in paths.items()}
+    paths = retail.run_retail_batch(spark, sf, wh)
+    again = {k: spark.read.parquet(v).count() for k, v in paths.items()}
+    assert first == again and first["customer_360"] > 0
+    assert first["canonical_orders"] == retail.retail_canonical_orders(spark, sf).count()
+    assert "event_date=" in " ".join(__import__("os").listdir(paths["canonical_orders"]))
