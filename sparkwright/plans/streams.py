@@ -247,3 +247,28 @@ def site_stream_order_click_join(spark: SparkSession, src: str, within: str = "1
     return spark.read.parquet(out) if _exists(spark, out) else spark.createDataFrame(
         [], "message_id string, order_id string, cust_id bigint, sale_ts timestamp, event_id string, "
             "user_id string, click_ts timestamp, page string")
+
+
+RISK_THRESHOLD = 0.8
+
+
+def pos_stream_risk_route(spark: SparkSession, src: str) -> DataFrame:
+    """Live sales enriched with each customer's churn risk (a static scored table), flagged for
+    follow-up above the threshold; every sale is kept (stream–static join, one output)."""
+    from sparkwright.plans.ml import churn_features, churn_model
+    from sparkwright.plans.retail import canonical_orders
+    from sparkwright.sources.tables import read_feeds
+    r = _run_pipeline(spark, src, "pos-risk")
+    risk = churn_model(churn_features(canonical_orders(*read_feeds(spark, src)))).select(
+        "customer_key", "churn_probability")
+    risk_path = r.path("risk")
+    risk.write.parquet(risk_path)
+    static = spark.read.parquet(risk_path)
+    sales = spark.readStream.schema(spark.read.parquet(r.path("orders")).schema).parquet(r.path("orders"))
+    routed = (sales.join(static, "customer_key", "left")
+              .withColumn("route", F.when(F.col("churn_probability") > RISK_THRESHOLD, "follow_up").otherwise("normal"))
+              .select("message_id", "customer_key", "event_ts", "amount_usd", "churn_probability", "route"))
+    q = (routed.writeStream.format("parquet").option("path", r.path("routed"))
+         .option("checkpointLocation", r.path("ckpt/routed")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    return spark.read.parquet(r.path("routed"))
