@@ -154,9 +154,11 @@ def canonical_products(catalog: DataFrame) -> DataFrame:
 def _per_customer_brand(orders: DataFrame) -> DataFrame:
     # Partial (map-side) aggregation runs before the shuffle, so a hot customer key such as a
     # walk-in house account is pre-combined on every task and never lands as raw rows in one task.
+    # Canonical orders hold one row per order_key, so counting rows counts distinct orders without
+    # the extra shuffle of a distinct aggregate.
     return (orders.where(F.col("customer_key").isNotNull())
             .groupBy("customer_key", "brand_id")
-            .agg(F.count_distinct("order_key").alias("total_orders"),
+            .agg(F.count(F.lit(1)).alias("total_orders"),
                  F.sum("amount_usd").cast("decimal(38,2)").alias("total_spend_usd"),
                  F.min("event_date").alias("first_order_date"),
                  F.max("event_date").alias("last_order_date")))
@@ -212,7 +214,7 @@ def weekly_sales(orders: DataFrame, as_of: dt.date | None = AS_OF, days: int = 9
         src = src.where((F.col("event_date") >= F.lit(start)) & (F.col("event_date") < F.lit(as_of)))
     return (src.withColumn("week_start", F.trunc("event_date", "week"))
             .groupBy("week_start", "brand_id")
-            .agg(F.count_distinct("order_key").alias("orders"),
+            .agg(F.count(F.lit(1)).alias("orders"),  # one canonical row per order_key
                  F.sum("amount_usd").cast("decimal(38,2)").alias("revenue_usd")))
 
 
@@ -221,7 +223,7 @@ def rfm(orders: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     return (orders.where(F.col("customer_key").isNotNull() & (F.col("event_date") < F.lit(as_of)))
             .groupBy("customer_key", "brand_id")
             .agg(F.datediff(F.lit(as_of), F.max("event_date")).cast("int").alias("recency_days"),
-                 F.count_distinct("order_key").alias("frequency"),
+                 F.count(F.lit(1)).alias("frequency"),  # one canonical row per order_key
                  F.sum("amount_usd").cast("decimal(38,2)").alias("monetary_usd")))
 
 
