@@ -351,15 +351,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 5
     folder so lineage stays short; the loop stops when no label changes and raises if it has not
     settled after ``max_rounds``.
     """
-    labels = nodes.select("customer_key", F.col("customer_key").alias("label")).checkpoint()
+    labels = nodes.select("customer_key", F.col("customer_key").alias("label"))
     for _ in range(max_rounds):
         ident = edges.join(labels, "customer_key").groupBy("identifier").agg(F.min("label").alias("m"))
         best = edges.join(ident, "identifier").groupBy("customer_key").agg(F.min("m").alias("m"))
         new = (labels.join(best, "customer_key", "left")
-               .select("customer_key", F.least("label", F.coalesce("m", "label")).alias("label"))).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "customer_key").where("label <> old").count()
-        labels = new
-        if changed == 0:
+               .select("customer_key", F.least("label", F.coalesce("m", "label")).alias("label"),
+                       (F.coalesce("m", "label") < F.col("label")).alias("changed"))).checkpoint()
+        labels = new.select("customer_key", "label")
+        if new.where("changed").isEmpty():
             return labels
     raise RuntimeError(f"identity linking did not settle within {max_rounds} rounds")
 

@@ -90,4 +90,5 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def read_feeds(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The three brand order feeds (A: point of sale, B: ERP extracts, C: web shop)."""
-    return tuple(read_table(spark, base_dir, n) for n in FEED_SCHEMAS)  # type: ignore[return-value]
+    a, b, c = (read_table(spark, base_dir, n) for n in FEED_SCHEMAS)
+    return a, b, c
