@@ -61,6 +61,19 @@ def prefix_max_before(df: DataFrame, order: list[str], value: str, chunk: Column
     # One row per chunk: a tiny single-partition window over the chunk list.
     summary = summary.withColumn(
         "_before", F.max("_cmax").over(Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)))
+    # The summary has one row per chunk: its size follows the time span covered, not the row count.
     joined = e.join(F.broadcast(summary.select("_chunk", "_before")), "_chunk")
     return (joined.withColumn(out, F.greatest("_in", "_before"))
             .drop("_chunk", "_in", "_before"))
+
+
+def first_last_nth(df: DataFrame, keys: list[str], order: list[Column], value: str, n: int = 2) -> DataFrame:
+    """First, last and n-th value of ``value`` per key over an explicit whole-partition frame.
+
+    Suited to bounded groups; for keys that may hold a large share of rows prefer
+    ``row_number() <= k`` filters, which Spark cuts before the shuffle.
+    """
+    w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return df.select(*keys, F.first_value(value).over(w).alias(f"first_{value}"),
+                     F.last_value(value).over(w).alias(f"last_{value}"),
+                     F.nth_value(value, n).over(w).alias(f"nth_{value}")).distinct()
