@@ -47,7 +47,9 @@ def kmeans_segments(df: DataFrame, features: list[str], k: int = 4, seed: int =
     from pyspark.ml.feature import VectorAssembler
     vec = VectorAssembler(inputCols=features, outputCol="_f").transform(df)
     model = KMeans(k=k, seed=seed, featuresCol="_f", maxIter=100, tol=0.0).fit(vec)
-    cur = model.transform(vec).withColumnRenamed("prediction", "segment").drop("_f").checkpoint()
+    # Assign with column expressions over the k centres rather than shipping the fitted model.
+    centers0 = [list(map(float, c)) for c in model.clusterCenters()]
+    cur = df.withColumn("segment", _nearest(features, centers0)).checkpoint()
     for _ in range(max_rounds):
         means = cur.groupBy("segment").agg(*[F.avg(f).alias(f) for f in features]).orderBy("segment").collect()
         centers = [[r[f] for f in features] for r in means]
@@ -97,7 +99,13 @@ def churn_model(features: DataFrame) -> DataFrame:
         StandardScaler(inputCol="_raw", outputCol="_x"),
         LogisticRegression(featuresCol="_x", labelCol="label", maxIter=100, regParam=0.01),
     ])
-    scored = pipe.fit(features).transform(features)
+    # The fitted pipeline is saved and reloaded: a reloaded model carries no training summary, so
+    # scoring ships only the model itself to the tasks.
+    from pyspark.ml import PipelineModel
+    from sparkwright.session import work_dir
+    path = work_dir(features.sparkSession, "churn-model")
+    pipe.fit(features).write().save(path)
+    scored = PipelineModel.load(path).transform(features)
     return scored.select("customer_key", "brand_id", "churned",
                          vector_to_array("probability")[1].alias("churn_probability"))
 
