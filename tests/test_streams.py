@@ -90,6 +90,16 @@ def want(spark, tiny):
     return expected(spark, tiny)
 
 
+def test_odd_tables_orders_late_and_windows(spark, odd):
+    valid, dead = expected(spark, odd)
+    got = {r.message_id: r.amount_usd for r in streams.pos_stream_orders(spark, odd).collect()}
+    assert got == {m: v["amount"] for m, v in valid.items()}
+    d = {r.message_id: r.error for r in streams.pos_stream_dead_letters(spark, odd).collect()}
+    assert d == {m: x[0] for m, x in dead.items()}
+    late, _ = _late_split(valid)
+    assert {r.message_id: r.lateness_seconds for r in streams.pos_stream_late_rows(spark, odd).collect()} == late
+
+
 def test_orders_and_dead_letters(spark, tiny, want):
     valid, dead = want
     got = {r.message_id: r for r in streams.pos_stream_orders(spark, tiny).collect()}
