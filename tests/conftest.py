@@ -39,8 +39,10 @@ def odd(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    warehouse = str(tmp_path_factory.mktemp("warehouse"))
     s = (SparkSession.builder.master("local[8]").appName("sparkwright-tests")
          .config("spark.ui.enabled", "false")
+         .config("spark.sql.warehouse.dir", warehouse)
          .config("spark.sql.shuffle.partitions", "8")
          .config("spark.driver.memory", "8g")
          .getOrCreate())

@@ -26,13 +26,15 @@ def test_range_bucket(spark):
 
 
 def test_catalog_writes(spark, sf):
+    import uuid
+    name = f"ops_probe_{uuid.uuid4().hex[:8]}"
     a = spark.read.parquet(f"{sf}/brand_a_orders.parquet").select("order_id", "amount_usd").limit(10)
-    ops.write_table(a, "ops_probe_orders", mode="if_empty")
+    ops.write_table(a, name, mode="if_empty")
     with pytest.raises(ValueError):
-        ops.write_table(a, "ops_probe_orders", mode="if_empty")
-    ops.write_table(a, "ops_probe_orders", mode="append")
-    assert spark.table("ops_probe_orders").count() == 20
-    assert ops.create_or_replace(spark, "ops_probe_orders", a).count() == 10
+        ops.write_table(a, name, mode="if_empty")
+    ops.write_table(a, name, mode="append")
+    assert spark.table(name).count() == 20
+    assert ops.create_or_replace(spark, name, a).count() == 10
 
 
 def test_csv_reads(spark, sf, tmp_path):
