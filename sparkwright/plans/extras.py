@@ -33,6 +33,7 @@ def object_inventory(spark: SparkSession, prefix: str) -> DataFrame:
 
 
 def table_file_inventory(spark: SparkSession, src: str) -> DataFrame:
+    """Files of a tables folder: table name, bytes and modification time."""
     return (object_inventory(spark, src)
             .select(F.regexp_extract("path", r"([^/]+)\.parquet$", 1).alias("table_name"), "bytes", "modificationTime"))
 

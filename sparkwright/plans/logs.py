@@ -65,18 +65,22 @@ def table_access_audit(jobs: DataFrame, k: int = 100) -> DataFrame:
 
 
 def log_top_jobs(spark: SparkSession, src: str) -> DataFrame:
+    """Top 20 successful queries by bytes processed, with duration and on-demand cost."""
     return top_jobs(read_table(spark, src, "warehouse_jobs"))
 
 
 def log_expensive_scans(spark: SparkSession, src: str) -> DataFrame:
+    """Top 10 queries above 100 GiB with the tables they referenced."""
     return expensive_scans(read_table(spark, src, "warehouse_jobs"))
 
 
 def log_hourly_usage(spark: SparkSession, src: str) -> DataFrame:
+    """Jobs, compute hours and mean bytes per creation hour of the job log."""
     return hourly_usage(read_table(spark, src, "warehouse_jobs"))
 
 
 def log_table_access_audit(spark: SparkSession, src: str) -> DataFrame:
+    """The 100 latest table accesses unnested from the job log."""
     return table_access_audit(read_table(spark, src, "warehouse_jobs"))
 
 

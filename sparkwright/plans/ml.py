@@ -64,6 +64,7 @@ def kmeans_segments(df: DataFrame, features: list[str], k: int = 4, seed: int =
 
 
 def customer_kmeans_segments(spark: SparkSession, src: str) -> DataFrame:
+    """Four recency/frequency/spend segments per customer and brand."""
     r = rfm(canonical_orders(*read_feeds(spark, src)))
     z = standardize(r, SEGMENT_FEATURES)
     seg = kmeans_segments(z, [f"z_{c}" for c in SEGMENT_FEATURES])
@@ -76,6 +77,7 @@ CHURN_CUTOFF = dt.date(2024, 3, 1)
 
 
 def churn_features(orders: DataFrame, cutoff: dt.date = CHURN_CUTOFF) -> DataFrame:
+    """Per customer: orders, spend and days since the last order before ``cutoff``, and the churn label."""
     known = orders.where(F.col("customer_key").isNotNull())
     before = (known.where(F.col("event_date") < F.lit(cutoff)).groupBy("customer_key", "brand_id")
               .agg(F.count(F.lit(1)).cast("double").alias("orders"), F.sum("amount_usd").cast("double").alias("spend"),
@@ -111,6 +113,7 @@ def churn_model(features: DataFrame) -> DataFrame:
 
 
 def retail_churn_model(spark: SparkSession, src: str) -> DataFrame:
+    """Churn label and logistic churn probability per customer."""
     return churn_model(churn_features(canonical_orders(*read_feeds(spark, src))))
 
 
@@ -158,6 +161,7 @@ def recommend_products(orders: DataFrame, catalog: DataFrame, k: int = 5, rank:
 
 
 def product_recommend(spark: SparkSession, src: str) -> DataFrame:
+    """Five unseen brand A catalog products per customer from implicit ALS."""
     return recommend_products(read_table(spark, src, "brand_a_orders"), read_table(spark, src, "product_catalog"))
 
 
@@ -241,6 +245,7 @@ def forecast(weekly: DataFrame, horizon: int = HORIZON) -> DataFrame:
 
 
 def retail_forecast(spark: SparkSession, src: str) -> DataFrame:
+    """Eight weekly revenue forecasts per brand with 80% intervals."""
     return forecast(weekly_sales(canonical_orders(*read_feeds(spark, src))))
 
 
@@ -262,6 +267,7 @@ def evaluate_forecast(weekly: DataFrame, holdout: int = 4) -> DataFrame:
 
 
 def retail_forecast_evaluate(spark: SparkSession, src: str) -> DataFrame:
+    """MAE, MSE, RMSE, MAPE and sMAPE per brand on the last held-out weeks."""
     return evaluate_forecast(weekly_sales(canonical_orders(*read_feeds(spark, src)), as_of=None))
 
 
@@ -287,6 +293,7 @@ def decompose(weekly: DataFrame, period: int = 4) -> DataFrame:
 
 
 def retail_forecast_decompose(spark: SparkSession, src: str) -> DataFrame:
+    """Weekly revenue per brand split into trend, season and remainder."""
     return decompose(weekly_sales(canonical_orders(*read_feeds(spark, src)), as_of=None))
 
 
@@ -307,6 +314,7 @@ def embedding_pipeline(dim: int = EMBED_DIM):
 
 
 def embed_texts(df: DataFrame, id_col: str, text_col: str, dim: int = EMBED_DIM) -> DataFrame:
+    """Hashed-term unit vectors for a text column, with a hash of each text."""
     from pyspark.ml.functions import vector_to_array
     src = df.select(id_col, F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
     model = embedding_pipeline(dim).fit(src)
@@ -335,6 +343,7 @@ def refresh_embeddings(catalog: DataFrame, previous: DataFrame | None, dim: int
 
 
 def product_text_embed(spark: SparkSession, src: str) -> DataFrame:
+    """Embeddings of every catalog description (first build: all rows are computed)."""
     return refresh_embeddings(read_table(spark, src, "product_catalog"), None)
 
 
@@ -354,6 +363,7 @@ SEARCH_PHRASE = "waterproof outdoor jacket"
 
 
 def product_text_search(spark: SparkSession, src: str) -> DataFrame:
+    """Catalog products whose descriptions best match the search phrase."""
     catalog = read_table(spark, src, "product_catalog")
     return text_search(refresh_embeddings(catalog, None), SEARCH_PHRASE).join(
         catalog.select("source_sku", "name", "category"), "source_sku")

@@ -51,6 +51,7 @@ CLASSIFY_SCHEMA = "topic string, sentiment string, confidence double"
 
 
 def keyword_model(texts: pd.Series) -> pd.DataFrame:
+    """A small keyword model standing in for a caller's classifier: topic, sentiment, confidence."""
     low = texts.fillna("").str.lower()
     scores = pd.DataFrame({t: sum(low.str.count(c) for c in cues) for t, cues in TOPIC_CUES.items()})
     total = scores.sum(axis=1)
@@ -63,15 +64,18 @@ def keyword_model(texts: pd.Series) -> pd.DataFrame:
 
 
 def classify_notes(notes: DataFrame, model=keyword_model, schema: str = CLASSIFY_SCHEMA) -> DataFrame:
+    """Every note with the model's typed result struct."""
     return apply_model(notes, "note_text", model, schema, ["note_id"]).select(
         "note_id", F.struct(*[F.col(c.split()[0]) for c in schema.split(", ")]).alias("result"))
 
 
 def care_note_word_counts(spark: SparkSession, src: str) -> DataFrame:
+    """Word counts per brand over all care notes."""
     return word_counts(read_table(spark, src, "care_notes"))
 
 
 def care_note_classify(spark: SparkSession, src: str) -> DataFrame:
+    """Topic and sentiment of every care note from the given model."""
     return classify_notes(read_table(spark, src, "care_notes"))
 
 

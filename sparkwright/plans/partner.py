@@ -34,18 +34,22 @@ def json_type(m: Column, key: str) -> Column:
 
 
 def is_string(m: Column, key: str) -> Column:
+    """True when the key holds a JSON string."""
     return F.coalesce(json_type(m, key) == "STRING", F.lit(False))
 
 
 def is_number(m: Column, key: str) -> Column:
+    """True when the key holds a JSON number."""
     return F.coalesce(json_type(m, key).rlike(_NUMBER), F.lit(False))
 
 
 def text_of(m: Column, key: str) -> Column:
+    """The key's value when it is a JSON string, else NULL."""
     return F.when(is_string(m, key), F.variant_get(m[key], "$", "string"))
 
 
 def number_of(m: Column, key: str) -> Column:
+    """The key's value as a double when it is a JSON number, else NULL."""
     return F.when(is_number(m, key), F.try_variant_get(m[key], "$", "double"))
 
 
@@ -169,20 +173,25 @@ def _raw(spark, src):
 
 
 def partner_validate_route(spark: SparkSession, src: str) -> DataFrame:
+    """Valid flag and first error per partner delivery."""
     return validate(_raw(spark, src)).select("delivery_id", "valid", "error")
 
 
 def partner_raw_extras(spark: SparkSession, src: str) -> DataFrame:
+    """Known payload keys as columns and unknown keys as one JSON text per delivery."""
     return raw_extras(_raw(spark, src))
 
 
 def partner_schema_drift(spark: SparkSession, src: str) -> DataFrame:
+    """New and missing payload keys per day and partner, with record counts."""
     return schema_drift(_raw(spark, src))
 
 
 def partner_contract_view(spark: SparkSession, src: str) -> DataFrame:
+    """The stable dashboard view over partner orders with a positive amount."""
     return contract_view(raw_extras(_raw(spark, src)))
 
 
 def partner_dead_letter_replay(spark: SparkSession, src: str) -> DataFrame:
+    """Whether each rejected JSON-object delivery recovers after the known fixes."""
     return replay_dead_letters(_raw(spark, src))

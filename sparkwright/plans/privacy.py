@@ -98,6 +98,7 @@ def profile_columns(contacts: DataFrame, notes: DataFrame) -> DataFrame:
 # --- de-identification ------------------------------------------------------------------------
 
 def mask_contacts(contacts: DataFrame) -> DataFrame:
+    """Phones masked to their last four digits and emails to their last four characters."""
     return contacts.select("contact_id", mask_keep_last_digits(F.col("phone")).alias("phone_masked"),
                            mask_keep_last_chars(F.col("email")).alias("email_masked"))
 
@@ -123,6 +124,7 @@ def cipher_key(key: str) -> bytes:
 
 
 def normalized_email(c: Column) -> Column:
+    """Trimmed, lower-cased email; NULL when empty."""
     n = F.lower(F.trim(c))
     return F.when(n != "", n)
 
@@ -142,6 +144,7 @@ def pseudonymize_contacts(contacts: DataFrame, key: str = DEFAULT_KEY) -> DataFr
 
 
 def decrypt_email(cipher: Column, key: str = DEFAULT_KEY) -> Column:
+    """The normalised email back from its cipher."""
     return F.aes_decrypt(F.unbase64(cipher), F.lit(cipher_key(key)), F.lit("GCM")).cast("string")
 
 
@@ -153,6 +156,7 @@ def age_years(birth: Column, as_of: dt.date) -> Column:
 
 
 def age_band(age: Column) -> Column:
+    """Ten-year age band label ('<20', '20-29', ..., '80+')."""
     band = F.when(age < 20, "<20")
     for lo in range(20, 80, 10):
         band = band.when(age < lo + 10, f"{lo}-{lo + 9}")
@@ -160,6 +164,7 @@ def age_band(age: Column) -> Column:
 
 
 def generalize_contacts(contacts: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+    """Age band and three-character postal prefix per contact."""
     age = age_years(F.col("birth_date"), as_of)
     return contacts.select("contact_id", F.when(F.col("birth_date").isNotNull(), age_band(age)).alias("age_band"),
                            F.upper(F.substring(F.trim("postal_code"), 1, 3)).alias("postal_prefix"))
@@ -172,6 +177,7 @@ def shift_days(key: str, *subject: Column, spread: int = 30) -> Column:
 
 
 def date_shift_contacts(contacts: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
+    """Per-subject secret day offset applied to birth date and update time."""
     s = shift_days(key, F.col("brand_id"), F.col("source_customer_id"))
     return contacts.select("contact_id", s.alias("shift_days"),
                            F.date_add("birth_date", s).alias("birth_date_shifted"),
@@ -290,46 +296,57 @@ def _contacts(spark, src):
 
 
 def pii_inspect_notes(spark: SparkSession, src: str) -> DataFrame:
+    """Personal-data findings in every care note."""
     return inspect_notes(_notes(spark, src))
 
 
 def pii_staff_id_hotword(spark: SparkSession, src: str) -> DataFrame:
+    """Staff ids in care notes with their likelihood."""
     return staff_id_hotwords(_notes(spark, src))
 
 
 def pii_profile_columns(spark: SparkSession, src: str) -> DataFrame:
+    """Which contact and note columns hold which personal-data types."""
     return profile_columns(spread(_contacts(spark, src)), _notes(spark, src))
 
 
 def pii_route_notes(spark: SparkSession, src: str) -> DataFrame:
+    """Finding count and restricted flag per care note."""
     return route_notes(_notes(spark, src))
 
 
 def pii_redact_notes(spark: SparkSession, src: str) -> DataFrame:
+    """Care notes with every finding replaced by its type in brackets."""
     return redact_notes(_notes(spark, src))
 
 
 def pii_mask_contacts(spark: SparkSession, src: str) -> DataFrame:
+    """Masked phone and email per contact."""
     return mask_contacts(_contacts(spark, src))
 
 
 def pii_pseudonymize_contacts(spark: SparkSession, src: str) -> DataFrame:
+    """Email token and reversible email cipher per contact."""
     return pseudonymize_contacts(_contacts(spark, src))
 
 
 def pii_generalize_age(spark: SparkSession, src: str) -> DataFrame:
+    """Age band and postal prefix per contact."""
     return generalize_contacts(_contacts(spark, src))
 
 
 def pii_date_shift(spark: SparkSession, src: str) -> DataFrame:
+    """Shifted birth date and update time per contact."""
     return date_shift_contacts(_contacts(spark, src))
 
 
 def policy_column_view(spark: SparkSession, src: str, role: str = "analyst") -> DataFrame:
+    """Contacts as a reader with ``role`` sees them (personal columns NULL unless cleared)."""
     return apply_column_policy(tag_columns(_contacts(spark, src), CONTACT_PERSONAL_COLUMNS), role)
 
 
 def policy_row_filter(spark: SparkSession, src: str, groups: list[str] | None = None) -> DataFrame:
+    """Contacts visible to the caller's ``groups``."""
     visible = apply_row_policy(_contacts(spark, src), groups or ["brand_a_team"], contact_grants())
     return visible.select("contact_id", "brand_id", "country_code")
 

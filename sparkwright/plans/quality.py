@@ -16,6 +16,7 @@ BRAND_A_TABLE = "raw_brand_a.orders"
 
 
 def bad_amount_or_channel() -> Column:
+    """Brand A validity rule: non-positive amount or a channel other than PHYSICAL/DIGITAL."""
     return (F.col("amount_usd") <= 0) | ~F.col("channel").isin("PHYSICAL", "DIGITAL")
 
 
@@ -26,6 +27,7 @@ def brand_a_rules() -> list[Rule]:
 
 
 def brand_a_checks(a: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """The brand A rule set evaluated at ``as_of`` in the quality-results shape."""
     return run_rules(a, brand_a_rules(), BRAND_A_TABLE, as_of, fresh_ts="transaction_ts")
 
 
@@ -55,6 +57,7 @@ def freshness_by_source(spark: SparkSession, src: str, as_of: dt.datetime = AS_O
 
 
 def brand_a_volume(a: DataFrame) -> DataFrame:
+    """Daily brand A volume against the mean of the seven days before."""
     counts = (a.where(F.col("transaction_ts").isNotNull()).groupBy(F.to_date("transaction_ts").alias("day"))
               .agg(F.count(F.lit(1)).alias("rows")))
     return volume_anomaly(counts, "day", dt.date(2024, 1, 1), dt.date(2024, 3, 31), dt.date(2024, 1, 8))
@@ -79,24 +82,29 @@ def line_item_accuracy(c: DataFrame, b: DataFrame) -> DataFrame:
 # --- entry points -----------------------------------------------------------------------------
 
 def dq_brand_a_checks(spark: SparkSession, src: str) -> DataFrame:
+    """Quality results of the brand A rule set at the default as-of time."""
     return brand_a_checks(read_table(spark, src, "brand_a_orders"))
 
 
 def dq_alerts(spark: SparkSession, src: str) -> DataFrame:
+    """Failed brand A checks of the last two hours (two runs, three hours apart)."""
     a = read_table(spark, src, "brand_a_orders")
     runs = brand_a_checks(a, AS_OF).unionByName(brand_a_checks(a, AS_OF - dt.timedelta(hours=3)))
     return alerts(runs, AS_OF)
 
 
 def dq_freshness_by_source(spark: SparkSession, src: str) -> DataFrame:
+    """Freshness of every raw feed at the default as-of time."""
     return freshness_by_source(spark, src)
 
 
 def dq_volume_anomaly(spark: SparkSession, src: str) -> DataFrame:
+    """Brand A volume anomalies per day of the first quarter."""
     return brand_a_volume(read_table(spark, src, "brand_a_orders"))
 
 
 def dq_line_item_accuracy(spark: SparkSession, src: str) -> DataFrame:
+    """Web orders whose items miss the subtotal and ERP rows with net above gross."""
     return line_item_accuracy(read_table(spark, src, "brand_c_orders"), read_table(spark, src, "brand_b_orders"))
 
 

@@ -414,43 +414,53 @@ def _feeds(spark: SparkSession, src: str):
 
 
 def retail_canonical_orders(spark: SparkSession, src: str) -> DataFrame:
+    """Canonical orders of the three feeds in a folder of raw tables."""
     return canonical_orders(*_feeds(spark, src))
 
 
 def retail_canonical_customers(spark: SparkSession, src: str) -> DataFrame:
+    """Canonical customers derived from the canonical orders."""
     return canonical_customers(canonical_orders(*_feeds(spark, src)))
 
 
 def retail_canonical_products(spark: SparkSession, src: str) -> DataFrame:
+    """Canonical product dimension of the catalog."""
     return canonical_products(read_table(spark, src, "product_catalog"))
 
 
 def retail_customer_360(spark: SparkSession, src: str) -> DataFrame:
+    """Flagship mart: per customer and brand orders, spend, dates and brands shopped."""
     return customer_360(canonical_orders(*_feeds(spark, src)))
 
 
 def retail_brand_revenue(spark: SparkSession, src: str) -> DataFrame:
+    """Orders, revenue, customers and guest orders per brand."""
     return brand_revenue(canonical_orders(*_feeds(spark, src)))
 
 
 def retail_spend_bands(spark: SparkSession, src: str) -> DataFrame:
+    """Customers and spend by cross-brand flag and spend band."""
     return spend_bands(retail_customer_360(spark, src))
 
 
 def retail_weekly_sales(spark: SparkSession, src: str) -> DataFrame:
+    """Weekly orders and revenue per brand over the 90 days before the default as-of date."""
     return weekly_sales(canonical_orders(*_feeds(spark, src)))
 
 
 def retail_rfm(spark: SparkSession, src: str) -> DataFrame:
+    """Recency, frequency and monetary value per customer and brand."""
     return rfm(canonical_orders(*_feeds(spark, src)))
 
 
 def retail_category_affinity(spark: SparkSession, src: str) -> DataFrame:
+    """Each customer's share of spend per product category."""
     return category_affinity(canonical_orders_wide(*_feeds(spark, src)),
                              read_table(spark, src, "product_catalog"))
 
 
 def retail_change_apply(spark: SparkSession, src: str) -> DataFrame:
+    """Current state of every changed order from the change log."""
     return apply_changes(read_table(spark, src, "order_changes"))
 
 
@@ -458,33 +468,40 @@ RESTORE_AS_OF = dt.datetime(2024, 2, 15, tzinfo=dt.timezone.utc)
 
 
 def retail_orders_as_of(spark: SparkSession, src: str) -> DataFrame:
+    """State of changed orders at the default past instant."""
     return apply_changes(read_table(spark, src, "order_changes"), RESTORE_AS_OF)
 
 
 def retail_deleted_order_restore(spark: SparkSession, src: str) -> DataFrame:
+    """Orders alive at the default past instant but deleted now."""
     return deleted_since(read_table(spark, src, "order_changes"), RESTORE_AS_OF)
 
 
 def retail_order_merge(spark: SparkSession, src: str) -> DataFrame:
     # The given change log repeats sequences with different contents; the later change wins.
+    """Canonical orders with the latest change-log amounts merged in."""
     return merge_changes(canonical_orders(*_feeds(spark, src)), read_table(spark, src, "order_changes"),
                          on_conflict="latest")
 
 
 def retail_feed_reconcile(spark: SparkSession, src: str) -> DataFrame:
+    """Raw feeds reconciled with the canonical order table per brand."""
     return feed_reconcile(*_feeds(spark, src))
 
 
 def retail_identity_link(spark: SparkSession, src: str) -> DataFrame:
+    """Person key and size per contact customer key."""
     return identity_link(read_table(spark, src, "customer_contacts"))
 
 
 def retail_customer_360_linked(spark: SparkSession, src: str) -> DataFrame:
+    """Customer 360 with brands counted per linked person."""
     links = identity_link(read_table(spark, src, "customer_contacts"))
     return customer_360_linked(canonical_orders(*_feeds(spark, src)), links)
 
 
 def brand_revenue_trend(spark: SparkSession, src: str) -> DataFrame:
+    """Least-squares weekly revenue trend per brand."""
     return weekly_trend(weekly_sales(canonical_orders(*_feeds(spark, src))))
 
 

@@ -28,6 +28,7 @@ def dedup_events(events: DataFrame) -> DataFrame:
 
 
 def event_dedup_report(events: DataFrame) -> DataFrame:
+    """The deduplicated events with the reported columns."""
     return dedup_events(events).select("event_id", "event_ts", "user_id", "event_type", "amount", "ingest_ts")
 
 
@@ -136,26 +137,32 @@ def _events(spark, src):
 
 
 def site_event_dedup(spark: SparkSession, src: str) -> DataFrame:
+    """One row per site event id (earliest ingested copy)."""
     return event_dedup_report(_events(spark, src))
 
 
 def site_sessionize(spark: SparkSession, src: str) -> DataFrame:
+    """User sessions of the site events (30-minute gap)."""
     return sessions(_events(spark, src))
 
 
 def site_funnel_pivot(spark: SparkSession, src: str) -> DataFrame:
+    """Event counts per country and event type, zero-filled."""
     return funnel_pivot(_events(spark, src))
 
 
 def site_hot_user_counts(spark: SparkSession, src: str) -> DataFrame:
+    """Events and amount per user, computed in two salted phases."""
     return hot_user_counts(_events(spark, src))
 
 
 def top_search_pages(spark: SparkSession, src: str) -> DataFrame:
+    """The 20 most viewed pages."""
     return top_pages(spark, _events(spark, src))
 
 
 def site_daily_revenue(spark: SparkSession, src: str) -> DataFrame:
+    """Daily revenue per country and event type with a 7-day rolling sum."""
     return daily_revenue(_events(spark, src))
 
 
@@ -163,6 +170,7 @@ SUMMARY_DAY = dt.date(2024, 3, 15)
 
 
 def site_daily_summary(spark: SparkSession, src: str) -> DataFrame:
+    """Purchases of the default day by country and page, with new buyers."""
     return daily_summary(_events(spark, src), SUMMARY_DAY)
 
 

@@ -238,70 +238,87 @@ def _a(spark, src):
 
 
 def store_revenue_rollup_job(spark: SparkSession, src: str) -> DataFrame:
+    """Brand A revenue rollup by channel and store."""
     return revenue_rollup(_a(spark, src))
 
 
 def top_products_per_store_job(spark: SparkSession, src: str) -> DataFrame:
+    """Five best-selling products per brand A store."""
     return top_products_per_store(_a(spark, src))
 
 
 def store_rank_quartiles_job(spark: SparkSession, src: str) -> DataFrame:
+    """Brand A stores ranked by revenue with quartiles."""
     return store_rank_quartiles(_a(spark, src))
 
 
 def store_moving_average_job(spark: SparkSession, src: str) -> DataFrame:
+    """Daily store revenue with running total and moving averages."""
     return store_moving_average(_a(spark, src))
 
 
 def customer_first_last_order_job(spark: SparkSession, src: str) -> DataFrame:
+    """First, second and last order per brand A customer."""
     return customer_first_last_order(_a(spark, src))
 
 
 def orders_above_store_average_job(spark: SparkSession, src: str) -> DataFrame:
+    """Brand A orders above their store's mean amount."""
     return orders_above_store_average(_a(spark, src))
 
 
 def order_amount_stats_job(spark: SparkSession, src: str) -> DataFrame:
+    """Canonical order amount statistics per brand."""
     return amount_stats(canonical_orders(*read_feeds(spark, src)))
 
 
 def order_amount_median_job(spark: SparkSession, src: str) -> DataFrame:
+    """Median canonical order amount per brand and channel."""
     return amount_median(canonical_orders(*read_feeds(spark, src)))
 
 
 def order_amount_quantiles_job(spark: SparkSession, src: str) -> DataFrame:
+    """Approximate decile boundaries of order amounts per brand."""
     return amount_quantiles(canonical_orders(*read_feeds(spark, src)))
 
 
 def approx_distinct_customers_job(spark: SparkSession, src: str) -> DataFrame:
+    """Sketched and exact distinct customers per brand and day."""
     return approx_distinct_customers(canonical_orders(*read_feeds(spark, src)))
 
 
 def regional_sales_report_job(spark: SparkSession, src: str) -> DataFrame:
+    """Top 20 stores by revenue across brands."""
     return regional_sales_report(canonical_orders(*read_feeds(spark, src)))
 
 
 def orders_unknown_products_job(spark: SparkSession, src: str) -> DataFrame:
+    """Orders of all brands whose product is not in the catalog."""
     return orders_unknown_products(*read_feeds(spark, src), read_table(spark, src, "product_catalog"))
 
 
 def customers_with_contact_job(spark: SparkSession, src: str) -> DataFrame:
+    """Brand A customers with and without a contact record."""
     return customers_with_contact(_a(spark, src), read_table(spark, src, "customer_contacts"))
 
 
 def order_product_enrich_job(spark: SparkSession, src: str) -> DataFrame:
+    """Brand A orders with catalog category and list price."""
     return order_product_enrich(_a(spark, src), read_table(spark, src, "product_catalog"))
 
 
 def customer_cogroup_job(spark: SparkSession, src: str) -> DataFrame:
+    """Contacts and orders side by side per brand A customer id."""
     return customer_cogroup(read_table(spark, src, "customer_contacts"), _a(spark, src))
 
 
 def order_line_items_unnest_job(spark: SparkSession, src: str) -> DataFrame:
+    """One row per web-shop line item."""
     return line_items_unnest(read_table(spark, src, "brand_c_orders"))
 
 
 def order_line_items_nest_job(spark: SparkSession, src: str) -> DataFrame:
+    """Brand A orders nested per customer and day."""
     return line_items_nest(_a(spark, src))
 
 

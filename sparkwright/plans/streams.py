@@ -43,21 +43,25 @@ def _run_pipeline(spark: SparkSession, src: str, name: str, late_split: bool = F
 
 
 def pos_stream_orders(spark: SparkSession, src: str) -> DataFrame:
+    """Canonical orders produced by the live sale stream."""
     r = _run_pipeline(spark, src, "pos-orders")
     return spark.read.parquet(r.path("orders")).select(*ORDER_OUTPUT)
 
 
 def pos_stream_dead_letters(spark: SparkSession, src: str) -> DataFrame:
+    """Dead letters produced by the live sale stream."""
     r = _run_pipeline(spark, src, "pos-dead-letters")
     return spark.read.parquet(r.path("dead_letters")).select("message_id", "raw_message", "error", "received_ts")
 
 
 def pos_stream_late_rows(spark: SparkSession, src: str) -> DataFrame:
+    """Live sale rows that arrived after their window closed."""
     r = _run_pipeline(spark, src, "pos-late", late_split=True)
     return spark.read.schema(pos.LATE_SCHEMA).parquet(r.path("late")).drop("_batch_id")
 
 
 def pos_stream_window_revenue(spark: SparkSession, src: str) -> DataFrame:
+    """Five-minute revenue per store from the live stream."""
     r = _run_pipeline(spark, src, "pos-window", late_split=True)
     q = pos.run_window_revenue(spark, r.path("kept"), r.path("windows"), r.path("ckpt/windows"))
     q.awaitTermination()
@@ -75,6 +79,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def pos_stream_sliding_revenue(spark: SparkSession, src: str) -> DataFrame:
+    """Ten-minute windows sliding every five minutes, per channel."""
     r = _run_pipeline(spark, src, "pos-sliding")
     w = F.window("event_ts", "10 minutes", "5 minutes").alias("w")
     q = pos.run_upsert_aggregate(
@@ -88,6 +93,7 @@ def pos_stream_sliding_revenue(spark: SparkSession, src: str) -> DataFrame:
 
 
 def pos_stream_running_totals(spark: SparkSession, src: str) -> DataFrame:
+    """Running orders and revenue per customer from the live stream."""
     r = _run_pipeline(spark, src, "pos-totals")
     q = pos.run_upsert_aggregate(
         spark, r.path("orders"), [F.col("customer_key")],
@@ -99,6 +105,7 @@ def pos_stream_running_totals(spark: SparkSession, src: str) -> DataFrame:
 
 
 def pos_stream_high_value_alerts(spark: SparkSession, src: str) -> DataFrame:
+    """Cross-border sales above 10,000 exported as JSON alerts."""
     r = _Run(spark, src, "pos-alerts")
     q = pos.run_alerts(spark, r.source, r.path("alerts"), r.path("ckpt/alerts"))
     q.awaitTermination()
@@ -106,6 +113,7 @@ def pos_stream_high_value_alerts(spark: SparkSession, src: str) -> DataFrame:
 
 
 def pos_stream_attribute_filter(spark: SparkSession, src: str) -> DataFrame:
+    """Purchase messages chosen by attributes, payload untouched."""
     r = _Run(spark, src, "pos-filter")
     q = pos.run_attribute_filter(spark, r.source, r.path("purchases"), r.path("ckpt/filter"))
     q.awaitTermination()
@@ -113,6 +121,7 @@ def pos_stream_attribute_filter(spark: SparkSession, src: str) -> DataFrame:
 
 
 def pos_stream_discarding_panes(spark: SparkSession, src: str) -> DataFrame:
+    """Per-micro-batch panes of newly arrived sales."""
     r = _run_pipeline(spark, src, "pos-panes")
     q = pos.run_discarding_panes(spark, r.path("orders"), r.path("panes"), r.path("ckpt/panes"))
     q.awaitTermination()
@@ -199,6 +208,7 @@ def run_site_sessions(spark: SparkSession, source: str, out_path: str, checkpoin
 
 
 def site_stream_sessions(spark: SparkSession, src: str) -> DataFrame:
+    """Session windows of the site event stream."""
     root = work_dir(spark, "site-sessions")
     source = stage_ordered(read_table(spark, src, "site_events"), "ingest_ts", f"{root}/source")
     q = run_site_sessions(spark, source, f"{root}/sessions", f"{root}/ckpt", output_mode="complete")
