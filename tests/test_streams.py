@@ -192,3 +192,24 @@ def test_site_stream_sessions_equal_batch(spark, tiny):
         "user_id", "session_start", "session_end + INTERVAL 30 MINUTES AS session_end", "events")
     key = lambda r: (r.user_id, _utc(r.session_start), _utc(r.session_end), r.events)
     assert sorted(map(key, got.collect())) == sorted(map(key, batch.collect()))
+
+
+def test_restart_resumes_without_loss_or_duplicates(spark, tiny, want, tmp_path):
+    """Run on the first half of the messages, then add the rest and restart from the checkpoint."""
+    from pyspark.sql import functions as F
+    from sparkwright.sources.replay import stage_ordered
+    from sparkwright.streaming import pos
+    valid, dead = want
+    msgs = spark.read.parquet(f"{tiny}/pos_messages.parquet")
+    t = msgs.select(F.percentile(F.unix_micros("publish_ts"), 0.5)).first()[0]
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    stage_ordered(msgs.where(F.unix_micros("publish_ts") <= t), "publish_ts", src, chunks=2)
+    args = (src, f"{out}/orders", f"{out}/dead", f"{out}/ckpt")
+    pos.run_pipeline(spark, *args).awaitTermination()
+    stage_ordered(msgs.where(F.unix_micros("publish_ts") > t), "publish_ts", src, chunks=2)
+    pos.run_pipeline(spark, *args).awaitTermination()
+    pos.run_pipeline(spark, *args).awaitTermination()  # nothing new: no change
+    orders = spark.read.parquet(f"{out}/orders").select("message_id").collect()
+    dead_rows = spark.read.parquet(f"{out}/dead").select("message_id").collect()
+    assert sorted(r.message_id for r in orders) == sorted(valid)
+    assert sorted(r.message_id for r in dead_rows) == sorted(dead)
