@@ -213,3 +213,13 @@ def test_restart_resumes_without_loss_or_duplicates(spark, tiny, want, tmp_path)
     dead_rows = spark.read.parquet(f"{out}/dead").select("message_id").collect()
     assert sorted(r.message_id for r in orders) == sorted(valid)
     assert sorted(r.message_id for r in dead_rows) == sorted(dead)
+
+
+def test_retried_batch_replaces_its_output(spark, tmp_path):
+    from sparkwright.streaming.pos import write_batch
+    path = str(tmp_path / "t")
+    df = spark.range(5).withColumnRenamed("id", "x")
+    write_batch(df, path, 0)
+    write_batch(df.where("x < 3"), path, 1)
+    write_batch(df.where("x < 3"), path, 1)  # the retry of batch 1
+    assert spark.read.parquet(path).count() == 8
