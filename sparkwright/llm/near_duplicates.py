@@ -207,7 +207,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     clusters = stored(connected_components(crowded, "id", "low"), "clusters")
 
     wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).union(clusters.select("node")).distinct()
-    sets = stored(texts.join(wanted, "id").select("id", "text").mapInArrow(_sets(width), "id long, shingles array<long>"), "sets")
+    # A merge join at every size: the ids grow with the documents, so they are not for broadcasting.
+    sets = stored(texts.join(wanted.hint("merge"), "id").select("id", "text").mapInArrow(_sets(width), "id long, shingles array<long>"), "sets")
     a, b = (sets.select(F.col("id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
     both = F.size(F.array_intersect("set_a", "set_b"))
     near = (pairs.join(a, "a").join(b, "b").withColumn("both", both)

@@ -28,7 +28,7 @@ from sparkwright.sources.tables import read_table
 SPACE = "▁"  # the marker that stands for a space inside pieces
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)  # kinds of pieces in the model format
 UNIGRAM, BYTE_PAIR = 1, 2  # kinds of models in the model format
-REMEMBERED = 500_000  # words whose pieces a worker keeps
+REMEMBERED = 250_000  # words whose pieces a worker keeps
 
 _UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
