@@ -1,7 +1,7 @@
 """Exact duplicates by sorting whole contents.
 
-Sampled splitters range-partition the normalised texts, an external sort places equal texts side by
-side, and neighbours are compared in full. A text shared by very many rows is spread over
+Sampled splitters range-partition the normalised texts by their beginnings, an external sort places
+equal texts side by side, and neighbours are compared in full. A text shared by very many rows is spread over
 ``SPREAD`` runs by a hash of the id; the leaders of its runs are then joined by digest.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sparkwright.session import configure, stored
 from sparkwright.sources.tables import read_table
 
+SPLITTER = 64  # characters of a text that the sampled splitters hold; a hash orders equal beginnings
 SPREAD = 64  # runs over which the copies of one text may lie
 
 
@@ -30,11 +31,12 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     configure(docs.sparkSession)
     text = F.coalesce((F.col(text_col) if normalised is None else normalised).cast("string"), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), text.alias("content")).withColumn(
-        "run", F.pmod(F.xxhash64("id"), F.lit(SPREAD)).cast("int"))
+        "run", F.pmod(F.xxhash64("id"), F.lit(SPREAD)).cast("int")).select(
+        "*", F.substring("content", 1, SPLITTER).alias("head"), F.xxhash64("content").alias("mark"))
     best = F.min if keep == "smallest" else F.max
     order = F.col("id").asc_nulls_last() if keep == "smallest" else F.col("id").desc_nulls_last()
-    run = Window.partitionBy("content", "run")
-    sorted_runs = rows.repartitionByRange("content", "run")
+    run = Window.partitionBy("head", "mark", "run", "content")
+    sorted_runs = rows.repartitionByRange("head", "mark", "run")
     members = stored(sorted_runs.select("id", F.sha2("content", 256).alias("digest"),
                                         F.row_number().over(run.orderBy(order)).alias("place"),
                                         F.count("*").over(run).alias("length")), "content-runs")
