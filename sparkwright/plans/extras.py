@@ -4,7 +4,6 @@ risk-routed sale stream."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sparkwright.operators.extend import combine_stats, register_sql_function
 from sparkwright.plans.retail import canonical_orders
@@ -26,18 +25,6 @@ def contact_email_domains(spark: SparkSession, src: str) -> DataFrame:
                         FROM {c} WHERE email IS NOT NULL AND trim(email) <> '' GROUP BY 1, 2""", c=contacts)
 
 
-def object_inventory(spark: SparkSession, prefix: str) -> DataFrame:
-    """Files under ``prefix`` with size and modification time (content is not read)."""
-    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(prefix)
-            .select("path", F.col("length").alias("bytes"), "modificationTime"))
-
-
-def table_file_inventory(spark: SparkSession, src: str) -> DataFrame:
-    """Files of a tables folder: table name, bytes and modification time."""
-    return (object_inventory(spark, src)
-            .select(F.regexp_extract("path", r"([^/]+)\.parquet$", 1).alias("table_name"), "bytes", "modificationTime"))
-
-
 CONTACT_EMAIL_DOMAINS_SQL = """
 SELECT brand_id, lower(trim(regexp_extract(email, '[^@]*$'))) AS domain, count(*) AS contacts
 FROM customer_contacts WHERE email IS NOT NULL AND trim(email) <> '' GROUP BY 1, 2

@@ -64,6 +64,29 @@ def table_access_audit(jobs: DataFrame, k: int = 100) -> DataFrame:
             .select("creation_time", "job_id", "user_email", _table_ref(F.col("t")).alias("table_ref"), "state"))
 
 
+def cost_by_user(jobs: DataFrame) -> DataFrame:
+    """Monthly bill per user over successful queries; results from the cache cost nothing.
+
+    Sums and table sets are combined before the shuffle, so one busy scheduler account is no hot task.
+    """
+    done = jobs.where((F.col("job_type") == "QUERY") & (F.col("state") == "DONE") & F.col("error_result").isNull()).select(
+        F.to_date(F.date_trunc("month", "creation_time")).alias("month"), "user_email", "referenced_tables",
+        F.when(~F.col("cache_hit"), F.coalesce("total_bytes_processed", F.lit(0))).otherwise(0).alias("billed"))
+    bills = done.groupBy("month", "user_email").agg(F.count("*").alias("queries"), F.sum("billed").alias("bytes"))
+    months = bills.groupBy("month").agg(F.sum("bytes").alias("month_bytes"))
+    used = (done.select("month", "user_email", F.explode("referenced_tables").alias("t")).distinct()
+            .groupBy("month", "user_email").agg(F.count("*").alias("tables_used")))
+    return (bills.join(months, "month").join(used, ["month", "user_email"], "left")
+            .select("month", "user_email", "queries", "bytes", F.round(F.col("bytes") / 2**40 * 6.25, 4).alias("cost_usd"),
+                    F.when(F.col("month_bytes") != 0, F.col("bytes") / F.col("month_bytes")).alias("cost_share"),
+                    F.coalesce("tables_used", F.lit(0)).alias("tables_used")))
+
+
+def log_cost_by_user(spark: SparkSession, src: str) -> DataFrame:
+    """Monthly warehouse bill per user, with share of the month and number of tables used."""
+    return cost_by_user(read_table(spark, src, "warehouse_jobs"))
+
+
 def log_top_jobs(spark: SparkSession, src: str) -> DataFrame:
     """Top 20 successful queries by bytes processed, with duration and on-demand cost."""
     return top_jobs(read_table(spark, src, "warehouse_jobs"))
@@ -86,6 +109,17 @@ def log_table_access_audit(spark: SparkSession, src: str) -> DataFrame:
 
 # --- reference SQL (DuckDB dialect) -------------------------------------------------------------
 
+COST_BY_USER_SQL = """
+WITH j AS (
+  SELECT CAST(date_trunc('month', timezone('UTC', creation_time)) AS DATE) AS month, user_email, referenced_tables,
+         CASE WHEN NOT cache_hit THEN coalesce(total_bytes_processed, 0) ELSE 0 END AS billed
+  FROM warehouse_jobs WHERE job_type = 'QUERY' AND state = 'DONE' AND error_result IS NULL),
+u AS (SELECT month, user_email, count(DISTINCT t) AS n FROM (SELECT month, user_email, unnest(referenced_tables) AS t FROM j) GROUP BY ALL)
+SELECT month, user_email, count(*) AS queries, CAST(sum(billed) AS BIGINT) AS bytes, round(sum(billed) / 1099511627776.0 * 6.25, 4) AS cost_usd,
+       CAST(sum(billed) AS DOUBLE) / nullif(sum(sum(billed)) OVER (PARTITION BY month), 0) AS cost_share, coalesce(any_value(u.n), 0) AS tables_used
+FROM j LEFT JOIN u USING (month, user_email) GROUP BY month, user_email
+"""
+
 TOP_JOBS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY total_bytes_processed DESC, job_id) AS INTEGER) AS rank,
        job_id, user_email, total_bytes_processed,

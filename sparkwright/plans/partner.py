@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkwright.session import stored
 from sparkwright.sources.tables import read_table
 
 KNOWN_KEYS = ["order_id", "amount", "customer_id", "channel", "event_ts"]
@@ -155,14 +156,17 @@ def replay_dead_letters(raw: DataFrame) -> DataFrame:
 
 
 def replay(spark: SparkSession, dead_letters: DataFrame, raw_orders_path: str, dead_letter_path: str) -> None:
-    """Append recovered records (repaired payload) to the raw orders; keep the rest as dead letters."""
-    rejected = dead_letters.withColumn("_m", parse_object(F.col("payload"))).where(F.col("_m").isNotNull())
-    fixed = rejected.withColumn("_fixed", repair(F.col("_m"))).withColumn("error", first_error(F.col("_fixed"))).cache()
-    (fixed.where(F.col("error").isNull()).withColumn("payload", F.to_json("_fixed"))
-     .select("delivery_id", "received_ts", "partner", "payload").write.mode("append").parquet(raw_orders_path))
-    (fixed.where(F.col("error").isNotNull()).select("delivery_id", "received_ts", "partner", "payload", "error")
-     .write.mode("overwrite").parquet(dead_letter_path))
-    fixed.unpersist()
+    """Append recovered records (repaired payload) to the raw orders; keep the rest as dead letters.
+
+    Records that are not JSON stay dead letters. The outcome is stored in the work folder before
+    either table is written, so the dead letters may be those at ``dead_letter_path``.
+    """
+    fixed = dead_letters.withColumn("_fixed", repair(parse_object(F.col("payload"))))
+    fixed = stored(fixed.withColumn("error", first_error(F.col("_fixed"))).withColumn(
+        "payload", F.when(F.col("error").isNull(), F.to_json("_fixed")).otherwise(F.col("payload")))
+        .select("delivery_id", "received_ts", "partner", "payload", "error"), "dead-letters")
+    fixed.where("error is null").drop("error").write.mode("append").parquet(raw_orders_path)
+    fixed.where("error is not null").write.mode("overwrite").parquet(dead_letter_path)
 
 
 # --- entry points -----------------------------------------------------------------------------

@@ -346,8 +346,8 @@ def policy_column_view(spark: SparkSession, src: str, role: str = "analyst") ->
 
 
 def policy_row_filter(spark: SparkSession, src: str, groups: list[str] | None = None) -> DataFrame:
-    """Contacts visible to the caller's ``groups``."""
-    visible = apply_row_policy(_contacts(spark, src), groups or ["brand_a_team"], contact_grants())
+    """Contacts visible to the caller's ``groups`` (by default brand A's team); no groups see no rows."""
+    visible = apply_row_policy(_contacts(spark, src), ["brand_a_team"] if groups is None else groups, contact_grants())
     return visible.select("contact_id", "brand_id", "country_code")
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sparkwright.functions.core import (clean_channel, converted, discounted, hash_key, money,
                                         title_case_first, utc_date)
+from sparkwright.operators.graph import connected_components
 from sparkwright.operators.relational import bounded_broadcast, keep_latest
 from sparkwright.sources.tables import read_feeds, read_table
 
@@ -343,35 +344,22 @@ def contact_identifiers(contacts: DataFrame, max_keys: int = MAX_KEYS_PER_IDENTI
     return ids.join(shared.select("identifier"), "identifier", "left_semi")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 50) -> DataFrame:
-    """Label each node with the smallest node id of its component (bipartite node–identifier edges).
-
-    Min-label propagation: each round an identifier takes the least label of its nodes and each
-    node the least label of its identifiers. Each round is checkpointed to the shared checkpoint
-    folder so lineage stays short; the loop stops when no label changes and raises if it has not
-    settled after ``max_rounds``.
-    """
-    labels = nodes.select("customer_key", F.col("customer_key").alias("label"))
-    for _ in range(max_rounds):
-        ident = edges.join(labels, "customer_key").groupBy("identifier").agg(F.min("label").alias("m"))
-        best = edges.join(ident, "identifier").groupBy("customer_key").agg(F.min("m").alias("m"))
-        new = (labels.join(best, "customer_key", "left")
-               .select("customer_key", F.least("label", F.coalesce("m", "label")).alias("label"),
-                       (F.coalesce("m", "label") < F.col("label")).alias("changed"))).checkpoint()
-        labels = new.select("customer_key", "label")
-        if new.where("changed").isEmpty():
-            return labels
-    raise RuntimeError(f"identity linking did not settle within {max_rounds} rounds")
-
-
 def identity_link(contacts: DataFrame, max_keys: int = MAX_KEYS_PER_IDENTIFIER) -> DataFrame:
     """One row per contact customer key with its person (smallest key of its component) and size."""
     keys = (contacts.select(hash_key(F.col("brand_id"), F.col("source_customer_id")).alias("customer_key"),
                             "brand_id").distinct())
-    labels = connected_components(keys.select("customer_key"), contact_identifiers(contacts, max_keys))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("person_size"))
-    return (keys.join(labels, "customer_key").join(sizes, "label")
-            .select("customer_key", "brand_id", F.col("label").alias("person_key"), "person_size"))
+    held = contact_identifiers(contacts, max_keys)
+    links = held.join(held.groupBy("identifier").agg(F.min("customer_key").alias("first_key")), "identifier")
+    persons = connected_components(links, "customer_key", "first_key")
+    labelled = keys.join(persons, F.col("customer_key") == F.col("node"), "left").select(
+        "customer_key", "brand_id", F.coalesce("component", "customer_key").alias("person_key"))
+    sizes = labelled.groupBy("person_key").agg(F.count_distinct("customer_key").alias("person_size"))
+    return labelled.join(sizes, "person_key").select("customer_key", "brand_id", "person_key", "person_size")
+
+
+def write_identity_links(contacts: DataFrame, path: str) -> None:
+    """Write the link table (customer key to person) for joins by later jobs."""
+    identity_link(contacts).write.mode("overwrite").parquet(path)
 
 
 def weekly_trend(weekly: DataFrame, origin: dt.date = dt.date(2024, 1, 1)) -> DataFrame:

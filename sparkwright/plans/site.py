@@ -136,6 +136,34 @@ def _events(spark, src):
     return read_table(spark, src, "site_events")
 
 
+def product_funnel(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Views, carts and purchases per product page, with their rates and the product's name and category."""
+    kind = F.lower(F.trim("event_type"))
+    products = (events.where(F.col("page").startswith("/p/")).select("event_id", F.expr("substring(page, 4)").alias("product_id"), kind.alias("kind"))
+                .dropDuplicates(["event_id"]))
+    counts = products.groupBy("product_id").agg(*[F.count_if(F.col("kind") == k).alias(n) for k, n in (
+        ("page_view", "page_views"), ("add_to_cart", "carts"), ("purchase", "purchases"))])
+    known = catalog.select(F.col("source_sku").alias("product_id"), "name", F.lower(F.trim("category")).alias("category"))
+    rate = [F.when(F.col("page_views") > 0, F.col(c) / F.col("page_views")).alias(n) for c, n in (("carts", "cart_rate"), ("purchases", "purchase_rate"))]
+    return counts.join(known, "product_id", "left").select("product_id", "name", "category", "page_views", "carts", "purchases", *rate)
+
+
+def site_product_funnel(spark: SparkSession, src: str) -> DataFrame:
+    """From product page views to purchases, per product."""
+    return product_funnel(_events(spark, src), read_table(spark, src, "product_catalog"))
+
+
+SITE_PRODUCT_FUNNEL_SQL = """
+WITH e AS (SELECT DISTINCT ON (event_id) event_id, substr(page, 4) AS product_id, lower(trim(event_type)) AS kind
+           FROM site_events WHERE starts_with(page, '/p/')),
+c AS (SELECT product_id, count(*) FILTER (kind = 'page_view') AS page_views, count(*) FILTER (kind = 'add_to_cart') AS carts,
+             count(*) FILTER (kind = 'purchase') AS purchases FROM e GROUP BY 1)
+SELECT product_id, name, lower(trim(category)) AS category, page_views, carts, purchases,
+       carts / nullif(CAST(page_views AS DOUBLE), 0) AS cart_rate, purchases / nullif(CAST(page_views AS DOUBLE), 0) AS purchase_rate
+FROM c LEFT JOIN product_catalog ON source_sku = product_id
+"""
+
+
 def site_event_dedup(spark: SparkSession, src: str) -> DataFrame:
     """One row per site event id (earliest ingested copy)."""
     return event_dedup_report(_events(spark, src))

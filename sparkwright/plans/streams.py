@@ -221,11 +221,12 @@ def default_user_ref(cust_id):
     return F.concat(F.lit("u_"), F.lpad(cust_id.cast("string"), 7, "0"))
 
 
-def site_stream_order_click_join(spark: SparkSession, src: str, within: str = "10 minutes",
-                                 user_ref=default_user_ref) -> DataFrame:
+def site_stream_order_click_join(spark: SparkSession, src: str, within: str = "10 minutes", sale_lateness: str = "1 hour",
+                                 click_lateness: str = "3 days", user_ref=default_user_ref) -> DataFrame:
     """Live sales joined to the same customer's site purchase events within ``within``, as two streams.
 
-    Both sides carry watermarks and the join condition bounds event time on both sides, so join
+    Sales may come ``sale_lateness`` and site events ``click_lateness`` after newer ones of their
+    stream. Both sides carry watermarks of that length and the join condition bounds event time on both sides, so join
     state is evicted once the watermarks pass. ``user_ref`` maps a sale's cust_id to a site user id.
     """
     root = work_dir(spark, "pos-click-join")
@@ -239,11 +240,11 @@ def site_stream_order_click_join(spark: SparkSession, src: str, within: str = "1
                      f["event_ts"].alias("sale_ts"))
              .withColumn("user_ref", user_ref(F.col("cust_id")))
              # Redeliveries repeat the payload, so deduplicating on the sale-time watermark is exact.
-             .withWatermark("sale_ts", within).dropDuplicatesWithinWatermark(["message_id"]))
+             .withWatermark("sale_ts", sale_lateness).dropDuplicatesWithinWatermark(["message_id"]))
     clicks = (spark.readStream.schema(spark.read.parquet(site_src).schema).option("maxFilesPerTrigger", 1)
               .parquet(site_src).where(F.lower(F.trim("event_type")) == "purchase")
               .select("event_id", "user_id", F.col("event_ts").alias("click_ts"), "page")
-              .withWatermark("click_ts", within))
+              .withWatermark("click_ts", click_lateness))
     cond = ((clicks.user_id == sales.user_ref)
             & (clicks.click_ts >= sales.sale_ts - F.expr(f"INTERVAL {within}"))
             & (clicks.click_ts <= sales.sale_ts + F.expr(f"INTERVAL {within}")))

@@ -123,27 +123,17 @@ def dedup_messages(stream: DataFrame, bound: str = REDELIVERY_BOUND) -> DataFram
     return stream.withWatermark("publish_ts", bound).dropDuplicatesWithinWatermark(["message_id"])
 
 
-REDELIVERY_BOUND_SECONDS = 3600
-
-
-def first_copies(spark: SparkSession, batch: DataFrame, seen_path: str, batch_id: int,
-                 bound_seconds: int = REDELIVERY_BOUND_SECONDS) -> DataFrame:
+def first_copies(spark: SparkSession, batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
     """The earliest-published copy of each message id not seen in an earlier micro-batch.
 
-    Seen ids are kept per batch id; only ids published within ``bound_seconds`` before this batch
-    are read back (a pushed-down publish-time filter), so the lookup stays bounded while the
-    result is exact for redeliveries inside the bound. Re-running a batch rewrites its own ids.
+    Seen ids are kept per batch id without a time limit, so a redelivery is dropped however late it
+    comes; one lookup reads only the id column. Re-running a batch rewrites its own ids.
     """
     from sparkwright.operators.relational import keep_latest
     firsts = keep_latest(batch, ["message_id"], [F.col("publish_ts"), F.col("data")])
     seen = _read_or_none(spark, seen_path)
     if seen is not None:
-        lo = batch.agg(F.min("publish_ts")).first()[0]
-        if lo is not None:
-            prev = (seen.where((F.col("_batch_id") < batch_id)
-                               & (F.col("publish_ts") >= F.lit(lo) - F.expr(f"INTERVAL {bound_seconds} SECONDS")))
-                    .select("message_id"))
-            firsts = firsts.join(prev, "message_id", "left_anti")
+        firsts = firsts.join(seen.where(F.col("_batch_id") < batch_id).select("message_id"), "message_id", "left_anti")
     firsts = firsts.cache()
     write_batch(firsts.select("message_id", "publish_ts"), seen_path, batch_id)
     return firsts

@@ -24,6 +24,8 @@ CASES = [
     (stores.customer_cogroup_job, stores.CUSTOMER_COGROUP_SQL),
     (stores.order_line_items_unnest_job, stores.ORDER_LINE_ITEMS_UNNEST_SQL),
     (stores.order_line_items_nest_job, stores.ORDER_LINE_ITEMS_NEST_SQL),
+    (logs.log_cost_by_user, logs.COST_BY_USER_SQL),
+    (site.site_product_funnel, site.SITE_PRODUCT_FUNNEL_SQL),
     (logs.log_top_jobs, logs.TOP_JOBS_SQL),
     (logs.log_expensive_scans, logs.EXPENSIVE_SCANS_SQL),
     (logs.log_hourly_usage, logs.HOURLY_USAGE_SQL),

@@ -24,11 +24,6 @@ def test_email_domains(spark, sf):
     assert_matches(extras.contact_email_domains(spark, sf), sf, extras.CONTACT_EMAIL_DOMAINS_SQL)
 
 
-def test_inventory_lists_tables(spark, sf):
-    names = {r.table_name for r in extras.table_file_inventory(spark, sf).collect()}
-    assert {"brand_a_orders", "site_events", "care_notes"} <= names
-
-
 def test_risk_route_keeps_every_sale(spark, data_root):
     tiny = f"{data_root}/sf0.001"
     routed = streams.pos_stream_risk_route(spark, tiny)

@@ -158,6 +158,7 @@ def test_pseudonyms_are_hmac_and_reversible(spark, sf):
 def test_policy_views(spark, sf):
     full = privacy.policy_column_view(spark, sf, role="privacy_officer")
     assert full.where("email is not null").count() > 0
+    assert privacy.policy_row_filter(spark, sf, groups=[]).count() == 0
     none = privacy.policy_row_filter(spark, sf, groups=["admin"])
     assert none.count() == 0
     eu = privacy.policy_row_filter(spark, sf, groups=["europe_team", "brand_b_team"]).collect()

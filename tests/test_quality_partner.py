@@ -146,3 +146,20 @@ def test_contract_view(spark, sf):
     rows = partner.partner_contract_view(spark, sf).collect()
     assert rows and all(r.amount > 0 for r in rows)
     assert all(r.channel is not None for r in rows)
+
+
+def test_routed_and_replayed_records_add_up(spark, tmp_path):
+    """Every dead letter is recovered or stays one. The payloads are made up for the test."""
+    good = '{"order_id": "1", "amount": 2, "customer_id": "c"}'
+    payloads = [good, good.replace("customer_id", "customerId"), good.replace("2", '"2"'), good.replace("2", "-2"), '{"order_id": ', "null"]
+    raw = spark.createDataFrame([(str(i), dt.datetime(2024, 3, 1), "p", "1", t) for i, t in enumerate(payloads)],
+                                "delivery_id string, received_ts timestamp, partner string, schema_version string, payload string")
+    orders, dead = str(tmp_path / "orders"), str(tmp_path / "dead")
+    partner.route(spark, raw, orders, dead)
+    assert [r.delivery_id for r in spark.read.parquet(orders).collect()] == ["0"]
+    before = spark.read.parquet(dead)
+    assert before.count() == 5
+    partner.replay(spark, before, str(tmp_path / "recovered"), dead)
+    recovered = {r.delivery_id for r in spark.read.parquet(str(tmp_path / "recovered")).collect()}
+    left = {r.delivery_id: r.payload for r in spark.read.parquet(dead).collect()}
+    assert recovered == {"1", "2"} and left == {k: payloads[int(k)] for k in "345"}

@@ -11,6 +11,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
+from sparkwright.streaming import pos
 from sparkwright.plans import streams
 
 UTC = dt.timezone.utc
@@ -223,3 +224,15 @@ def test_retried_batch_replaces_its_output(spark, tmp_path):
     write_batch(df.where("x < 3"), path, 1)
     write_batch(df.where("x < 3"), path, 1)  # the retry of batch 1
     assert spark.read.parquet(path).count() == 8
+
+
+def test_redelivery_is_dropped_however_late(spark, tmp_path):
+    """Message ids are made up for the test; the second batch comes a month after the first."""
+    import datetime as dt
+
+    def batch(day, *ids):
+        return spark.createDataFrame([(i, dt.datetime(2024, day, 1), "x") for i in ids], "message_id string, publish_ts timestamp, data string")
+    seen = str(tmp_path / "seen")
+    assert {r.message_id for r in pos.first_copies(spark, batch(1, "a", "b"), seen, 0).collect()} == {"a", "b"}
+    for _ in range(2):  # a retried batch gives the same rows
+        assert {r.message_id for r in pos.first_copies(spark, batch(2, "b", "c"), seen, 1).collect()} == {"c"}
