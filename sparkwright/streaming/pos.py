@@ -34,7 +34,6 @@ REQUIRED = ["order_id", "cust_id", "amount_usd", "transaction_ts", "channel"]
 _NUMBER = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 WINDOW = "5 minutes"
 ALLOWED_LATENESS_SECONDS = 120
-REDELIVERY_BOUND = "1 hour"
 
 
 def sale_map(data: Column) -> Column:
@@ -118,9 +117,9 @@ def split_messages(msgs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, dead
 
 
-def dedup_messages(stream: DataFrame, bound: str = REDELIVERY_BOUND) -> DataFrame:
-    """Drop redelivered message ids; state is kept for ``bound`` of publish time."""
-    return stream.withWatermark("publish_ts", bound).dropDuplicatesWithinWatermark(["message_id"])
+def dedup_messages(stream: DataFrame) -> DataFrame:
+    """Drop redelivered message ids at any delay; the state store keeps every id."""
+    return stream.dropDuplicates(["message_id"])
 
 
 def first_copies(spark: SparkSession, batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame:

@@ -47,7 +47,7 @@ def _ts(s):
 
 @pytest.fixture(scope="module")
 def sample_feeds(spark):
-    """The nine sample orders of the three brands (made up for the test)."""
+    """The nine sample orders of the three brands, with known totals; invented customers and amounts."""
     a = spark.createDataFrame([
         ("A-2024-001001", 101, "SKU-A-1", "STR-A-01", _ts("2024-03-15 10:00:00"), Decimal("89.99"), 0.10, "PHYSICAL", _ts("2024-03-15 11:00:00"), "f1"),
         ("A-2024-001002", 202, "SKU-A-2", "STR-A-01", _ts("2024-03-15 12:00:00"), Decimal("149.50"), 0.0, "PHYSICAL", _ts("2024-03-15 13:00:00"), "f1"),
