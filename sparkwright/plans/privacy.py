@@ -17,6 +17,7 @@ from sparkwright.functions.pii import (mask_keep_last_chars, mask_keep_last_digi
                                        with_findings)
 from sparkwright.operators.relational import spread
 from sparkwright.session import work_dir
+from sparkwright.operators.tables import in_partitions, rewrite_partitions
 from sparkwright.sources.tables import read_table
 
 AS_OF = dt.date(2024, 4, 1)
@@ -234,39 +235,21 @@ def erase(df: DataFrame, tombstones: DataFrame, subject: Column) -> DataFrame:
 
 def erase_from_table(spark: SparkSession, path: str, partition_col: str, subject: Column,
                      tombstones: DataFrame) -> dict[str, int]:
-    """Remove listed subjects from a partitioned Parquet table, rewriting only partitions that hold them.
-
-    Affected partitions are staged to the work folder (the table is also the input), then written
-    back with dynamic partition overwrite. If a partition would be left empty (which dynamic
-    overwrite cannot express), the staged full table replaces the table instead.
-    """
+    """Remove listed subjects from a partitioned Parquet table, rewriting only partitions that hold them."""
     table = spark.read.parquet(path)
     ids = tombstones.select(F.col("subject_id").alias("_subject")).distinct()
-    marked = table.withColumn("_subject", subject)
-    hits = marked.join(ids, "_subject", "left_semi")
-    before = table.count()
-    removed = hits.count()
-    touched = [r[0] for r in hits.select(partition_col).distinct().collect()]  # partition values only
-    stage = work_dir(spark, "erase")
+    before = (table.withColumn("_subject", subject).join(ids.withColumn("_listed", F.lit(True)), "_subject", "left")
+              .groupBy(partition_col).agg(F.count(F.lit(1)).alias("n"), F.count("_listed").alias("listed")).collect())
+    touched = [r[partition_col] for r in before if r.listed]  # partition values only
     if touched:
-        keep = (marked.where(F.col(partition_col).isin(touched)).join(ids, "_subject", "left_anti").drop("_subject"))
-        keep.write.mode("overwrite").partitionBy(partition_col).parquet(stage)
-        staged = spark.read.parquet(stage)
-        left = {r[0] for r in staged.select(partition_col).distinct().collect()}
-        if set(touched) <= left:
-            (staged.write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
-             .partitionBy(partition_col).parquet(path))
-        else:
-            full = work_dir(spark, "erase-full")
-            (table.withColumn("_subject", subject).join(ids, "_subject", "left_anti").drop("_subject")
-             .write.mode("overwrite").partitionBy(partition_col).parquet(full))
-            spark.read.parquet(full).write.mode("overwrite").partitionBy(partition_col).parquet(path)
-    after_df = spark.read.parquet(path)
-    remaining = after_df.withColumn("_subject", subject).join(ids, "_subject", "left_semi").count()
-    if remaining:
-        raise RuntimeError(f"{remaining} rows of listed subjects remain in {path}")
-    return {"rows_before": before, "rows_removed": removed, "rows_after": after_df.count(),
-            "listed_remaining": remaining}
+        rewrite_partitions(path, partition_col, touched, erase(table.where(in_partitions(partition_col, touched)), tombstones, subject))
+    after = spark.read.parquet(path)
+    left = (after.withColumn("_subject", subject).join(ids.withColumn("_listed", F.lit(True)), "_subject", "left")
+            .agg(F.count(F.lit(1)).alias("n"), F.count("_listed").alias("listed")).first())
+    if left.listed:
+        raise RuntimeError(f"{left.listed} rows of listed subjects remain in {path}")
+    return {"rows_before": sum(r.n for r in before), "rows_removed": sum(r.listed for r in before), "rows_after": left.n,
+            "listed_remaining": left.listed}
 
 
 def erase_subjects(spark: SparkSession, tables: dict[str, tuple[str, str, Column]], tombstones: DataFrame,

@@ -18,6 +18,8 @@ from sparkwright.functions.core import (clean_channel, converted, discounted, ha
                                         title_case_first, utc_date)
 from sparkwright.operators.graph import connected_components
 from sparkwright.operators.relational import bounded_broadcast, keep_latest
+from sparkwright.operators.tables import in_partitions, rewrite_partitions
+from sparkwright.session import stored, work_dir
 from sparkwright.sources.tables import read_feeds, read_table
 
 PIPELINE_VERSION = "v1.0"
@@ -274,13 +276,14 @@ def conflicting_changes(changes: DataFrame) -> DataFrame:
             .where("versions > 1"))
 
 
-def merge_changes(target: DataFrame, changes: DataFrame, on_conflict: str = "reject") -> DataFrame:
-    """Upsert the latest INSERT/UPDATE amounts into canonical orders by order key.
+MERGED_COLUMNS = ["order_key", "customer_key", "brand_id", "event_date", "amount_usd", "source_order_id"]
+
 
-    Matched rows take the new amount (cents); unmatched changes are inserted with brand, amount
-    and source id. Merging the same changes twice gives the same table. When the source holds two
-    different rows for one key and sequence, ``on_conflict='reject'`` raises before anything is
-    merged; ``'latest'`` lets the later ``changed_ts`` win.
+def latest_amounts(changes: DataFrame, on_conflict: str = "reject") -> DataFrame:
+    """The latest INSERT or UPDATE amount per order key, in cents.
+
+    When the log holds two different rows for one key and sequence, ``on_conflict='reject'`` raises;
+    ``'latest'`` lets the later ``changed_ts``, then the highest ``change_id``, win.
     """
     src = changes.where(F.col("op").isin("INSERT", "UPDATE") & F.col("amount_usd").isNotNull())
     if on_conflict == "reject" and not conflicting_changes(src).isEmpty():
@@ -288,18 +291,44 @@ def merge_changes(target: DataFrame, changes: DataFrame, on_conflict: str = "rej
     if on_conflict not in ("reject", "latest"):
         raise ValueError(f"unknown conflict policy {on_conflict!r}")
     src = src.withColumn("order_key", hash_key(F.col("brand_id"), F.col("source_order_id")))
-    src = keep_latest(src, ["order_key"], [F.col("change_seq").desc(), F.col("changed_ts").desc(),
-                                           F.col("amount_usd").desc()])
-    src = src.select("order_key", F.col("brand_id").alias("s_brand"),
-                     F.col("source_order_id").alias("s_source"), money(F.col("amount_usd")).alias("s_amount"))
-    t = target.select("order_key", "customer_key", "brand_id", "event_date", "amount_usd", "source_order_id")
-    return (t.join(src, "order_key", "full")
+    src = keep_latest(src, ["order_key"], [F.col("change_seq").desc(), F.col("changed_ts").desc(), F.col("change_id").desc()])
+    return src.select("order_key", F.col("brand_id").alias("s_brand"),
+                      F.col("source_order_id").alias("s_source"), money(F.col("amount_usd")).alias("s_amount"))
+
+
+def upsert_amounts(target: DataFrame, amounts: DataFrame) -> DataFrame:
+    """Canonical orders with :func:`latest_amounts` merged in by order key.
+
+    Matched rows take the new amount; unmatched ones are inserted with brand, amount and source id.
+    Merging the same amounts twice gives the same table.
+    """
+    return (target.select(*MERGED_COLUMNS).join(amounts, "order_key", "full")
             .select("order_key", "customer_key",
                     F.coalesce("brand_id", "s_brand").alias("brand_id"), "event_date",
                     F.coalesce("s_amount", "amount_usd").cast("decimal(38,2)").alias("amount_usd"),
                     F.coalesce("source_order_id", "s_source").alias("source_order_id")))
 
 
+def merge_changes(target: DataFrame, changes: DataFrame, on_conflict: str = "reject") -> DataFrame:
+    """Upsert the latest amounts of a change log into canonical orders (see :func:`latest_amounts`)."""
+    return upsert_amounts(target, latest_amounts(changes, on_conflict))
+
+
+def merge_into_table(spark: SparkSession, path: str, changes: DataFrame, on_conflict: str = "reject") -> None:
+    """Merge a change log into the stored order table, rewriting only dates that hold changed orders.
+
+    The table is partitioned by ``event_date``; orders known only from the log go to its NULL partition.
+    """
+    table = spark.read.parquet(path)
+    amounts = stored(latest_amounts(changes, on_conflict), "merge-amounts")
+    # Dates of the matched orders; an amount without an order gives NULL, the partition it goes to.
+    touched = [r[0] for r in amounts.join(table.select("order_key", "event_date"), "order_key", "left")
+               .select("event_date").distinct().collect()]
+    if touched:
+        rewrite_partitions(path, "event_date", touched,
+                           upsert_amounts(table.where(in_partitions("event_date", touched)), amounts))
+
+
 # --- reconciliation ---------------------------------------------------------------------------
 
 def feed_reconcile(a: DataFrame, b: DataFrame, c: DataFrame) -> DataFrame:
@@ -466,10 +495,15 @@ def retail_deleted_order_restore(spark: SparkSession, src: str) -> DataFrame:
 
 
 def retail_order_merge(spark: SparkSession, src: str) -> DataFrame:
-    # The given change log repeats sequences with different contents; the later change wins.
-    """Canonical orders with the latest change-log amounts merged in."""
-    return merge_changes(canonical_orders(*_feeds(spark, src)), read_table(spark, src, "order_changes"),
-                         on_conflict="latest")
+    """The stored canonical orders with the latest change-log amounts merged in.
+
+    The given change log repeats sequences with different contents; the later change wins.
+    """
+    path = f"{work_dir(spark, 'order-merge')}/orders"
+    (canonical_orders(*_feeds(spark, src)).select(*MERGED_COLUMNS).hint("rebalance", "event_date")
+     .write.partitionBy("event_date").parquet(path))
+    merge_into_table(spark, path, read_table(spark, src, "order_changes"), on_conflict="latest")
+    return spark.read.parquet(path).select(*MERGED_COLUMNS)
 
 
 def retail_feed_reconcile(spark: SparkSession, src: str) -> DataFrame:
@@ -652,7 +686,7 @@ WITH t AS ({CANONICAL_ORDERS_SQL}), s AS (
   SELECT sha256(brand_id || '|' || source_order_id) AS order_key, brand_id, source_order_id,
          CAST(round(amount_usd, 2) AS DECIMAL(38,2)) AS amount_usd
   FROM order_changes WHERE op IN ('INSERT', 'UPDATE') AND amount_usd IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY brand_id, source_order_id ORDER BY change_seq DESC, changed_ts DESC, amount_usd DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY brand_id, source_order_id ORDER BY change_seq DESC, changed_ts DESC, change_id DESC) = 1
 )
 SELECT coalesce(t.order_key, s.order_key) AS order_key, t.customer_key,
        coalesce(t.brand_id, s.brand_id) AS brand_id, t.event_date,

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkwright.operators.aggregates import salted_group_sum
@@ -164,6 +164,62 @@ FROM c LEFT JOIN product_catalog ON source_sku = product_id
 """
 
 
+def ab_test(events: DataFrame, control: str = "A/B:blue") -> DataFrame:
+    """Click-through rate, average order value and their lift over ``control`` per test variant.
+
+    A variant is a tag starting with ``A/B:``. A user belongs to the variant of their earliest
+    event that carries one, and only events from that one on count. Users without a variant are
+    left out; a rate without a divisor is NULL.
+    """
+    e = dedup_events(events.where(F.col("user_id").isNotNull()).select(
+        "event_id", "ingest_ts", "event_ts", "user_id", "event_type", "amount", "tags"))
+    e = e.select("user_id", F.struct("event_ts", "event_id").alias("at"), F.lower(F.trim("event_type")).alias("kind"), "amount",
+                 F.get(F.filter("tags", lambda t: t.startswith("A/B:")), 0).alias("variant"))
+    first = (e.where(F.col("variant").isNotNull()).groupBy("user_id")
+             .agg(F.min(F.struct("at", "variant")).alias("first"))
+             .select("user_id", F.col("first.at").alias("since"), "first.variant"))
+    bought = (F.col("kind") == "purchase") & (F.col("amount") > 0)
+    per = (e.drop("variant").join(first, "user_id").where(F.col("at") >= F.col("since"))
+           .groupBy("variant")
+           .agg(F.count_distinct("user_id").alias("users"), F.count_if(F.col("kind") == "page_view").alias("page_views"),
+                F.count_if(F.col("kind") == "click").alias("clicks"), F.count_if(bought).alias("orders"),
+                F.avg(F.when(bought, F.col("amount"))).alias("average_order_value"))
+           .withColumn("click_through_rate", F.try_divide("clicks", "page_views")))
+
+    def lift(rate: str):
+        base = F.max(F.when(F.col("variant") == control, F.col(rate))).over(Window.partitionBy(F.lit(0)))  # one row per variant
+        return F.try_divide(F.col(rate), base) - 1
+
+    return per.select("variant", "users", "page_views", "clicks", "click_through_rate", "orders", "average_order_value",
+                      lift("click_through_rate").alias("ctr_lift"), lift("average_order_value").alias("aov_lift"))
+
+
+def site_ab_test(spark: SparkSession, src: str) -> DataFrame:
+    """Results of the site's A/B test per variant."""
+    return ab_test(_events(spark, src))
+
+
+SITE_AB_TEST_SQL = """
+WITH e AS (
+  SELECT user_id, event_ts, event_id, lower(trim(event_type)) AS kind, amount,
+         list_filter(tags, lambda t: starts_with(t, 'A/B:'))[1] AS tag
+  FROM (SELECT * FROM site_events WHERE user_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY event_id) = 1)
+), f AS (
+  SELECT user_id, event_ts AS ts0, event_id AS id0, tag AS variant FROM e WHERE tag IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY event_ts, event_id) = 1
+), v AS (
+  SELECT variant, count(DISTINCT user_id) AS users, count(*) FILTER (kind = 'page_view') AS page_views,
+         count(*) FILTER (kind = 'click') AS clicks, count(*) FILTER (kind = 'purchase' AND amount > 0) AS orders,
+         avg(amount) FILTER (kind = 'purchase' AND amount > 0) AS average_order_value
+  FROM e JOIN f USING (user_id) WHERE (event_ts, event_id) >= (ts0, id0) GROUP BY variant
+), r AS (SELECT *, clicks / nullif(page_views, 0) AS ctr FROM v)
+SELECT variant, users, page_views, clicks, ctr AS click_through_rate, orders, average_order_value,
+       ctr / nullif((SELECT ctr FROM r WHERE variant = 'A/B:blue'), 0) - 1 AS ctr_lift,
+       average_order_value / nullif((SELECT average_order_value FROM r WHERE variant = 'A/B:blue'), 0) - 1 AS aov_lift
+FROM r
+"""
+
+
 def site_event_dedup(spark: SparkSession, src: str) -> DataFrame:
     """One row per site event id (earliest ingested copy)."""
     return event_dedup_report(_events(spark, src))
