@@ -1,19 +1,22 @@
 """Stream jobs over the live sale messages and the site event stream.
 
-Each entry point replays the given table as an ordered file stream (publish or ingest order),
-runs the Structured Streaming job to the end of the input (``availableNow``) with checkpoints in
-the shared work folder, and returns the job's output table.
+Each entry point replays the given table in publish or ingest order, lets the Structured Streaming
+jobs take every part as one micro-batch (``availableNow``) with checkpoints in the shared work
+folder, and returns the last job's output table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sparkwright.session import work_dir
-from sparkwright.sources.replay import stage_ordered
+from sparkwright.sources.replay import replay
 from sparkwright.sources.tables import read_table
 from sparkwright.streaming import pos
 
@@ -22,23 +25,32 @@ ORDER_OUTPUT = ["message_id", "order_key", "customer_key", "brand_id", "store_ke
 
 
 class _Run:
-    """Folders of one pipeline run: staged source, outputs and checkpoints."""
+    """Folders of one run: the message source, outputs and checkpoints."""
 
     def __init__(self, spark: SparkSession, src: str, name: str):
         self.root = work_dir(spark, name)
-        self.source = stage_ordered(read_table(spark, src, "pos_messages"), "publish_ts", f"{self.root}/source")
+        self.source = self.path("source")
+        self.messages = read_table(spark, src, "pos_messages")
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def replay(self, *jobs: Callable[[], StreamingQuery]) -> None:
+        """Deliver the messages in publish order; after each part the jobs run one after another."""
+        replay(self.messages, "publish_ts", self.source, lambda: [job().awaitTermination() for job in jobs])
+
 
-def _run_pipeline(spark: SparkSession, src: str, name: str, late_split: bool = False) -> _Run:
+def _run_pipeline(spark: SparkSession, src: str, name: str, late_split: bool = False,
+                  then: Callable[[_Run], StreamingQuery] | None = None) -> _Run:
+    """Run the sale pipeline and, after each of its batches, the job ``then`` that reads its output."""
     r = _Run(spark, src, name)
     kw = {}
     if late_split:
         kw = dict(late_path=r.path("late"), kept_path=r.path("kept"), marks_path=r.path("marks"))
-    q = pos.run_pipeline(spark, r.source, r.path("orders"), r.path("dead_letters"), r.path("ckpt/pipeline"), **kw)
-    q.awaitTermination()
+    jobs = [lambda: pos.run_pipeline(spark, r.source, r.path("orders"), r.path("dead_letters"), r.path("ckpt/pipeline"), **kw)]
+    if then:
+        jobs.append(lambda: then(r))
+    r.replay(*jobs)
     return r
 
 
@@ -62,9 +74,8 @@ def pos_stream_late_rows(spark: SparkSession, src: str) -> DataFrame:
 
 def pos_stream_window_revenue(spark: SparkSession, src: str) -> DataFrame:
     """Five-minute revenue per store from the live stream."""
-    r = _run_pipeline(spark, src, "pos-window", late_split=True)
-    q = pos.run_window_revenue(spark, r.path("kept"), r.path("windows"), r.path("ckpt/windows"))
-    q.awaitTermination()
+    r = _run_pipeline(spark, src, "pos-window", late_split=True, then=lambda r: pos.run_window_revenue(
+        spark, r.path("kept"), r.path("windows"), r.path("ckpt/windows")))
     kept = spark.read.parquet(r.path("kept"))
     emitted = spark.read.parquet(r.path("windows")) if _exists(spark, r.path("windows")) else \
         pos.windowed_revenue(kept.limit(0))
@@ -80,51 +91,49 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def pos_stream_sliding_revenue(spark: SparkSession, src: str) -> DataFrame:
     """Ten-minute windows sliding every five minutes, per channel."""
-    r = _run_pipeline(spark, src, "pos-sliding")
     w = F.window("event_ts", "10 minutes", "5 minutes").alias("w")
-    q = pos.run_upsert_aggregate(
+    r = _run_pipeline(spark, src, "pos-sliding", then=lambda r: pos.run_upsert_aggregate(
         spark, r.path("orders"), [w, F.col("channel")],
         [F.count(F.lit(1)).alias("orders"), F.sum("amount_usd").cast("decimal(38,2)").alias("revenue_usd")],
-        r.path("sliding"), r.path("ckpt/sliding"))
-    q.awaitTermination()
+        r.path("sliding"), r.path("ckpt/sliding")))
     latest = pos.latest_version(spark.read.parquet(r.path("sliding")), ["w", "channel"])
     return latest.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "channel",
                          "orders", "revenue_usd")
 
 
+def run_customer_totals(spark: SparkSession, orders_path: str, out_path: str, checkpoint: str) -> StreamingQuery:
+    """Running orders, revenue and latest sale per customer."""
+    return pos.run_upsert_aggregate(
+        spark, orders_path, [F.col("customer_key")],
+        [F.count(F.lit(1)).alias("orders"), F.sum("amount_usd").cast("decimal(38,2)").alias("revenue_usd"),
+         F.max("event_ts").alias("last_event_ts")], out_path, checkpoint)
+
+
 def pos_stream_running_totals(spark: SparkSession, src: str) -> DataFrame:
     """Running orders and revenue per customer from the live stream."""
-    r = _run_pipeline(spark, src, "pos-totals")
-    q = pos.run_upsert_aggregate(
-        spark, r.path("orders"), [F.col("customer_key")],
-        [F.count(F.lit(1)).alias("orders"), F.sum("amount_usd").cast("decimal(38,2)").alias("revenue_usd"),
-         F.max("event_ts").alias("last_event_ts")],
-        r.path("totals"), r.path("ckpt/totals"))
-    q.awaitTermination()
+    r = _run_pipeline(spark, src, "pos-totals", then=lambda r: run_customer_totals(spark, r.path("orders"), r.path("totals"),
+                                                                                   r.path("ckpt/totals")))
     return pos.latest_version(spark.read.parquet(r.path("totals")), ["customer_key"])
 
 
 def pos_stream_high_value_alerts(spark: SparkSession, src: str) -> DataFrame:
     """Cross-border sales above 10,000 exported as JSON alerts."""
     r = _Run(spark, src, "pos-alerts")
-    q = pos.run_alerts(spark, r.source, r.path("alerts"), r.path("ckpt/alerts"))
-    q.awaitTermination()
+    r.replay(lambda: pos.run_alerts(spark, r.source, r.path("alerts"), r.path("ckpt/alerts")))
     return spark.read.schema(pos.ALERT_SCHEMA).json(r.path("alerts"))
 
 
 def pos_stream_attribute_filter(spark: SparkSession, src: str) -> DataFrame:
     """Purchase messages chosen by attributes, payload untouched."""
     r = _Run(spark, src, "pos-filter")
-    q = pos.run_attribute_filter(spark, r.source, r.path("purchases"), r.path("ckpt/filter"))
-    q.awaitTermination()
+    r.replay(lambda: pos.run_attribute_filter(spark, r.source, r.path("purchases"), r.path("ckpt/filter")))
     return spark.read.parquet(r.path("purchases"))
 
 
 def pos_stream_discarding_panes(spark: SparkSession, src: str) -> DataFrame:
     """Per-micro-batch panes of newly arrived sales."""
-    r = _run_pipeline(spark, src, "pos-panes")
-    q = pos.run_discarding_panes(spark, r.path("orders"), r.path("panes"), r.path("ckpt/panes"))
-    q.awaitTermination()
+    r = _run_pipeline(spark, src, "pos-panes", then=lambda r: pos.run_discarding_panes(
+        spark, r.path("orders"), r.path("panes"), r.path("ckpt/panes")))
     return spark.read.parquet(r.path("panes")).drop("_batch_id")
 
 
@@ -153,30 +162,43 @@ def _count_trigger(min_rows: int):
             out.append({"store_key": store, "window_start": wstart, "pane": "EARLY", "orders": n,
                         "revenue_usd": total, "emitted_at_watermark": None})
         state.update((n, total, early))
-        # Flush once the watermark passes the window end plus the allowed lateness.
-        state.setTimeoutTimestamp(int(pd.Timestamp(wstart).timestamp() * 1000) + (300 + pos.ALLOWED_LATENESS_SECONDS) * 1000)
+        # The watermark trails by window length and lateness: past the window start, no sale can be in time.
+        state.setTimeoutTimestamp(int(pd.Timestamp(wstart).timestamp() * 1000))
         if out:
             yield pd.DataFrame(out)
     return fire
 
 
-def pos_stream_count_trigger(spark: SparkSession, src: str, min_rows: int = 5) -> DataFrame:
-    """Per store and 5-minute window: an EARLY pane once ``min_rows`` sales arrived, then a FINAL
-    pane when the watermark passes the window (custom keyed state with event-time timeouts)."""
-    r = _run_pipeline(spark, src, "pos-count-trigger")
-    orders = spark.read.parquet(r.path("orders"))
-    stream = spark.readStream.schema(orders.schema).parquet(r.path("orders"))
-    keyed = (stream.withWatermark("event_ts", f"{pos.ALLOWED_LATENESS_SECONDS} seconds")
+def run_count_trigger(spark: SparkSession, kept_path: str, out_path: str, checkpoint: str, min_rows: int) -> StreamingQuery:
+    """Early and final panes per store and window over the sales that came in time for their window."""
+    stream = spark.readStream.schema(spark.read.parquet(kept_path).schema).parquet(kept_path)
+    keyed = (stream.withWatermark("event_ts", f"{300 + pos.ALLOWED_LATENESS_SECONDS} seconds")
              .select(F.coalesce("store_key", F.lit("WEB")).alias("store_key"), "window_start", "event_ts",
                      F.col("amount_usd").cast("double").alias("amount")))
     fired = keyed.groupBy("store_key", "window_start").applyInPandasWithState(
         _count_trigger(min_rows), COUNT_TRIGGER_OUT, "n bigint, total double, early boolean", "append",
         GroupStateTimeout.EventTimeTimeout)
-    q = (fired.writeStream.format("parquet").option("path", r.path("fired"))
-         .option("checkpointLocation", r.path("ckpt/fired")).outputMode("append").trigger(availableNow=True).start())
-    q.awaitTermination()
-    return spark.read.parquet(r.path("fired")) if _exists(spark, r.path("fired")) else \
-        spark.createDataFrame([], COUNT_TRIGGER_OUT)
+    return (fired.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
+            .outputMode("append").trigger(availableNow=True).start())
+
+
+def pos_stream_count_trigger(spark: SparkSession, src: str, min_rows: int = 5) -> DataFrame:
+    """Per store and 5-minute window: an EARLY pane once ``min_rows`` sales arrived, then one FINAL
+    pane when the watermark passes the window (custom keyed state with event-time timeouts).
+
+    Windows still open when the replay ends get their FINAL pane from the kept rows, without a watermark.
+    """
+    r = _run_pipeline(spark, src, "pos-count-trigger", late_split=True, then=lambda r: run_count_trigger(
+        spark, r.path("kept"), r.path("fired"), r.path("ckpt/fired"), min_rows))
+    fired = spark.read.schema(COUNT_TRIGGER_OUT).parquet(r.path("fired"))
+    still_open = (spark.read.parquet(r.path("kept"))
+                  .withColumn("store_key", F.coalesce("store_key", F.lit("WEB")))
+                  .join(fired.where("pane = 'FINAL'"), ["store_key", "window_start"], "left_anti")
+                  .groupBy("store_key", "window_start")
+                  .agg(F.lit("FINAL").alias("pane"), F.count(F.lit(1)).alias("orders"),
+                       F.sum(F.col("amount_usd").cast("double")).alias("revenue_usd"),
+                       F.lit(None).cast("timestamp").alias("emitted_at_watermark")))
+    return fired.unionByName(still_open)
 
 
 # --- site event stream ------------------------------------------------------------------------
@@ -192,7 +214,7 @@ def run_site_sessions(spark: SparkSession, source: str, out_path: str, checkpoin
     session table each batch, which a bounded replay uses to obtain sessions still open at its end.
     """
     schema = spark.read.parquet(source).schema
-    ev = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
+    ev = (spark.readStream.schema(schema).parquet(source)
           .withWatermark("event_ts", SITE_LATENESS).dropDuplicatesWithinWatermark(["event_id"])
           .where(F.col("user_id").isNotNull()))
     s = (ev.groupBy(F.session_window("event_ts", gap).alias("s"), "user_id")
@@ -210,9 +232,9 @@ def run_site_sessions(spark: SparkSession, source: str, out_path: str, checkpoin
 def site_stream_sessions(spark: SparkSession, src: str) -> DataFrame:
     """Session windows of the site event stream."""
     root = work_dir(spark, "site-sessions")
-    source = stage_ordered(read_table(spark, src, "site_events"), "ingest_ts", f"{root}/source")
-    q = run_site_sessions(spark, source, f"{root}/sessions", f"{root}/ckpt", output_mode="complete")
-    q.awaitTermination()
+    source = f"{root}/source"
+    replay(read_table(spark, src, "site_events"), "ingest_ts", source, lambda: run_site_sessions(
+        spark, source, f"{root}/sessions", f"{root}/ckpt", output_mode="complete").awaitTermination())
     return spark.read.parquet(f"{root}/sessions")
 
 
@@ -221,19 +243,20 @@ def default_user_ref(cust_id):
     return F.concat(F.lit("u_"), F.lpad(cust_id.cast("string"), 7, "0"))
 
 
-def site_stream_order_click_join(spark: SparkSession, src: str, within: str = "10 minutes", sale_lateness: str = "1 hour",
-                                 click_lateness: str = "3 days", user_ref=default_user_ref) -> DataFrame:
+CLICK_JOIN_OUT = ("message_id string, order_id string, cust_id bigint, sale_ts timestamp, event_id string, "
+                  "user_id string, click_ts timestamp, page string")
+
+
+def run_order_click_join(spark: SparkSession, messages: str, events: str, out_path: str, checkpoint: str,
+                         within: str = "10 minutes", sale_lateness: str = "1 hour", click_lateness: str = "3 days",
+                         user_ref=default_user_ref) -> StreamingQuery:
     """Live sales joined to the same customer's site purchase events within ``within``, as two streams.
 
     Sales may come ``sale_lateness`` and site events ``click_lateness`` after newer ones of their
     stream. Both sides carry watermarks of that length and the join condition bounds event time on both sides, so join
     state is evicted once the watermarks pass. ``user_ref`` maps a sale's cust_id to a site user id.
     """
-    root = work_dir(spark, "pos-click-join")
-    msg_src = stage_ordered(read_table(spark, src, "pos_messages"), "publish_ts", f"{root}/messages")
-    site_src = stage_ordered(read_table(spark, src, "site_events"), "ingest_ts", f"{root}/site")
-    msgs = (spark.readStream.schema(pos.MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(msg_src)
-            .withColumn("_m", pos.sale_map(F.col("data"))))
+    msgs = spark.readStream.schema(pos.MESSAGE_SCHEMA).parquet(messages).withColumn("_m", pos.sale_map(F.col("data")))
     f = pos.sale_fields(F.col("_m"))
     sales = (msgs.where(pos.sale_error(F.col("_m")).isNull())
              .select("message_id", f["order_id"].alias("order_id"), f["cust_id"].alias("cust_id"),
@@ -241,8 +264,8 @@ def site_stream_order_click_join(spark: SparkSession, src: str, within: str = "1
              .withColumn("user_ref", user_ref(F.col("cust_id")))
              # Redeliveries repeat the payload, so deduplicating on the sale-time watermark is exact.
              .withWatermark("sale_ts", sale_lateness).dropDuplicatesWithinWatermark(["message_id"]))
-    clicks = (spark.readStream.schema(spark.read.parquet(site_src).schema).option("maxFilesPerTrigger", 1)
-              .parquet(site_src).where(F.lower(F.trim("event_type")) == "purchase")
+    clicks = (spark.readStream.schema(spark.read.parquet(events).schema)
+              .parquet(events).where(F.lower(F.trim("event_type")) == "purchase")
               .select("event_id", "user_id", F.col("event_ts").alias("click_ts"), "page")
               .withWatermark("click_ts", click_lateness))
     cond = ((clicks.user_id == sales.user_ref)
@@ -251,13 +274,18 @@ def site_stream_order_click_join(spark: SparkSession, src: str, within: str = "1
     joined = sales.join(clicks, cond, "inner").select(
         sales.message_id, sales.order_id, sales.cust_id, sales.sale_ts, clicks.event_id, clicks.user_id,
         clicks.click_ts, clicks.page)
-    q = (joined.writeStream.format("parquet").option("path", f"{root}/joined")
-         .option("checkpointLocation", f"{root}/ckpt").trigger(availableNow=True).start())
-    q.awaitTermination()
-    out = f"{root}/joined"
-    return spark.read.parquet(out) if _exists(spark, out) else spark.createDataFrame(
-        [], "message_id string, order_id string, cust_id bigint, sale_ts timestamp, event_id string, "
-            "user_id string, click_ts timestamp, page string")
+    return (joined.writeStream.format("parquet").option("path", out_path)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def site_stream_order_click_join(spark: SparkSession, src: str) -> DataFrame:
+    """Live sales joined to the site purchase events of the same customer."""
+    root = work_dir(spark, "pos-click-join")
+    messages, events, out = f"{root}/messages", f"{root}/events", f"{root}/joined"
+    read_table(spark, src, "site_events").write.parquet(events)
+    replay(read_table(spark, src, "pos_messages"), "publish_ts", messages,
+           lambda: run_order_click_join(spark, messages, events, out, f"{root}/ckpt").awaitTermination())
+    return spark.read.schema(CLICK_JOIN_OUT).parquet(out)
 
 
 RISK_THRESHOLD = 0.8

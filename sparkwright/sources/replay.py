@@ -1,31 +1,26 @@
-"""Replay a table as an ordered file stream (backfills, reprocessing, and stream tests).
-
-The table is split into ``chunks`` consecutive ranges of an ordering column and each range is
-written as its own file set, in order, so a file-stream source with ``maxFilesPerTrigger``
-delivers micro-batches in that order.
-"""
+"""Replay a table as an ordered stream (backfills, reprocessing, and stream tests)."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def stage_ordered(df: DataFrame, order_col: str, path: str, chunks: int = 4) -> str:
-    """Write ``df`` under ``path`` as ``chunks`` ordered file sets; returns ``path``."""
+def replay(df: DataFrame, order_col: str, path: str, run: Callable[[], None], chunks: int = 4) -> None:
+    """Deliver ``df`` to stream jobs in ``chunks`` consecutive ranges of the time column ``order_col``.
+
+    Each range is appended to the source folder ``path`` by parallel tasks; then ``run`` lets the jobs
+    consume all new files (trigger ``availableNow``) before the next range comes, so that one range is one
+    micro-batch however many files it has. Rows without a time come with the last range.
+    """
     micros = F.unix_micros(F.col(order_col))
     probs = [i / chunks for i in range(1, chunks)]
-    cuts = df.select(micros.alias("_t")).approxQuantile("_t", probs, 0.001) if chunks > 1 else []
-    bounds = [None, *sorted(set(cuts)), None]
-    for i in range(len(bounds) - 1):
-        lo, hi = bounds[i], bounds[i + 1]
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (micros > F.lit(lo))
-        if hi is not None:
-            cond = cond & (micros <= F.lit(hi))
-        part = df.where(cond)
-        # Each chunk is one ordered file; chunks are written one after another so their
-        # modification times follow the order.
-        part.repartition(1).sortWithinPartitions(order_col).write.mode("append").parquet(path)
-    return path
+    cuts = sorted(set(df.select(micros.alias("_t")).approxQuantile("_t", probs, 0.001))) if probs else []
+    for lo, hi in zip([None, *cuts], [*cuts, None]):
+        # Compared as timestamps, the bounds reach the scan as pushed filters.
+        above = F.lit(True) if lo is None else F.col(order_col) > F.timestamp_micros(F.lit(int(lo)))
+        part = df.where(above | F.col(order_col).isNull() if hi is None else above & (F.col(order_col) <= F.timestamp_micros(F.lit(int(hi)))))
+        part.write.mode("append").parquet(path)
+        run()

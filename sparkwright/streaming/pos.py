@@ -2,9 +2,9 @@
 late rows, windowed revenue, running totals, alerts and panes.
 
 Batch and stream share the same column expressions (:func:`sale_fields`, :func:`sale_error`,
-:func:`canonical_sale`). Writes inside ``foreachBatch`` overwrite the partition of their batch
-id, so a retried micro-batch replaces its own output instead of adding duplicates; all outputs
-of the pipeline share one checkpoint.
+:func:`canonical_sale`). Writes inside ``foreachBatch`` publish the folder of their batch id once,
+so a retried micro-batch adds nothing and streams that read the output see each row once; all
+outputs of the pipeline share one checkpoint.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.errors import AnalysisException
 from sparkwright.functions.core import hash_key, money
 from sparkwright.operators.windows import prefix_max_before
 from sparkwright.plans.partner import STRICT_JSON
+from sparkwright.session import work_dir
 
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("message_id", T.StringType()),
@@ -153,9 +154,23 @@ def mark_late(valid: DataFrame, prior_max: Column | None, lateness_s: int = ALLO
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Idempotent per-batch write: a retried batch overwrites its own partition."""
-    (df.withColumn("_batch_id", F.lit(batch_id))
-     .write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy("_batch_id").parquet(path))
+    """Publish a micro-batch's rows as the folder of its batch id, once.
+
+    Rows are written to the shared work folder and appear by one rename, so readers see all of a
+    batch or nothing. A retried batch holds the same rows: its folder is there already and stays as it
+    is, so that a stream reading ``path`` finds no new files. ``path`` lies on the file system of the work folder.
+    """
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(f"{path}/_batch_id={batch_id}")
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(target):
+        return
+    staged = work_dir(spark, "batch")
+    df.write.parquet(staged)
+    fs.mkdirs(target.getParent())
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staged), target):
+        raise RuntimeError(f"batch {batch_id} could not be published under {path}")
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -167,15 +182,14 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 def run_pipeline(spark: SparkSession, source: str, orders_path: str, dead_letter_path: str, checkpoint: str,
                  late_path: str | None = None, kept_path: str | None = None, marks_path: str | None = None,
-                 available_now: bool = True, max_files_per_trigger: int = 1):
+                 available_now: bool = True):
     """Start the sale-message pipeline over a folder of message files.
 
     Valid rows go to ``orders_path``, failures with raw text to ``dead_letter_path``. With
     ``late_path``/``kept_path``/``marks_path``, rows arriving after their window closed are split
     off; the high-water mark per batch is stored so a replayed batch sees the same marks.
     """
-    stream = (spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(source))
+    stream = spark.readStream.schema(MESSAGE_SCHEMA).parquet(source)
 
     seen_path = f"{checkpoint.rstrip('/')}-seen"
 
@@ -269,7 +283,7 @@ def run_upsert_aggregate(spark: SparkSession, source_path: str, keys: list[Colum
 def run_discarding_panes(spark: SparkSession, orders_path: str, out_path: str, checkpoint: str,
                          available_now: bool = True):
     """Each micro-batch's newly arrived sales per window and store (panes sum to the window totals)."""
-    src = spark.readStream.schema(spark.read.parquet(orders_path).schema).option("maxFilesPerTrigger", 1).parquet(orders_path)
+    src = spark.readStream.schema(spark.read.parquet(orders_path).schema).parquet(orders_path)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         pane = (batch.groupBy("window_start", "store_key")
@@ -283,7 +297,7 @@ def run_discarding_panes(spark: SparkSession, orders_path: str, out_path: str, c
 def run_alerts(spark: SparkSession, source: str, out_path: str, checkpoint: str, threshold: float = 10_000.0,
                available_now: bool = True):
     """Continuously export cross-border sales above ``threshold`` as JSON lines (append, checkpointed)."""
-    stream = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
+    stream = spark.readStream.schema(MESSAGE_SCHEMA).parquet(source)
     p = dedup_messages(stream).withColumn("_m", sale_map(F.col("data")))
     f = sale_fields(F.col("_m"))
     alerts = (p.where(sale_error(F.col("_m")).isNull())
@@ -303,7 +317,7 @@ ALERT_SCHEMA = ("message_id string, order_id string, cust_id bigint, amount doub
 def run_attribute_filter(spark: SparkSession, source: str, out_path: str, checkpoint: str,
                          event_type: str = "purchase", available_now: bool = True):
     """Deliver only messages whose attributes match, without reading the payload."""
-    stream = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
+    stream = spark.readStream.schema(MESSAGE_SCHEMA).parquet(source)
     out = (stream.where(F.col("attributes.event_type") == event_type)
            .select("message_id", "publish_ts", F.col("attributes.store_id").alias("store_id"), "data"))
     w = out.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)

@@ -181,9 +181,23 @@ def test_alerts_filter_and_panes(spark, tiny, want):
     assert dict(panes) == dict(totals)
 
 
-def test_count_trigger_panes(spark, tiny):
-    rows = streams.pos_stream_count_trigger(spark, tiny, min_rows=2).collect()
-    assert rows and {r.pane for r in rows} <= {"EARLY", "FINAL"}
+def test_count_trigger_panes(spark, tiny, want):
+    valid, _ = want
+    _, kept = _late_split(valid)
+    total = defaultdict(lambda: [0, 0.0])
+    for v in kept.values():
+        t = total[(v["store"] or "WEB", v["window"])]
+        t[0] += 1
+        t[1] += float(v["amount"])
+    panes = defaultdict(list)
+    for r in streams.pos_stream_count_trigger(spark, tiny, min_rows=2).collect():
+        panes[r.pane].append(((r.store_key, _utc(r.window_start)), r.orders, r.revenue_usd))
+    final = {k: (n, s) for k, n, s in panes["FINAL"]}
+    assert len(final) == len(panes["FINAL"]) and set(final) == set(total)  # one final pane each
+    assert all(final[k][0] == n and abs(final[k][1] - s) < 1e-6 for k, (n, s) in total.items())
+    early = {k: n for k, n, _ in panes["EARLY"]}
+    assert len(early) == len(panes["EARLY"]) and set(early) == {k for k, (n, _) in total.items() if n >= 2}
+    assert all(2 <= n <= total[k][0] for k, n in early.items())
 
 
 def test_site_stream_sessions_equal_batch(spark, tiny):
@@ -198,16 +212,14 @@ def test_site_stream_sessions_equal_batch(spark, tiny):
 def test_restart_resumes_without_loss_or_duplicates(spark, tiny, want, tmp_path):
     """Run on the first half of the messages, then add the rest and restart from the checkpoint."""
     from pyspark.sql import functions as F
-    from sparkwright.sources.replay import stage_ordered
-    from sparkwright.streaming import pos
     valid, dead = want
     msgs = spark.read.parquet(f"{tiny}/pos_messages.parquet")
     t = msgs.select(F.percentile(F.unix_micros("publish_ts"), 0.5)).first()[0]
     src, out = str(tmp_path / "src"), str(tmp_path / "out")
-    stage_ordered(msgs.where(F.unix_micros("publish_ts") <= t), "publish_ts", src, chunks=2)
+    msgs.where(F.unix_micros("publish_ts") <= t).write.parquet(src)
     args = (src, f"{out}/orders", f"{out}/dead", f"{out}/ckpt")
     pos.run_pipeline(spark, *args).awaitTermination()
-    stage_ordered(msgs.where(F.unix_micros("publish_ts") > t), "publish_ts", src, chunks=2)
+    msgs.where(F.unix_micros("publish_ts") > t).write.mode("append").parquet(src)
     pos.run_pipeline(spark, *args).awaitTermination()
     pos.run_pipeline(spark, *args).awaitTermination()  # nothing new: no change
     orders = spark.read.parquet(f"{out}/orders").select("message_id").collect()
@@ -236,3 +248,55 @@ def test_redelivery_is_dropped_however_late(spark, tmp_path):
     assert {r.message_id for r in pos.first_copies(spark, batch(1, "a", "b"), seen, 0).collect()} == {"a", "b"}
     for _ in range(2):  # a retried batch gives the same rows
         assert {r.message_id for r in pos.first_copies(spark, batch(2, "b", "c"), seen, 1).collect()} == {"c"}
+
+
+def test_retried_upstream_batch_leaves_totals_unchanged(spark, tiny, tmp_path):
+    """The pipeline loses the record of its last batch and runs it again while another stream reads its orders."""
+    src, orders, ckpt = str(tmp_path / "src"), str(tmp_path / "orders"), tmp_path / "ckpt"
+    spark.read.parquet(f"{tiny}/pos_messages.parquet").write.parquet(src)
+
+    def totals():
+        pos.run_pipeline(spark, src, orders, str(tmp_path / "dead"), str(ckpt)).awaitTermination()
+        streams.run_customer_totals(spark, orders, str(tmp_path / "totals"), str(tmp_path / "ckpt2")).awaitTermination()
+        latest = pos.latest_version(spark.read.parquet(str(tmp_path / "totals")), ["customer_key"])
+        return sorted((r.customer_key, r.orders, r.revenue_usd) for r in latest.collect())
+    first = totals()
+    for f in (ckpt / "commits").iterdir():
+        f.unlink()
+    assert first and totals() == first
+    assert (ckpt / "commits" / "0").exists()  # the batch did run again
+
+
+def test_replay_keeps_rows_without_a_time(spark, tmp_path):
+    """Made-up rows: each range is seen whole and in order, those without a time with the last one."""
+    from sparkwright.sources.replay import replay
+    rows = spark.createDataFrame([(i, dt.datetime(2024, 1, 1 + i) if i < 9 else None) for i in range(10)], "i int, t timestamp")
+    path, seen = str(tmp_path / "src"), []
+    replay(rows.repartition(5), "t", path, lambda: seen.append({r.i for r in spark.read.parquet(path).collect()}), chunks=3)
+    assert len(seen) == 3 and seen[0] < seen[1] < seen[2] == set(range(10))
+    assert all(s == set(range(len(s))) for s in seen)
+
+
+def test_click_join_matches_late_rows(spark, tmp_path):
+    """Sales and clicks are made up: one sale comes 45 minutes late and one click three days late."""
+    from sparkwright.sources.replay import replay
+    start = dt.datetime(2024, 3, 1, 12)
+
+    def sale(i, at, published):
+        data = json.dumps({"order_id": f"o{i}", "cust_id": i, "amount_usd": 5, "transaction_ts": at.isoformat() + "Z", "channel": "x"})
+        return (f"m{i}", published, ("purchase", None, None), data)
+    sales = [sale(i, start + dt.timedelta(minutes=i), start + dt.timedelta(minutes=i)) for i in range(1, 60)]
+    sales.append(sale(60, start + dt.timedelta(minutes=14), start + dt.timedelta(minutes=59, seconds=30)))
+    sales.append(sales[0])
+    clicks = [(f"e{i}", f"u_{i:07d}", start + dt.timedelta(minutes=14 if i == 60 else i + (i % 3) * 6), " Purchase", "/p") for i in range(1, 61)]
+    msgs, events, out = (str(tmp_path / n) for n in ("msgs", "events", "out"))
+    event_schema = "event_id string, user_id string, event_ts timestamp, event_type string, page string"
+    spark.createDataFrame(clicks[1:], event_schema).write.parquet(events)
+    run = lambda: streams.run_order_click_join(spark, msgs, events, out, str(tmp_path / "ckpt")).awaitTermination()
+    replay(spark.createDataFrame(sales, pos.MESSAGE_SCHEMA), "publish_ts", msgs, run)
+    newer = [("e98", "u_9999999", start + dt.timedelta(days=3), "purchase", "/p")]
+    for late in (newer, clicks[:1]):
+        spark.createDataFrame(late, event_schema).write.mode("append").parquet(events)
+        run()
+    got = sorted((r.message_id, r.event_id) for r in spark.read.parquet(out).collect())
+    assert got == sorted((f"m{i}", f"e{i}") for i in range(1, 61) if i == 60 or i % 3 < 2)
