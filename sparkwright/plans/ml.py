@@ -246,7 +246,7 @@ def forecast(weekly: DataFrame, horizon: int = HORIZON) -> DataFrame:
 
 def retail_forecast(spark: SparkSession, src: str) -> DataFrame:
     """Eight weekly revenue forecasts per brand with 80% intervals."""
-    return forecast(weekly_sales(canonical_orders(*read_feeds(spark, src))))
+    return forecast(weekly_sales(canonical_orders(*read_feeds(spark, src)), as_of=None))
 
 
 def evaluate_forecast(weekly: DataFrame, holdout: int = 4) -> DataFrame:
