@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkwright.session import configure, stored
@@ -12,6 +12,7 @@ from sparkwright.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 SLICES = 1024  # hash slices of a source, and again of one slice, when a fraction of it is drawn
+CANDIDATES = 200  # documents of each order of magnitude that may fill the gap before a document too long for it
 
 
 def weights_by_rank(docs: DataFrame, source_col: str, cycle: Sequence[float]) -> DataFrame:
@@ -43,13 +44,51 @@ def source_targets(sources: DataFrame, share: float = 1.0, epochs: float = 3.0)
     return sources.withColumn("target", F.least(F.when(F.col("weight") > 0, F.col("weight") * F.lit(level)).otherwise(0.0), cap))
 
 
-def _drawn(slices: DataFrame, by: str) -> DataFrame:
-    """Per source, the slices that fit in ``wanted`` and what then is left; ``slices`` has source, wanted, size and ``by``."""
-    upto = F.sum("size").over(Window.partitionBy("source").orderBy(by))
-    return slices.withColumn("upto", upto).groupBy("source").agg(
-        F.coalesce(F.max(F.when(F.col("upto") <= F.col("wanted"), F.col(by))), F.lit(-1)).alias("last"),
-        F.coalesce(F.max(F.when(F.col("upto") <= F.col("wanted"), F.col("upto"))), F.lit(0)).alias("held"),
-        F.first("wanted").alias("wanted"))
+def _stops(rows: DataFrame, amounts: DataFrame) -> DataFrame:
+    """Where drawing whole documents in hash order stops, per source: ``named, slice_stop, part_stop, left``.
+
+    ``rows`` has source, size, slice and part, ``amounts`` has named and wanted (sizes to draw). The
+    part of a slice at the stop is the first that no longer fits; ``left`` is what is then missing.
+    """
+    same = F.col("source").eqNullSafe(F.col("named"))
+
+    def first_over(sums: DataFrame, by: str) -> DataFrame:
+        upto = F.sum("size").over(Window.partitionBy("source").orderBy(by))
+        return sums.withColumn("upto", upto).groupBy("source").agg(
+            F.coalesce(F.min(F.when(F.col("upto") > F.col("wanted"), F.col(by))), F.lit(SLICES)).alias(f"{by}_stop"),
+            (F.first("wanted") - F.coalesce(F.max(F.when(F.col("upto") <= F.col("wanted"), F.col("upto"))), F.lit(0))).alias("wanted"))
+
+    coarse = stored(first_over(rows.groupBy("source", "slice").agg(F.sum("size").alias("size")).join(amounts, same), "slice")
+                    .withColumnRenamed("source", "named"), "slice-stops")
+    at_stop = rows.join(coarse, same & (F.col("slice") == F.col("slice_stop")))
+    fine = first_over(at_stop.groupBy("source", "part").agg(F.sum("size").alias("size"), F.first("wanted").alias("wanted")), "part")
+    fine = fine.select(F.col("source").alias("fine"), "part_stop", F.col("wanted").alias("left"))
+    return stored(coarse.join(fine, F.col("named").eqNullSafe(F.col("fine")), "left").select(
+        "named", "slice_stop", F.coalesce("part_stop", F.lit(0)).alias("part_stop"), F.coalesce("left", "wanted").alias("left")), "stops")
+
+
+def _fillers(rows: DataFrame) -> DataFrame:
+    """Documents for what is ``left`` of each source: ``filled, cells`` with their places in hash order.
+
+    ``rows`` has source, slice, part, size and left. Of each order of magnitude (a power of two) the first
+    ``CANDIDATES`` places are candidates, and from the largest down each that still fits is taken.
+    """
+    cells = rows.where("size > 0 and size <= left").groupBy("source", "slice", "part").agg(
+        F.sum("size").alias("size"), F.first("left").alias("left")).where("size <= left")
+    cells = cells.withColumn("scale", F.floor(F.log2("size")))
+    order = Window.partitionBy("source", "scale").orderBy("slice", "part")
+    sizes = cells.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= CANDIDATES)
+    ranked = sizes.groupBy("source").agg(F.sort_array(F.collect_list(F.struct("scale", "slice", "part", "size")), asc=False).alias("ranked"),
+                                         F.first("left").alias("left"))
+    start = F.struct(F.col("left").alias("left"), F.array().cast("array<struct<slice:int,part:int>>").alias("cells"))
+
+    def take(so_far: Column, x: Column) -> Column:
+        fits = x["size"] <= so_far["left"]
+        cell = F.array(F.struct(x["slice"].alias("slice"), x["part"].alias("part")))
+        return F.struct((so_far["left"] - F.when(fits, x["size"]).otherwise(0)).alias("left"),
+                        F.when(fits, F.concat(so_far["cells"], cell)).otherwise(so_far["cells"]).alias("cells"))
+
+    return ranked.select(F.col("source").alias("filled"), F.aggregate("ranked", start, take)["cells"].alias("cells"))
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -59,7 +98,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", tex
     ``size`` counts the words of the text (null: 0). ``weights`` holds ``source, weight``; sources
     missing there weigh nothing. Every document is taken the whole part of target / source_size
     times. The rest is filled with further whole documents in the order of a seeded hash of the id,
-    so reruns agree and a source misses its target by part of one thin hash slice at most. The null
+    so reruns agree; what the first one too long leaves open is filled with shorter ones. The null
     source is a source like the others. Repeated rows count each; other columns are ignored.
     """
     configure(docs.sparkSession)
@@ -79,20 +118,14 @@ def mix_sources(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", tex
             .select(F.col("source").alias("named"), "source_size", "target", "whole", "wanted"))
     plan = stored(plan, "targets")
 
-    same = F.col("source").eqNullSafe(F.col("named"))
-    coarse = _drawn(sized.groupBy("source", "slice").agg(F.sum("size").alias("size")).join(plan, same)
-                    .select("source", "slice", "size", "wanted"), "slice").select(
-        F.col("source").alias("named"), F.col("last").alias("last_slice"), (F.col("wanted") - F.col("held")).alias("wanted"))
-    coarse = stored(coarse, "drawn-slices")
-    next_slice = sized.join(coarse, same & (F.col("slice") == F.col("last_slice") + 1))
-    fine = _drawn(next_slice.groupBy("source", "part").agg(F.sum("size").alias("size"), F.first("wanted").alias("wanted")), "part")
-    fine = fine.select(F.col("source").alias("named"), F.col("last").alias("last_part"))
-    cuts = coarse.join(fine.withColumnRenamed("named", "fine"), F.col("named").eqNullSafe(F.col("fine")), "left").select(
-        F.col("named").alias("cut"), "last_slice", F.coalesce("last_part", F.lit(-1)).alias("last_part"))
-    plan = plan.join(cuts, F.col("named").eqNullSafe(F.col("cut")))
-    extra = (F.col("slice") <= F.col("last_slice")) | ((F.col("slice") == F.col("last_slice") + 1) & (F.col("part") <= F.col("last_part")))
-    return sized.join(plan, same).select("id", "source", "size", "source_size", "target",
-                                         (F.col("whole") + F.when((F.col("wanted") > 0) & extra, 1).otherwise(0)).alias("copies"))
+    stops = _stops(sized, plan.select("named", "wanted")).withColumnRenamed("named", "stopped")
+    place, source = F.struct("slice", "part"), F.col("source")
+    drawn = sized.join(stops, source.eqNullSafe(F.col("stopped"))).withColumn("drawn", place < F.struct("slice_stop", "part_stop"))
+    fillers = stored(_fillers(drawn.where("not drawn")), "fillers")
+    extra = F.col("drawn") | F.coalesce((F.col("size") <= F.col("left")) & F.array_contains("cells", place), F.lit(False))
+    return (drawn.join(fillers, source.eqNullSafe(F.col("filled")), "left").join(plan, source.eqNullSafe(F.col("named")))
+            .select("id", "source", "size", "source_size", "target",
+                    (F.col("whole") + F.when((F.col("wanted") > 0) & extra, 1).otherwise(0)).alias("copies")))
 
 
 def document_source_mix(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -75,3 +75,14 @@ def test_mix_of_odd_rows(spark):
     found = mix_sources(docs, weights).collect()
     assert len(found) == len(rows) and all(0 <= r.copies <= 3 for r in found)
     assert mix_sources(docs.where("false"), weights).count() == 0
+
+
+def test_taken_words_come_near_the_target(spark):
+    """A long document in the way of the draw leaves no gap, and repeated rows are counted each."""
+    rows = [(i, "a" if i % 3 else None, "w " * (4000 if i % 50 == 7 else 1 + i * 37 % 90)) for i in range(600)] + [(5, "a", "w w w")] * 3
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    weights = spark.createDataFrame([("a", 1.0), (None, 2.0)], "source string, weight double")
+    for seed in (1, 2, 3):
+        taken = mix_sources(docs, weights, seed=seed).groupBy("source").agg(
+            F.first("target").alias("target"), F.sum(F.col("copies") * F.col("size")).alias("taken")).collect()
+        assert len(taken) == 2 and all(0 <= r.target - r.taken <= 0.01 * r.target for r in taken), taken
