@@ -21,14 +21,21 @@ def salted_group_sum(df: DataFrame, key: str, salt_from: str, salts: int, count_
     return part.groupBy(key).agg(F.sum("_n").cast("bigint").alias(count_as), F.sum("_s").alias(sum_as))
 
 
+def frequent_keys(df: DataFrame, key: str, share: float = 0.05) -> DataFrame:
+    """Keys that hold at least ``share`` of the rows, from one pass with a frequency sketch.
+
+    It misses none and may add a few rarer ones, at most 1 / ``share`` in all.
+    """
+    return df.stat.freqItems([key], share).select(F.explode(f"{key}_freqItems").alias(key))
+
+
 def hot_key_split_sum(df: DataFrame, key: str, hot_keys: DataFrame, count_as: str, sum_col: str,
                       sum_as: str, salt_from: str, salts: int = 32) -> DataFrame:
     """Aggregate listed hot keys (salted) apart from the rest (plain), then union.
 
-    ``hot_keys`` holds one column ``key`` (a short list, e.g. from a frequency sketch); it is
-    broadcast because it is a bounded list of keys, not data.
+    ``hot_keys`` holds one column ``key``, usually a short list such as ``frequent_keys`` gives.
     """
-    hk = F.broadcast(hot_keys.select(key).distinct())
+    hk = hot_keys.select(key).distinct()
     hot = df.join(hk, df[key].eqNullSafe(hk[key]), "left_semi")
     cold = df.join(hk, df[key].eqNullSafe(hk[key]), "left_anti")
     hot_agg = salted_group_sum(hot, key, salt_from, salts, count_as, sum_col, sum_as)

@@ -1,4 +1,4 @@
-"""Relational building blocks: latest-version dedup, top-k per key, co-group, bounded lookups."""
+"""Relational building blocks: latest-version dedup, top-k per key, co-group."""
 
 from __future__ import annotations
 
@@ -7,9 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Dimension tables larger than this are joined by shuffle, never broadcast.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
 
 def keep_latest(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per key: the first row under ``order`` (e.g. latest load time first).
@@ -39,10 +36,18 @@ def global_top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str =
     return top.withColumn(rank_col, F.row_number().over(w))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking its row count; larger inputs stay shuffle-joined."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+def dense_numbers(df: DataFrame, key: str, buckets: int = 4096) -> DataFrame:
+    """Distinct non-null values of ``key``, each with a ``number`` from 0 without gaps.
+
+    Values are numbered inside hash buckets, and the buckets are laid one after the other, so no
+    task sorts them all. The same values always get the same numbers.
+    """
+    values = df.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)  # over one row per bucket
+    starts = values.groupBy("_bucket").agg(F.count("*").alias("_n")).select(
+        "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    place = F.row_number().over(Window.partitionBy("_bucket").orderBy(key)) - 1
+    return values.withColumn("_place", place).join(starts, "_bucket").select(key, (F.col("_start") + F.col("_place")).alias("number"))
 
 
 def cogroup(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

@@ -61,8 +61,7 @@ def prefix_max_before(df: DataFrame, order: list[str], value: str, chunk: Column
     # One row per chunk: a tiny single-partition window over the chunk list.
     summary = summary.withColumn(
         "_before", F.max("_cmax").over(Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)))
-    # The summary has one row per chunk: its size follows the time span covered, not the row count.
-    joined = e.join(F.broadcast(summary.select("_chunk", "_before")), "_chunk")
+    joined = e.join(summary.select("_chunk", "_before"), "_chunk")
     return (joined.withColumn(out, F.greatest("_in", "_before"))
             .drop("_chunk", "_in", "_before"))
 

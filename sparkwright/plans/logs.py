@@ -87,6 +87,18 @@ def log_cost_by_user(spark: SparkSession, src: str) -> DataFrame:
     return cost_by_user(read_table(spark, src, "warehouse_jobs"))
 
 
+def raw_layer_readers(jobs: DataFrame) -> DataFrame:
+    """Per user, the queries whose text reads raw brand tables instead of the canonical ones or the marts."""
+    return (jobs.where(F.col("query").like("%.raw\\_brand\\__.%"))
+            .groupBy("user_email").agg(F.count("*").alias("queries"), F.coalesce(F.sum("total_bytes_processed"), F.lit(0)).alias("bytes"),
+                                       F.max("creation_time").alias("last_query")))
+
+
+def log_raw_layer_readers(spark: SparkSession, src: str) -> DataFrame:
+    """Who still queries raw brand tables: queries, bytes and time of the last one."""
+    return raw_layer_readers(read_table(spark, src, "warehouse_jobs"))
+
+
 def log_top_jobs(spark: SparkSession, src: str) -> DataFrame:
     """Top 20 successful queries by bytes processed, with duration and on-demand cost."""
     return top_jobs(read_table(spark, src, "warehouse_jobs"))
@@ -120,6 +132,11 @@ SELECT month, user_email, count(*) AS queries, CAST(sum(billed) AS BIGINT) AS by
 FROM j LEFT JOIN u USING (month, user_email) GROUP BY month, user_email
 """
 
+RAW_LAYER_READERS_SQL = r"""
+SELECT user_email, count(*) AS queries, CAST(coalesce(sum(total_bytes_processed), 0) AS BIGINT) AS bytes, max(creation_time) AS last_query
+FROM warehouse_jobs WHERE regexp_matches(query, '\.raw_brand_.\.') GROUP BY user_email
+"""
+
 TOP_JOBS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY total_bytes_processed DESC, job_id) AS INTEGER) AS rank,
        job_id, user_email, total_bytes_processed,

@@ -12,7 +12,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparkwright.operators.relational import dense_numbers
 from sparkwright.plans.retail import canonical_orders, rfm, weekly_sales
+from sparkwright.session import stored
 from sparkwright.sources.tables import read_feeds, read_table
 
 # --- segments ---------------------------------------------------------------------------------
@@ -125,25 +127,29 @@ def recommend_products(orders: DataFrame, catalog: DataFrame, k: int = 5, rank:
 
     A first pass asks for k + ``first_pass_extra`` items per customer and drops bought ones;
     customers left with fewer than k (heavy buyers) are scored again over enough items to cover
-    everything they bought, so no customer is cut short.
+    everything they bought. Products that nobody has bought score 0, as an unknown product does in
+    this model, and are offered too. Only a customer who has bought nearly the whole catalogue gets fewer than k.
     """
     from pyspark.ml.feature import StringIndexer
     from pyspark.ml.recommendation import ALS
     skus = catalog.where(F.col("brand_id") == "brand_a").select(F.col("source_sku").alias("product_id"))
     bought = (orders.join(skus, "product_id", "left_semi").groupBy("cust_id", "product_id")
               .agg(F.count(F.lit(1)).cast("float").alias("strength")))
-    indexer = StringIndexer(inputCol="product_id", outputCol="item").fit(bought)
-    data = indexer.transform(bought).withColumn("item", F.col("item").cast("int")).withColumn("user", F.col("cust_id").cast("int"))
-    bad = data.where(F.col("user").cast("bigint") != F.col("cust_id")).limit(1).count()
-    if bad:
-        raise ValueError("customer ids must fit in 32 bits for ALS")
-    data = data.cache()
+    indexer = StringIndexer(inputCol="product_id", outputCol="item", stringOrderType="alphabetAsc").fit(skus)
+    # The model takes 32-bit numbers, customer ids are longer.
+    users = stored(dense_numbers(bought, "cust_id").withColumn("user", F.col("number").cast("int")).drop("number"), "customer-numbers")
+    data = stored(indexer.transform(bought).withColumn("item", F.col("item").cast("int")).join(users, "cust_id"), "purchases")
     model = ALS(userCol="user", itemCol="item", ratingCol="strength", implicitPrefs=True, rank=rank, seed=seed,
                 maxIter=10, regParam=0.05, coldStartStrategy="drop").fit(data)
     labels = F.array(*[F.lit(x) for x in indexer.labels])  # catalog-bounded item names
+    known = model.itemFactors.select(F.col("id").alias("item"))
+    unsold = [r.item for r in indexer.transform(skus.distinct()).select(F.col("item").cast("int")).join(known, "item", "left_anti")
+              .orderBy("item").limit(k).collect()]
+    fresh = F.array(*[F.struct(F.lit(i).alias("item"), F.lit(0.0).cast("float").alias("rating")) for i in unsold]).cast(
+        "array<struct<item:int,rating:float>>")
 
     def unseen(recs: DataFrame) -> DataFrame:
-        flat = recs.select("user", F.explode("recommendations").alias("r")).select(
+        flat = recs.select("user", F.explode(F.concat("recommendations", fresh)).alias("r")).select(
             "user", F.col("r.item").alias("item"), F.col("r.rating").cast("double").alias("score"))
         return flat.join(data.select("user", "item"), ["user", "item"], "left_anti")
 
@@ -156,7 +162,7 @@ def recommend_products(orders: DataFrame, catalog: DataFrame, k: int = 5, rank:
         need = data.join(short, "user").groupBy("user").count().agg(F.max("count")).first()[0] + k
         again = unseen(model.recommendForUserSubset(short, int(need))).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
         out = first.join(short, "user", "left_anti").unionByName(again)
-    return out.select(F.col("user").cast("bigint").alias("cust_id"), F.col("rank").cast("int"),
+    return out.join(users, "user").select("cust_id", F.col("rank").cast("int"),
                       F.element_at(labels, F.col("item") + 1).alias("product_id"), "score")
 
 

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from sparkwright.functions.pii import (mask_keep_last_chars, mask_keep_last_digits, redact, staff_ids,
                                        with_findings)
 from sparkwright.operators.relational import spread
-from sparkwright.session import work_dir
 from sparkwright.operators.tables import in_partitions, rewrite_partitions
+from sparkwright.session import stored, work_dir
 from sparkwright.sources.tables import read_table
 
 AS_OF = dt.date(2024, 4, 1)
@@ -57,10 +57,12 @@ def route_notes(notes: DataFrame) -> DataFrame:
 
 def write_routed_notes(notes: DataFrame, restricted_path: str, open_path: str) -> None:
     """Write notes with findings to the restricted table and the rest to the open table."""
-    flagged = notes.join(route_notes(notes), "note_id").cache()
+    found = _notes_with_all_findings(notes)
+    n = (F.size("findings") + F.size("_staff")).cast("bigint")
+    flagged = stored(found.select(*notes.columns, n.alias("_n")), "routed-notes").select(
+        *notes.columns, F.col("_n").alias("findings"), (F.col("_n") > 0).alias("restricted"))
     flagged.where("restricted").write.mode("overwrite").parquet(restricted_path)
     flagged.where("NOT restricted").write.mode("overwrite").parquet(open_path)
-    flagged.unpersist()
 
 
 def redact_notes(notes: DataFrame) -> DataFrame:

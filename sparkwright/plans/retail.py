@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sparkwright.functions.core import (clean_channel, converted, discounted, hash_key, money,
                                         title_case_first, utc_date)
 from sparkwright.operators.graph import connected_components
-from sparkwright.operators.relational import bounded_broadcast, keep_latest
+from sparkwright.operators.relational import keep_latest
 from sparkwright.operators.tables import in_partitions, rewrite_partitions
 from sparkwright.session import stored, work_dir
 from sparkwright.sources.tables import read_feeds, read_table
@@ -120,12 +120,6 @@ def canonical_orders(a: DataFrame, b: DataFrame, c: DataFrame) -> DataFrame:
     return canonical_orders_wide(a, b, c).select(*CANONICAL_COLUMNS)
 
 
-def quarantined_orders(a: DataFrame, b: DataFrame, c: DataFrame) -> DataFrame:
-    """Latest-version rows that cannot become canonical orders, with the reason."""
-    return (normalized_feeds(a, b, c).withColumn("reason", _quarantine_reason())
-            .where(F.col("reason").isNotNull()).select(*CANONICAL_COLUMNS, "reason"))
-
-
 def canonical_customers(orders: DataFrame) -> DataFrame:
     """One row per known (customer_key, brand_id) with first order date and a sample order."""
     return (orders.where(F.col("customer_key").isNotNull())
@@ -232,8 +226,7 @@ def rfm(orders: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
 
 def category_affinity(orders_wide: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each customer's share of spend per product category (lower-cased; 'unknown' if unlisted)."""
-    cats = bounded_broadcast(catalog.select(F.col("source_sku").alias("product"),
-                                            F.lower(F.trim("category")).alias("category")))
+    cats = catalog.select(F.col("source_sku").alias("product"), F.lower(F.trim("category")).alias("category"))
     spend = (orders_wide.where(F.col("customer_key").isNotNull())
              .join(cats, "product", "left")
              .withColumn("category", F.coalesce("category", F.lit("unknown")))
@@ -409,14 +402,15 @@ def run_retail_batch(spark: SparkSession, src: str, warehouse: str) -> dict[str,
     """Rebuild canonical orders, quarantine, canonical customers, products and the customer 360
     mart under ``warehouse``, in that order; every table is replaced on rerun.
 
-    Orders are written partitioned by event_date and read back, so customers and the mart are
-    computed from the stored table rather than by re-running the feed normalisation.
+    The feeds are normalised once and stored. Orders are written partitioned by event_date, each
+    date in files of even size, and read back for the customers and the mart.
     """
-    a, b, c = read_feeds(spark, src)
+    rows = stored(normalized_feeds(*read_feeds(spark, src)).withColumn("reason", _quarantine_reason()), "normalized-feeds")
     paths = {name: f"{warehouse.rstrip('/')}/{name}" for name in
              ("canonical_orders", "quarantine", "canonical_customers", "canonical_products", "customer_360")}
-    canonical_orders(a, b, c).write.mode("overwrite").partitionBy("event_date").parquet(paths["canonical_orders"])
-    quarantined_orders(a, b, c).write.mode("overwrite").parquet(paths["quarantine"])
+    (rows.where("reason IS NULL").select(*CANONICAL_COLUMNS).hint("rebalance", "event_date")
+     .write.mode("overwrite").partitionBy("event_date").parquet(paths["canonical_orders"]))
+    rows.where("reason IS NOT NULL").select(*CANONICAL_COLUMNS, "reason").write.mode("overwrite").parquet(paths["quarantine"])
     orders = spark.read.parquet(paths["canonical_orders"])
     canonical_customers(orders).write.mode("overwrite").parquet(paths["canonical_customers"])
     canonical_products(read_table(spark, src, "product_catalog")).write.mode("overwrite").parquet(paths["canonical_products"])

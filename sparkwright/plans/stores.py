@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkwright.operators.relational import bounded_broadcast, keep_latest
+from sparkwright.operators.aggregates import frequent_keys, hot_key_split_sum
+from sparkwright.operators.relational import keep_latest
 from sparkwright.plans.retail import canonical_orders
 from sparkwright.sources.tables import read_feeds, read_table
 
@@ -95,14 +96,19 @@ def customer_first_last_order(a: DataFrame) -> DataFrame:
         pick("l", 1, "amount_usd").alias("last_amount"))
 
 
+def customer_order_totals(a: DataFrame) -> DataFrame:
+    """Orders and amount per customer; customers with a large share of all rows are found first and added up apart."""
+    return hot_key_split_sum(latest_orders(a), "cust_id", frequent_keys(a, "cust_id"), "orders", "amount_usd", "amount_usd", "order_id")
+
+
 def orders_above_store_average(a: DataFrame) -> DataFrame:
     """Orders whose amount exceeds their store's mean (latest version of each order).
 
-    The store means are a pre-aggregated side of one row per store, broadcast after a size check,
+    The store means are a pre-aggregated side of one row per store, which Spark broadcasts if it is small,
     instead of a window that would put each store's rows in one task.
     """
     o = latest_orders(a.where(F.col("store_id").isNotNull()))
-    means = bounded_broadcast(o.groupBy("store_id").agg(F.avg("amount_usd").alias("store_avg_exact")))
+    means = o.groupBy("store_id").agg(F.avg("amount_usd").alias("store_avg_exact"))
     return (o.join(means, "store_id").where(F.col("amount_usd") > F.col("store_avg_exact"))
             .select("order_id", "store_id", "amount_usd", F.col("store_avg_exact").cast("double").alias("store_avg")))
 
@@ -161,7 +167,7 @@ def orders_unknown_products(a: DataFrame, b: DataFrame, c: DataFrame, catalog: D
             .unionByName(b.select(F.lit("brand_b"), F.col("ord_number"), F.col("sku")).toDF("brand_id", "source_order_id", "product"))
             .unionByName(c.select(F.lit("brand_c"), F.col("transaction_id"), F.col("variant_id")).toDF("brand_id", "source_order_id", "product"))
             .where(F.col("product").isNotNull()))
-    skus = bounded_broadcast(catalog.select(F.col("source_sku").alias("product")))
+    skus = catalog.select(F.col("source_sku").alias("product"))
     return (rows.join(skus, "product", "left_anti")
             .groupBy("brand_id", "source_order_id", "product").agg(F.count(F.lit(1)).alias("orders")))
 
@@ -180,9 +186,7 @@ def customers_with_contact(a: DataFrame, contacts: DataFrame) -> DataFrame:
 def order_product_enrich(a: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every order row with catalog category (title case, 'UNKNOWN' if absent) and list price."""
     from sparkwright.functions.core import title_case_first
-    dim = bounded_broadcast(catalog.select(F.col("source_sku").alias("product_id"),
-                                           title_case_first(F.col("category")).alias("category"),
-                                           "list_price"))
+    dim = catalog.select(F.col("source_sku").alias("product_id"), title_case_first(F.col("category")).alias("category"), "list_price")
     return (a.join(dim, "product_id", "left")
             .select("order_id", "product_id", "amount_usd",
                     F.coalesce("category", F.lit("UNKNOWN")).alias("category"), "list_price"))
@@ -262,6 +266,11 @@ def customer_first_last_order_job(spark: SparkSession, src: str) -> DataFrame:
     return customer_first_last_order(_a(spark, src))
 
 
+def customer_order_totals_job(spark: SparkSession, src: str) -> DataFrame:
+    """Orders and amount per brand A customer."""
+    return customer_order_totals(_a(spark, src))
+
+
 def orders_above_store_average_job(spark: SparkSession, src: str) -> DataFrame:
     """Brand A orders above their store's mean amount."""
     return orders_above_store_average(_a(spark, src))
@@ -380,6 +389,10 @@ SELECT cust_id, max(order_id) FILTER (WHERE a = 1) AS first_order_id,
 FROM r GROUP BY cust_id
 """
 
+CUSTOMER_ORDER_TOTALS_SQL = f"""
+SELECT cust_id, count(*) AS orders, sum(amount_usd) AS amount_usd FROM {_LATEST_A.format(where="")} GROUP BY cust_id
+"""
+
 ORDERS_ABOVE_STORE_AVERAGE_SQL = f"""
 WITH o AS (SELECT * FROM {_LATEST_A.format(where="WHERE store_id IS NOT NULL")}),
 m AS (SELECT store_id, avg(amount_usd) AS store_avg FROM o GROUP BY 1)

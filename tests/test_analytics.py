@@ -14,6 +14,7 @@ CASES = [
     (stores.store_rank_quartiles_job, stores.STORE_RANK_QUARTILES_SQL),
     (stores.store_moving_average_job, stores.STORE_MOVING_AVERAGE_SQL),
     (stores.customer_first_last_order_job, stores.CUSTOMER_FIRST_LAST_ORDER_SQL),
+    (stores.customer_order_totals_job, stores.CUSTOMER_ORDER_TOTALS_SQL),
     (stores.orders_above_store_average_job, stores.ORDERS_ABOVE_STORE_AVERAGE_SQL),
     (stores.order_amount_stats_job, stores.ORDER_AMOUNT_STATS_SQL),
     (stores.order_amount_median_job, stores.ORDER_AMOUNT_MEDIAN_SQL),
@@ -24,6 +25,7 @@ CASES = [
     (stores.customer_cogroup_job, stores.CUSTOMER_COGROUP_SQL),
     (stores.order_line_items_unnest_job, stores.ORDER_LINE_ITEMS_UNNEST_SQL),
     (stores.order_line_items_nest_job, stores.ORDER_LINE_ITEMS_NEST_SQL),
+    (logs.log_raw_layer_readers, logs.RAW_LAYER_READERS_SQL),
     (logs.log_cost_by_user, logs.COST_BY_USER_SQL),
     (site.site_product_funnel, site.SITE_PRODUCT_FUNNEL_SQL),
     (logs.log_top_jobs, logs.TOP_JOBS_SQL),

@@ -60,6 +60,17 @@ def test_recommendations_follow_rules(spark, sf):
         assert all(a.score >= b.score for a, b in zip(rs, rs[1:]))
 
 
+def test_recommendations_with_long_ids_and_unsold_products(spark):
+    """A customer id beyond 32 bits is served, and a product without buyers fills an otherwise short list."""
+    catalog = spark.createDataFrame([(f"P{i}", "brand_a") for i in range(6)] + [("Q", "brand_b")], "source_sku string, brand_id string")
+    base = 1 << 40
+    orders = spark.createDataFrame([(base + c, f"P{p}") for c in range(8) for p in range(5) if p != c % 5] + [(base, "Q"), (base, None)],
+                                   "cust_id bigint, product_id string")
+    found = ml.recommend_products(orders, catalog, k=2, rank=2).collect()
+    by = {c: {r.product_id for r in found if r.cust_id == base + c} for c in range(8)}
+    assert len(found) == 16 and by == {c: {f"P{c % 5}", "P5"} for c in range(8)}
+
+
 def test_forecasts_and_evaluation(spark, sf):
     fc = ml.retail_forecast(spark, sf).collect()
     brands = {r.brand_id for r in fc}

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkwright.operators import tables as ops
+from sparkwright.operators.relational import dense_numbers
 from sparkwright.operators.windows import first_last_nth
 
 
@@ -54,3 +55,9 @@ def test_first_last_nth(spark):
     df = spark.createDataFrame([("a", 1, "x"), ("a", 2, "y"), ("a", 3, "z"), ("b", 1, "p")], "k string, t int, v string")
     got = {r.k: (r.first_v, r.last_v, r.nth_v) for r in first_last_nth(df, ["k"], [F.col("t")], "v").collect()}
     assert got == {"a": ("x", "z", "y"), "b": ("p", "p", None)}
+
+
+def test_dense_numbers(spark):
+    rows = spark.range(0, 5000, 7).selectExpr("id * 1000000007 AS k").union(spark.sql("SELECT CAST(NULL AS BIGINT)")).union(spark.sql("SELECT 0L"))
+    found = dense_numbers(rows, "k", buckets=16).collect()
+    assert sorted(r.number for r in found) == list(range(715)) and len({r.k for r in found}) == 715

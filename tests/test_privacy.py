@@ -180,3 +180,11 @@ def test_erasure_rewrites_only_touched_partitions(spark, sf, tmp_path):
     assert rep.rows_removed > 0 and rep.listed_remaining == 0
     assert rep.rows_after == rep.rows_before - rep.rows_removed
     assert sorted(os.listdir(os.path.join(path, "brand_id=brand_b"))) == b_files
+
+
+def test_routed_notes_are_written_once_each(spark, tmp_path):
+    notes = spark.createDataFrame([(1, "write to ann@example.com"), (2, "all fine"), (3, None), (2, "all fine")], "note_id bigint, note_text string")
+    closed, shared = str(tmp_path / "closed"), str(tmp_path / "shared")
+    privacy.write_routed_notes(notes, closed, shared)
+    assert [r.note_id for r in spark.read.parquet(closed).collect()] == [1]
+    assert sorted(r.note_id for r in spark.read.parquet(shared).collect()) == [2, 2, 3]
