@@ -66,7 +66,7 @@ def _measured(model: bytes):
                 texts = [t or "" for t in part.column(2).to_pylist()]
                 words = find_words(part.column(2))
                 triples = rolling(words.hash, 3)
-                encoded, _ = pieces.encode(texts)
+                encoded = pieces.piece_ids(texts)
                 rows, at = [], 0
                 for text, ids, a, b in zip(texts, encoded, words.first[:-1].tolist(), words.first[1:].tolist()):
                     end = at + len(text.encode())

@@ -2,8 +2,8 @@
 
 The model's protocol buffer is read here and rebuilt: normaliser, the marker that stands for spaces,
 byte-pair merges or unigram scores, and byte fallback. No piece spans from a word into the space after
-it, so a text is encoded as its distinct words, each once, in multithreaded batches. Every word's
-pieces are compared with those of the SentencePiece library itself.
+it, so a text is encoded as its distinct words, each once, in multithreaded batches. The pieces of
+whole texts are compared with those that the SentencePiece library makes of the same texts.
 """
 
 from __future__ import annotations
@@ -100,7 +100,6 @@ class Pieces:
         self.is_marked = np.array([p.startswith(SPACE) for p, _, _ in self.pieces])
         self.is_byte = np.array([kind == BYTE for _, _, kind in self.pieces])
         self._known: dict[str, bytes] = {}
-        self._differ: set[str] = set()
 
     def units(self, text: str) -> list[str]:
         """The normalised text as words with the space markers before them."""
@@ -111,7 +110,12 @@ class Pieces:
         return _UNIT.findall((SPACE if self.prefix and text else "") + text.replace(" ", SPACE))
 
     def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[bool]]:
-        """Piece ids of each text, and whether the SentencePiece library gives the same ones."""
+        """Piece ids of each text, and whether the SentencePiece library gives the same ones for the whole text."""
+        ids = self.piece_ids(texts)
+        return ids, [own.tolist() == other for own, other in zip(ids, self.reference.encode(texts, num_threads=1))]
+
+    def piece_ids(self, texts: list[str]) -> list[np.ndarray]:
+        """Piece ids of each text."""
         split = [self.units(t) for t in texts]
         new = {u: b"" for u in set().union(*split) if u not in self._known}
         self._learn(new)
@@ -119,25 +123,25 @@ class Pieces:
         if len(self._known) < REMEMBERED:  # the first words seen are mostly the frequent ones
             self._known.update(new)
             known = self._known
-        get, differ = known.__getitem__, self._differ
-        ids = [np.frombuffer(b"".join(map(get, units)), dtype=np.int32) for units in split]
-        return ids, [not differ or differ.isdisjoint(units) for units in split]
+        get = known.__getitem__
+        return [np.frombuffer(b"".join(map(get, units)), dtype=np.int32) for units in split]
 
     def _learn(self, new: dict[str, bytes]) -> None:
-        """Fill in the pieces of new words, many words to one text, and compare both libraries."""
-        single = [u for u in new if u[0] == SPACE and u[1:2] != SPACE]  # one marker each, so it shows where a word begins
-        groups = [single[i:i + 64] for i in range(0, len(single), 64)] + [[u] for u in new if u[0] != SPACE or u[1:2] == SPACE]
-        encoded = self.tokenizer.encode_batch_fast(["".join(g) for g in groups], add_special_tokens=False)
-        for group, own, other in zip(groups, encoded, self._reference_ids(["".join(g) for g in groups])):
-            ids = np.array(own.ids, dtype=np.int32)
-            cuts = [*np.flatnonzero(self.is_marked[ids]).tolist(), len(ids)] if len(group) > 1 else [0, len(ids)]
-            new.update((u, ids[a:b].tobytes()) for u, a, b in zip(group, cuts, cuts[1:]))
-            if own.ids != other:
-                self._differ.update(u for u, o in zip(group, self._reference_ids(group)) if np.frombuffer(new[u], np.int32).tolist() != o)
-
-    def _reference_ids(self, marked: list[str]) -> list[list[int]]:
-        """What the SentencePiece library makes of normalised text; it adds the first marker itself."""
-        return self.reference.encode([(u[1:] if self.prefix else u).replace(SPACE, " ") for u in marked], num_threads=1)
+        """Fill in the pieces of new words, many words to one text."""
+        # One marker and more shows where a word begins; a marker alone would join the next word's.
+        single = [u for u in new if u[0] == SPACE and u[1:2] not in ("", SPACE)]
+        groups = [single[i:i + 64] for i in range(0, len(single), 64)]
+        alone = [u for u in new if u[0] != SPACE or u[1:2] in ("", SPACE)]
+        for group, ids in zip(groups, self._own_ids(["".join(g) for g in groups])):
+            cuts = [*np.flatnonzero(self.is_marked[ids]).tolist(), len(ids)]
+            if len(cuts) == len(group) + 1 and cuts[0] == 0:
+                new.update((u, ids[a:b].tobytes()) for u, a, b in zip(group, cuts, cuts[1:]))
+            else:
+                alone += group
+        new.update((u, ids.tobytes()) for u, ids in zip(alone, self._own_ids(alone)))
+
+    def _own_ids(self, marked: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, dtype=np.int32) for e in self.tokenizer.encode_batch_fast(marked, add_special_tokens=False)]
 
     def decode(self, ids: list[np.ndarray]) -> list[str]:
         return self.tokenizer.decode_batch([i.tolist() for i in ids], skip_special_tokens=False)
@@ -181,7 +185,7 @@ def _encoded(model: bytes, back: bool):
 def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text", back: bool = False) -> DataFrame:
     """Encode whole texts: ``id, ids, same``, with ``decoded`` (the text made from the ids) if ``back``.
 
-    ``same`` tells whether the SentencePiece library gives the same pieces. Null and empty texts
+    ``same`` tells whether the SentencePiece library gives the same pieces for the whole text. Null and empty texts
     have no pieces; null decodes to null. One row per input row; other columns are ignored.
     """
     configure(docs.sparkSession)

@@ -9,7 +9,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from sparkwright.llm.fertility import document_fertility_rules, fertility_rules
-from sparkwright.llm.pieces import decode_pieces, encode_pieces, load_pieces, model_file
+from sparkwright.llm.pieces import Pieces, decode_pieces, encode_pieces, load_pieces, model_file
 
 ODD = ["", " ", "  a  b ", "x\n\n y", "日本語 テスト", "😀 é\x00", "<s> </s> <0x41>", "\t tab\r\n", "a" * 5000, "a▁b", None, "naïve " * 3000]
 
@@ -22,6 +22,25 @@ def test_same_pieces_as_the_reference_library():
     assert all(same)
 
 
+def test_a_marker_alone_leaves_other_words_their_pieces():
+    """A text that ends in one space gives a marker alone, which joins the marker of a digit or a rare letter."""
+    model = model_file()
+    pieces = Pieces(model)
+    pieces._learn(new := dict.fromkeys(["▁end", "▁", "▁7", "▁ñu", "▁word"], b""))
+    pieces._known.update(new)
+    texts = ["end ", "7 ñu word", "word 7"]
+    ids, same = pieces.encode(texts)
+    assert [i.tolist() for i in ids] == sentencepiece.SentencePieceProcessor(model_proto=model).encode(texts)
+    assert all(same)
+
+
+def test_comparison_sees_wrong_pieces_of_a_known_word():
+    pieces = Pieces(model_file())
+    pieces.encode(["one two"])
+    pieces._known["▁two"] = pieces._known["▁one"]
+    assert pieces.encode(["one two", "one"])[1] == [False, True]
+
+
 def test_round_trip_of_whole_documents(spark, sf):
     docs = spark.read.parquet(os.path.join(sf, "documents.parquet"))
     coded = encode_pieces(docs, model_file())
