@@ -1,8 +1,9 @@
 """Quality rules from tokeniser fertility: how a public vocabulary copes with a text.
 
-Prose of a language takes a steady number of characters per token, few bytes outside the vocabulary
-and varied tokens. Symbol noise, shouting, binary rests and repetition leave those bands. The bands
-of a language come from all its documents: median plus or minus ``WIDTH`` robust deviations.
+Prose of a language takes a steady number of characters per token, few bytes outside the vocabulary,
+varied tokens and few without a letter or digit. Symbol noise, lists of words, shouting, binary rests
+and repetition leave those bands. The bands of a language come from its own documents: median plus or
+minus ``WIDTHS`` robust deviations, taken a second time without the documents outside the first bands.
 """
 
 from __future__ import annotations
@@ -19,12 +20,13 @@ from sparkwright.llm.words import chunks, find_words, rolling
 from sparkwright.session import configure, stored
 from sparkwright.sources.tables import read_table
 
-WIDTH = 6.0
+# Robust deviations, set on documents labelled good or bad in four languages; one width suits all of them.
+WIDTHS = {"chars_per_token": 8.0, "byte_share": 6.0, "entropy": 6.0, "symbol_share": 8.0}
 LEAST_DOCUMENTS = 30  # a language with fewer documents has no bands of its own and rejects nothing
 SYMBOLS = b"#*$%&|<>"
 
 _SCHEMA = ("id {}, language string, words long, word_chars long, symbols long, dup_lines long, repeat_words long, tokens long, "
-           "chars_per_token double, byte_share double, entropy double")
+           "chars_per_token double, byte_share double, entropy double, symbol_share double")
 
 
 def _repeated_lines(text: str) -> int:
@@ -75,41 +77,47 @@ def _measured(model: bytes):
                     n = max(len(ids), 1)
                     rows.append((b - a, len(text) - blanks, np.count_nonzero(symbol[data]), _repeated_lines(text),
                                  _repeated_words(triples[a:max(a, b - 2)], b - a), len(ids), len(text) / n,
-                                 np.count_nonzero(pieces.is_byte[ids]) / n, _entropy(ids)))
-                names = ["words", "word_chars", "symbols", "dup_lines", "repeat_words", "tokens", "chars_per_token", "byte_share", "entropy"]
-                kinds = [pa.int64()] * 6 + [pa.float64()] * 3
+                                 np.count_nonzero(pieces.is_byte[ids]) / n, _entropy(ids), np.count_nonzero(pieces.is_symbol[ids]) / n))
+                names = ["words", "word_chars", "symbols", "dup_lines", "repeat_words", "tokens", "chars_per_token", "byte_share", "entropy",
+                         "symbol_share"]
+                kinds = [pa.int64()] * 6 + [pa.float64()] * 4
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *[pa.array(c, k) for c, k in zip(zip(*rows), kinds)]],
                                                  ["id", "language", *names])
     return run
 
 
+def _judged(measured: DataFrame, chosen: str) -> DataFrame:
+    """Add the edges of each language's bands, from the documents that ``chosen`` selects, and ``kept``."""
+    quartiles = [F.percentile_approx(c, [0.25, 0.5, 0.75], 1000).alias(c) for c in WIDTHS]
+    bands = measured.where(chosen).groupBy("language").agg(F.count("*").alias("n"), *quartiles).where(F.col("n") >= LEAST_DOCUMENTS)
+
+    def edge(name: str, sign: int):
+        return F.col(name)[1] + sign * WIDTHS[name] * (F.col(name)[2] - F.col(name)[0]) / 1.349
+
+    bands = bands.select(F.col("language").alias("band"), edge("chars_per_token", -1).alias("fewest_chars"),
+                         edge("chars_per_token", 1).alias("most_chars"), F.greatest(edge("byte_share", 1), F.lit(0.1)).alias("most_bytes"),
+                         edge("entropy", -1).alias("least_entropy"), F.greatest(edge("symbol_share", 1), F.lit(0.1)).alias("most_symbols"))
+    outside = (~F.col("chars_per_token").between(F.col("fewest_chars"), F.col("most_chars")) | (F.col("byte_share") > F.col("most_bytes"))
+               | (F.col("entropy") < F.col("least_entropy")) | (F.col("symbol_share") > F.col("most_symbols")))
+    return measured.join(bands, F.col("language").eqNullSafe(F.col("band")), "left").withColumn(
+        "kept", ~F.col("base_failed") & ~F.coalesce(outside, F.lit(False))).drop("band")
+
+
 def fertility_rules(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text", language_col: str = "lang") -> DataFrame:
     """Measure every whole text and judge it: ``id, language``, the measures, ``base_failed, kept``.
 
     A document fails the base rules with under 50 words, or when over half of its words lie in
     repeated three-word windows. Of the others it is kept when characters per token lie in its
-    language's band, and byte share and token entropy on the right side of theirs. The byte band is
-    never narrower than one token in ten. Null texts count as empty and fail; a null language is one
-    of its own. One row per input row; other columns are ignored.
+    language's band, and byte share, symbol share and token entropy on the right side of theirs. The
+    byte and symbol bands are never narrower than one token in ten. Null texts count as empty and
+    fail; a null language is one of its own. One row per input row; other columns are ignored.
     """
     configure(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(language_col).cast("string").alias("language"), F.col(text_col).cast("string").alias("text"))
     measured = stored(rows.mapInArrow(_measured(model), _SCHEMA.format(rows.schema["id"].dataType.simpleString())), "fertility")
     measured = measured.withColumn("base_failed", (F.col("words") < 50) | (100 * F.col("repeat_words") > 50 * F.col("words")))
-    columns = ("chars_per_token", "byte_share", "entropy")
-    quartiles = [F.percentile_approx(c, [0.25, 0.5, 0.75], 1000).alias(c) for c in columns]
-    bands = measured.where("not base_failed").groupBy("language").agg(F.count("*").alias("n"), *quartiles).where(F.col("n") >= LEAST_DOCUMENTS)
-
-    def edge(name: str, sign: int):
-        return F.col(name)[1] + sign * WIDTH * (F.col(name)[2] - F.col(name)[0]) / 1.349
-
-    bands = bands.select(F.col("language").alias("band"), edge("chars_per_token", -1).alias("fewest_chars"),
-                         edge("chars_per_token", 1).alias("most_chars"), F.greatest(edge("byte_share", 1), F.lit(0.1)).alias("most_bytes"),
-                         edge("entropy", -1).alias("least_entropy"))
-    outside = (~F.col("chars_per_token").between(F.col("fewest_chars"), F.col("most_chars")) | (F.col("byte_share") > F.col("most_bytes"))
-               | (F.col("entropy") < F.col("least_entropy")))
-    return measured.join(bands, F.col("language").eqNullSafe(F.col("band")), "left").withColumn(
-        "kept", ~F.col("base_failed") & ~F.coalesce(outside, F.lit(False))).drop("band")
+    first = _judged(measured, "not base_failed").select(*measured.columns, F.col("kept").alias("inside"))
+    return _judged(first, "inside").drop("inside")
 
 
 def document_fertility_rules(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:

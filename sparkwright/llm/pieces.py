@@ -12,6 +12,7 @@ import hashlib
 import os
 import re
 import struct
+import unicodedata
 from collections import ChainMap
 from collections.abc import Iterator
 from pathlib import Path
@@ -99,6 +100,8 @@ class Pieces:
         self.reference = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.is_marked = np.array([p.startswith(SPACE) for p, _, _ in self.pieces])
         self.is_byte = np.array([kind == BYTE for _, _, kind in self.pieces])
+        self.is_symbol = np.array([kind == NORMAL and p.strip(SPACE) != "" and not any(unicodedata.category(c)[0] in "LMN" for c in p)
+                                   for p, _, kind in self.pieces])  # no letter, mark or digit
         self._known: dict[str, bytes] = {}
 
     def units(self, text: str) -> list[str]:

@@ -79,6 +79,17 @@ def test_measures_match_a_plain_count_and_good_documents_stay(spark, sf):
     assert any(not r.kept for r in judged)
 
 
+def test_labelled_junk_of_every_language_goes(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    labels = spark.read.parquet(os.path.join(folder, "labels.parquet")).select("doc_id", "quality")
+    langs = spark.read.parquet(os.path.join(folder, "documents.parquet")).select("doc_id", "lang")
+    judged = document_fertility_rules(spark, folder).where("not base_failed").join(labels, "doc_id").join(langs, "doc_id")
+    found = {(r.lang, r.quality): r.stay for r in judged.groupBy("lang", "quality").agg(F.avg(F.col("kept").cast("int")).alias("stay")).collect()}
+    assert len(found) == 8
+    for (_, quality), stay in found.items():
+        assert stay >= 0.99 if quality else stay <= 0.02
+
+
 def test_rules_on_odd_rows(spark):
     docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(ODD)], "doc_id long, text string, lang string").withColumn("words", F.lit(1))
     found = {r.id: r for r in fertility_rules(docs, model_file()).collect()}
