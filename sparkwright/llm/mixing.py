@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkwright.session import configure, stored
 from sparkwright.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
-SLICES = 1024  # hash slices of a source, and again of one slice, when a fraction of it is drawn
-CANDIDATES = 200  # documents of each order of magnitude that may fill the gap before a document too long for it
+SLICES = 4096  # hash slices of a source; only the one where a draw stops is looked at by document
 
 
 def weights_by_rank(docs: DataFrame, source_col: str, cycle: Sequence[float]) -> DataFrame:
@@ -44,51 +43,45 @@ def source_targets(sources: DataFrame, share: float = 1.0, epochs: float = 3.0)
     return sources.withColumn("target", F.least(F.when(F.col("weight") > 0, F.col("weight") * F.lit(level)).otherwise(0.0), cap))
 
 
-def _stops(rows: DataFrame, amounts: DataFrame) -> DataFrame:
-    """Where drawing whole documents in hash order stops, per source: ``named, slice_stop, part_stop, left``.
-
-    ``rows`` has source, size, slice and part, ``amounts`` has named and wanted (sizes to draw). The
-    part of a slice at the stop is the first that no longer fits; ``left`` is what is then missing.
-    """
-    same = F.col("source").eqNullSafe(F.col("named"))
-
-    def first_over(sums: DataFrame, by: str) -> DataFrame:
-        upto = F.sum("size").over(Window.partitionBy("source").orderBy(by))
-        return sums.withColumn("upto", upto).groupBy("source").agg(
-            F.coalesce(F.min(F.when(F.col("upto") > F.col("wanted"), F.col(by))), F.lit(SLICES)).alias(f"{by}_stop"),
-            (F.first("wanted") - F.coalesce(F.max(F.when(F.col("upto") <= F.col("wanted"), F.col("upto"))), F.lit(0))).alias("wanted"))
-
-    coarse = stored(first_over(rows.groupBy("source", "slice").agg(F.sum("size").alias("size")).join(amounts, same), "slice")
-                    .withColumnRenamed("source", "named"), "slice-stops")
-    at_stop = rows.join(coarse, same & (F.col("slice") == F.col("slice_stop")))
-    fine = first_over(at_stop.groupBy("source", "part").agg(F.sum("size").alias("size"), F.first("wanted").alias("wanted")), "part")
-    fine = fine.select(F.col("source").alias("fine"), "part_stop", F.col("wanted").alias("left"))
-    return stored(coarse.join(fine, F.col("named").eqNullSafe(F.col("fine")), "left").select(
-        "named", "slice_stop", F.coalesce("part_stop", F.lit(0)).alias("part_stop"), F.coalesce("left", "wanted").alias("left")), "stops")
+def _first_over(sums: DataFrame, by: str) -> DataFrame:
+    """First value of ``by`` at which the sizes of a source pass ``wanted``, and what is missing before it."""
+    upto = F.sum("size").over(Window.partitionBy("source").orderBy(by))
+    return sums.withColumn("upto", upto).groupBy("source").agg(
+        F.min(F.when(F.col("upto") > F.col("wanted"), F.col(by))).alias(f"{by}_over"),
+        (F.first("wanted") - F.coalesce(F.max(F.when(F.col("upto") <= F.col("wanted"), F.col("upto"))), F.lit(0))).alias("wanted"))
 
 
-def _fillers(rows: DataFrame) -> DataFrame:
-    """Documents for what is ``left`` of each source: ``filled, cells`` with their places in hash order.
-
-    ``rows`` has source, slice, part, size and left. Of each order of magnitude (a power of two) the first
-    ``CANDIDATES`` places are candidates, and from the largest down each that still fits is taken.
+def _draw_on(rows: DataFrame, state: DataFrame) -> DataFrame:
+    """Draw whole documents after ``stop`` that fit into ``left``, up to the next one too long for the rest."""
+    same = F.col("source").eqNullSafe(F.col("named"))
+    fitting = rows.join(state, same & (F.col("size") <= F.col("left")) & (F.col("place") > F.col("stop"))).select(
+        "source", "size", "place.slice", "place.draw", F.col("left").alias("wanted"))
+    slices = fitting.groupBy("source", "slice").agg(F.sum("size").alias("size"), F.first("wanted").alias("wanted"))
+    coarse = stored(_first_over(slices, "slice").select(F.col("source").alias("coarse"), "slice_over", F.col("wanted").alias("rest")), "slice-stops")
+    at_stop = fitting.join(coarse, F.col("source").eqNullSafe(F.col("coarse")) & (F.col("slice") == F.col("slice_over")))
+    fine = _first_over(at_stop.groupBy("source", "draw").agg(F.sum("size").alias("size"), F.first("rest").alias("wanted")), "draw")
+    reached = coarse.join(fine, F.col("coarse").eqNullSafe(F.col("source")), "left")
+    stop = F.struct(F.coalesce("slice_over", F.lit(SLICES)).alias("slice"), F.coalesce("draw_over", F.lit(0)).cast("long").alias("draw"))
+    drawn = F.struct(F.col("stop").alias("after"), stop.alias("before"), F.col("left").alias("longest"))
+    return state.join(reached, F.col("named").eqNullSafe(F.col("coarse")), "left").select(
+        "named", F.coalesce("wanted", "rest", "left").alias("left"), stop.alias("stop"),
+        F.when(F.col("stop.slice") < SLICES, F.concat("rounds", F.array(drawn))).otherwise(F.col("rounds")).alias("rounds"))
+
+
+def _drawn(rows: DataFrame, amounts: DataFrame) -> DataFrame:
+    """Draw whole documents in hash order, leaving out each that is too long for the rest: ``named, rounds``.
+
+    ``rows`` has source, size and place, ``amounts`` has named and wanted (sizes to draw). A round ends at
+    a document too long for what is left and the next goes on behind it, until no document fits. Of
+    the places between ``after`` and ``before`` a round takes all documents not over ``longest``.
     """
-    cells = rows.where("size > 0 and size <= left").groupBy("source", "slice", "part").agg(
-        F.sum("size").alias("size"), F.first("left").alias("left")).where("size <= left")
-    cells = cells.withColumn("scale", F.floor(F.log2("size")))
-    order = Window.partitionBy("source", "scale").orderBy("slice", "part")
-    sizes = cells.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= CANDIDATES)
-    ranked = sizes.groupBy("source").agg(F.sort_array(F.collect_list(F.struct("scale", "slice", "part", "size")), asc=False).alias("ranked"),
-                                         F.first("left").alias("left"))
-    start = F.struct(F.col("left").alias("left"), F.array().cast("array<struct<slice:int,part:int>>").alias("cells"))
-
-    def take(so_far: Column, x: Column) -> Column:
-        fits = x["size"] <= so_far["left"]
-        cell = F.array(F.struct(x["slice"].alias("slice"), x["part"].alias("part")))
-        return F.struct((so_far["left"] - F.when(fits, x["size"]).otherwise(0)).alias("left"),
-                        F.when(fits, F.concat(so_far["cells"], cell)).otherwise(so_far["cells"]).alias("cells"))
-
-    return ranked.select(F.col("source").alias("filled"), F.aggregate("ranked", start, take)["cells"].alias("cells"))
+    start = "named_struct('slice', -1, 'draw', 0L)"
+    kind = "array<struct<after:struct<slice:int,draw:bigint>,before:struct<slice:int,draw:bigint>,longest:double>>"
+    state = amounts.select("named", F.col("wanted").alias("left"), F.expr(start).alias("stop"), F.array().cast(kind).alias("rounds"))
+    while True:
+        state = stored(_draw_on(rows, state), "draws")
+        if state.where(F.col("stop.slice") < SLICES).isEmpty():
+            return state.select("named", "rounds")
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -98,7 +91,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", tex
     ``size`` counts the words of the text (null: 0). ``weights`` holds ``source, weight``; sources
     missing there weigh nothing. Every document is taken the whole part of target / source_size
     times. The rest is filled with further whole documents in the order of a seeded hash of the id,
-    so reruns agree; what the first one too long leaves open is filled with shorter ones. The null
+    so reruns agree; one too long for what is left is passed over, until none fits. The null
     source is a source like the others. Repeated rows count each; other columns are ignored.
     """
     configure(docs.sparkSession)
@@ -106,8 +99,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", tex
     sized = stored(docs.select(
         F.col(id_col).alias("id"), F.col(source_col).alias("source"),
         F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.pmod(draw, F.lit(SLICES)).cast("int").alias("slice"),
-        F.pmod(F.shiftright(draw, 20), F.lit(SLICES)).cast("int").alias("part")), "sizes")
+        F.struct(F.pmod(draw, F.lit(SLICES)).cast("int").alias("slice"), draw.alias("draw")).alias("place")), "sizes")
     named = weights.select(F.col("source").alias("named"), F.col("weight").cast("double").alias("weight"))
     sources = stored(sized.groupBy("source").agg(F.sum("size").alias("source_size")).join(
         named, F.col("source").eqNullSafe(F.col("named")), "left").select(
@@ -118,12 +110,10 @@ def mix_sources(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", tex
             .select(F.col("source").alias("named"), "source_size", "target", "whole", "wanted"))
     plan = stored(plan, "targets")
 
-    stops = _stops(sized, plan.select("named", "wanted")).withColumnRenamed("named", "stopped")
-    place, source = F.struct("slice", "part"), F.col("source")
-    drawn = sized.join(stops, source.eqNullSafe(F.col("stopped"))).withColumn("drawn", place < F.struct("slice_stop", "part_stop"))
-    fillers = stored(_fillers(drawn.where("not drawn")), "fillers")
-    extra = F.col("drawn") | F.coalesce((F.col("size") <= F.col("left")) & F.array_contains("cells", place), F.lit(False))
-    return (drawn.join(fillers, source.eqNullSafe(F.col("filled")), "left").join(plan, source.eqNullSafe(F.col("named")))
+    drawn = _drawn(sized, plan.select("named", "wanted")).withColumnRenamed("named", "drawn")
+    source, place, size = F.col("source"), F.col("place"), F.col("size")
+    extra = F.exists("rounds", lambda r: (place > r["after"]) & (place < r["before"]) & (size <= r["longest"]))
+    return (sized.join(drawn, source.eqNullSafe(F.col("drawn"))).join(plan, source.eqNullSafe(F.col("named")))
             .select("id", "source", "size", "source_size", "target",
                     (F.col("whole") + F.when((F.col("wanted") > 0) & extra, 1).otherwise(0)).alias("copies")))
 

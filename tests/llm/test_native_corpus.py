@@ -86,3 +86,14 @@ def test_taken_words_come_near_the_target(spark):
         taken = mix_sources(docs, weights, seed=seed).groupBy("source").agg(
             F.first("target").alias("target"), F.sum(F.col("copies") * F.col("size")).alias("taken")).collect()
         assert len(taken) == 2 and all(0 <= r.target - r.taken <= 0.01 * r.target for r in taken), taken
+
+
+def test_one_very_long_document_leaves_no_gap(spark):
+    """Whatever its place in the draw, the many short documents behind it still fill the target."""
+    rows = [(i, "a", "w " * (10_000 if i == 0 else 10)) for i in range(3001)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    weights = spark.createDataFrame([("a", 1.0)], "source string, weight double")
+    for seed in (2, 3):
+        mixed = mix_sources(docs, weights, share=0.5, seed=seed)
+        taken = mixed.agg(F.first("target").alias("target"), F.sum(F.col("copies") * F.col("size")).alias("taken")).first()
+        assert 0 <= taken.target - taken.taken < 10, (seed, taken)
