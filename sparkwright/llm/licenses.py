@@ -3,7 +3,8 @@
 Each template is cut into runs of ``RUN`` words, and of every ``KEEP`` neighbouring runs the one with
 the smallest hash goes into an inverted index. The index grows with the templates, not with the
 documents, and travels with the tasks. A document run found in the index proposes a template and a
-place; the template is then aligned there, allowing for up to ``BAND`` words more or fewer.
+place; the template is then aligned there, allowing for up to ``BAND`` words more or fewer. Variants of a
+licence share most words, so a match is named only if the words that tell them apart are the same.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwright.llm.license_texts import MENTIONS, NOTICES
+from sparkwright.llm.license_texts import LONG_MENTIONS, MENTIONS, NOTICES, OPENINGS, TELLING
 from sparkwright.llm.words import chunks, find_words, rolling
 from sparkwright.session import configure
 from sparkwright.sources.tables import read_table
@@ -36,6 +37,11 @@ class Index:
     keys: np.ndarray  # sorted fingerprints, with the template and the word of each
     owner: np.ndarray
     place: np.ndarray
+    telling: list[tuple[dict[int, str], int, set[str]]]  # telling words, how far behind a match they count, and the template's own
+
+    def same_variant(self, t: int, text: np.ndarray, found: list[int]) -> bool:
+        words, behind, own = self.telling[t]
+        return not words or {words[w] for w in text[found[0]:found[-1] + 1 + behind].tolist() if w in words} == own
 
 
 def winnow(runs: np.ndarray, keep: int = KEEP) -> np.ndarray:
@@ -46,6 +52,13 @@ def winnow(runs: np.ndarray, keep: int = KEEP) -> np.ndarray:
     return np.unique(view.argmin(axis=1) + np.arange(len(view)))
 
 
+def _telling(name: str, template: np.ndarray) -> tuple[dict[int, str], int, set[str]]:
+    listed, behind = next((t for part, t in TELLING.items() if part in name), ("", 0))
+    spelt = {spelling: group for group in listed.split() for spelling in group.split("|")}
+    words = dict(zip(find_words(pa.array(list(spelt), pa.string()), True, _LETTERS).hash.tolist(), spelt.values()))
+    return words, behind, {words[w] for w in template.tolist() if w in words}
+
+
 def build_index(templates: dict[tuple[str, str], str]) -> Index:
     """Inverted index of the templates, given as (licence, kind of wording) -> text."""
     words = find_words(pa.array(list(templates.values()), pa.string()), True, _LETTERS)
@@ -53,7 +66,8 @@ def build_index(templates: dict[tuple[str, str], str]) -> Index:
     rows = [(key, t, p) for t, w in enumerate(own) for runs in [rolling(w, RUN)] for p in winnow(runs).tolist() for key in [runs[p]]]
     rows.sort()
     keys, owner, place = zip(*rows) if rows else ((), (), ())
-    return Index(list(templates), own, np.array(keys, np.uint64), np.array(owner, np.int64), np.array(place, np.int64))
+    return Index(list(templates), own, np.array(keys, np.uint64), np.array(owner, np.int64), np.array(place, np.int64),
+                 [_telling(name, w) for (name, _), w in zip(templates, own)])
 
 
 def align(template: np.ndarray, text: np.ndarray, at: int, band: int = BAND) -> list[int]:
@@ -91,7 +105,8 @@ def _scan(index: Index, least: float):
                     found = align(index.words[t], text, hit - int(index.place[k]))
                     if len(found) >= least * len(index.words[t]):
                         done[t] = found[-1] + 1
-                        yield t, found
+                        if index.same_variant(t, text, found):
+                            yield t, found
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,7 +154,8 @@ def license_scan(docs: DataFrame, templates: dict[tuple[str, str], str] | None =
     """
     configure(docs.sparkSession)
     if templates is None:
-        templates = {(name, "notice"): text for name, text in NOTICES.items()} | {(name, "mention"): text for name, text in MENTIONS.items()}
+        kinds = {"notice": NOTICES, "opening": OPENINGS, "mention": MENTIONS, "long mention": LONG_MENTIONS}
+        templates = {(name, kind): text for kind, texts in kinds.items() for name, text in texts.items()}
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     return rows.mapInArrow(_scan(build_index(templates), least), MATCH.format(rows.schema["id"].dataType.simpleString()))
 

@@ -8,7 +8,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from sparkwright.llm.license_texts import MENTIONS, NOTICES
+from sparkwright.llm.license_texts import LONG_MENTIONS, MENTIONS, NOTICES, OPENINGS
 from sparkwright.llm.licenses import document_licenses, license_scan
 from sparkwright.llm.page_text import main_text, page_lines, page_main_text, shared_lines
 
@@ -73,3 +73,15 @@ def test_changed_and_odd_wording(spark):
     first = found[1]
     assert rows[0][1][first.start:first.end] == changed.rstrip(".") and 0.98 < first.coverage < 1
     assert license_scan(docs.where("false")).count() == 0
+
+
+def test_variants_of_a_licence_are_told_apart(spark):
+    texts = [(name, text) for kind in (NOTICES, OPENINGS, MENTIONS, LONG_MENTIONS) for name, text in kind.items()]
+    texts += [("LGPL-3.0-only", "This work is licensed under the GNU Lesser General Public License, version 3."),
+              ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."), (None, "Licensed under CC BY 3.0."),
+              ("GPL-2.0-or-later", NOTICES["GPL-3.0-or-later"].replace("version 3", "version 2"))]
+    docs = spark.createDataFrame([(i, f"Some words before. {text} Some words behind.") for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    found = {}
+    for r in license_scan(docs).collect():
+        found.setdefault(r.id, []).append(r.license)
+    assert {i: found.get(i) for i in range(len(texts))} == {i: name and [name] for i, (name, _) in enumerate(texts)}
