@@ -22,11 +22,18 @@ from sparkwright.sources.tables import read_table
 
 # Robust deviations, set on documents labelled good or bad in four languages; one width suits all of them.
 WIDTHS = {"chars_per_token": 8.0, "byte_share": 6.0, "entropy": 6.0, "symbol_share": 8.0}
-LEAST_DOCUMENTS = 30  # a language with fewer documents has no bands of its own and rejects nothing
+LEAST_DOCUMENTS = 30  # a language with fewer documents takes the bands of its script
+MOST_SYMBOLS = 0.17  # limit for a script with fewer documents; labelled prose stays below 0.13, noise and word lists above 0.20
 SYMBOLS = b"#*$%&|<>"
+SCRIPTS = ["none", "Latin", "Greek", "Cyrillic", "Armenian", "Hebrew", "Arabic", "South Asian", "East Asian", "Korean"]
+_SCRIPT = np.zeros(256, dtype=np.int64)  # script by the first byte of a character in UTF-8
+for _code, _first, _last in [(1, 65, 90), (1, 97, 122), (1, 0xC3, 0xC9), (2, 0xCD, 0xCF), (3, 0xD0, 0xD3), (4, 0xD4, 0xD5), (5, 0xD6, 0xD7),
+                             (6, 0xD8, 0xDB), (7, 0xE0, 0xE0), (8, 0xE3, 0xE9), (9, 0xEA, 0xED)]:
+    _SCRIPT[_first:_last + 1] = _code
 
 _SCHEMA = ("id {}, language string, words long, word_chars long, symbols long, dup_lines long, repeat_words long, tokens long, "
-           "chars_per_token double, byte_share double, entropy double, symbol_share double")
+           "chars_per_token double, byte_share double, entropy double, symbol_share double, "
+           "script string")
 
 
 def _repeated_lines(text: str) -> int:
@@ -57,6 +64,12 @@ def _entropy(ids: np.ndarray) -> float:
     return float(-(share * np.log2(share)).sum())
 
 
+def _script(data: np.ndarray) -> str:
+    """Script of most characters of a text."""
+    counts = np.bincount(data, minlength=256)
+    return SCRIPTS[int(np.bincount(_SCRIPT[1:], counts[1:], len(SCRIPTS))[1:].argmax()) + 1] if counts[_SCRIPT > 0].any() else SCRIPTS[0]
+
+
 def _measured(model: bytes):
     symbol = np.zeros(256, dtype=bool)
     symbol[list(SYMBOLS)] = True
@@ -77,30 +90,39 @@ def _measured(model: bytes):
                     n = max(len(ids), 1)
                     rows.append((b - a, len(text) - blanks, np.count_nonzero(symbol[data]), _repeated_lines(text),
                                  _repeated_words(triples[a:max(a, b - 2)], b - a), len(ids), len(text) / n,
-                                 np.count_nonzero(pieces.is_byte[ids]) / n, _entropy(ids), np.count_nonzero(pieces.is_symbol[ids]) / n))
+                                 np.count_nonzero(pieces.is_byte[ids]) / n, _entropy(ids), np.count_nonzero(pieces.is_symbol[ids]) / n, _script(data)))
                 names = ["words", "word_chars", "symbols", "dup_lines", "repeat_words", "tokens", "chars_per_token", "byte_share", "entropy",
-                         "symbol_share"]
-                kinds = [pa.int64()] * 6 + [pa.float64()] * 4
+                         "symbol_share", "script"]
+                kinds = [pa.int64()] * 6 + [pa.float64()] * 4 + [pa.string()]
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *[pa.array(c, k) for c, k in zip(zip(*rows), kinds)]],
                                                  ["id", "language", *names])
     return run
 
 
-def _judged(measured: DataFrame, chosen: str) -> DataFrame:
-    """Add the edges of each language's bands, from the documents that ``chosen`` selects, and ``kept``."""
+def _bands(measured: DataFrame, by: str) -> DataFrame:
+    """Edges of the bands of each group with enough documents: ``by_<by>, <by>_edges``."""
     quartiles = [F.percentile_approx(c, [0.25, 0.5, 0.75], 1000).alias(c) for c in WIDTHS]
-    bands = measured.where(chosen).groupBy("language").agg(F.count("*").alias("n"), *quartiles).where(F.col("n") >= LEAST_DOCUMENTS)
+    bands = measured.groupBy(by).agg(F.count("*").alias("n"), *quartiles).where(F.col("n") >= LEAST_DOCUMENTS)
 
     def edge(name: str, sign: int):
         return F.col(name)[1] + sign * WIDTHS[name] * (F.col(name)[2] - F.col(name)[0]) / 1.349
 
-    bands = bands.select(F.col("language").alias("band"), edge("chars_per_token", -1).alias("fewest_chars"),
-                         edge("chars_per_token", 1).alias("most_chars"), F.greatest(edge("byte_share", 1), F.lit(0.1)).alias("most_bytes"),
-                         edge("entropy", -1).alias("least_entropy"), F.greatest(edge("symbol_share", 1), F.lit(0.1)).alias("most_symbols"))
+    return bands.select(F.col(by).alias(f"by_{by}"), F.struct(
+        edge("chars_per_token", -1).alias("fewest_chars"), edge("chars_per_token", 1).alias("most_chars"),
+        F.greatest(edge("byte_share", 1), F.lit(0.1)).alias("most_bytes"), edge("entropy", -1).alias("least_entropy"),
+        F.greatest(edge("symbol_share", 1), F.lit(0.1)).alias("most_symbols")).alias(f"{by}_edges"))
+
+
+def _judged(measured: DataFrame, chosen: str) -> DataFrame:
+    """Add the edges that hold for each document, from the documents that ``chosen`` selects, and ``kept``."""
+    joined = measured
+    for by in ("language", "script"):
+        joined = joined.join(_bands(measured.where(chosen), by), F.col(by).eqNullSafe(F.col(f"by_{by}")), "left")
+    joined = joined.select(*measured.columns, F.coalesce("language_edges", "script_edges").alias("edges")).select(*measured.columns, "edges.*")
+    joined = joined.withColumn("most_symbols", F.coalesce("most_symbols", F.lit(MOST_SYMBOLS)))
     outside = (~F.col("chars_per_token").between(F.col("fewest_chars"), F.col("most_chars")) | (F.col("byte_share") > F.col("most_bytes"))
                | (F.col("entropy") < F.col("least_entropy")) | (F.col("symbol_share") > F.col("most_symbols")))
-    return measured.join(bands, F.col("language").eqNullSafe(F.col("band")), "left").withColumn(
-        "kept", ~F.col("base_failed") & ~F.coalesce(outside, F.lit(False))).drop("band")
+    return joined.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(outside, F.lit(False)))
 
 
 def fertility_rules(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text", language_col: str = "lang") -> DataFrame:
@@ -109,8 +131,8 @@ def fertility_rules(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_
     A document fails the base rules with under 50 words, or when over half of its words lie in
     repeated three-word windows. Of the others it is kept when characters per token lie in its
     language's band, and byte share, symbol share and token entropy on the right side of theirs. The
-    byte and symbol bands are never narrower than one token in ten. Null texts count as empty and
-    fail; a null language is one of its own. One row per input row; other columns are ignored.
+    byte and symbol bands are never narrower than one token in ten. A language with few documents has
+    the bands of its script, and a script with few only a fixed limit of symbols. Null texts count as empty and fail; a null language is one of its own. One row per input row; other columns are ignored.
     """
     configure(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(language_col).cast("string").alias("language"), F.col(text_col).cast("string").alias("text"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 
 import sentencepiece
@@ -90,6 +91,21 @@ def test_labelled_junk_of_every_language_goes(spark, data_root):
         assert stay >= 0.99 if quality else stay <= 0.02
 
 
+def test_junk_of_a_language_with_few_documents_goes(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    docs = spark.read.parquet(os.path.join(folder, "documents.parquet")).join(spark.read.parquet(os.path.join(folder, "labels.parquet")), "doc_id")
+    docs = docs.where("n_chars between 1000 and 5000").select("doc_id", "text", "lang", "quality")
+    few = docs.where("lang = 'es' and quality = 1").orderBy("doc_id").limit(12).union(docs.where("lang = 'es' and quality = 0").orderBy("doc_id").limit(8))
+    rng = random.Random(5)
+    kana = "".join(chr(rng.randrange(0x3042, 0x3093)) + " " * (i % 3 == 2) for i in range(900))  # made up for the test
+    few = few.union(spark.createDataFrame([(-1, kana, "ja", 1)], few.schema)).cache()
+    many = few.union(docs.where("lang = 'fr' and quality = 1").orderBy("doc_id").limit(60))
+    for table in (few, many):
+        found = fertility_rules(table, model_file()).where("not base_failed").join(few, F.col("id") == F.col("doc_id")).collect()
+        assert {r.quality for r in found} == {0, 1} and -1 in {r.id for r in found}
+        assert all(r.kept == bool(r.quality) for r in found)
+
+
 def test_rules_on_odd_rows(spark):
     docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(ODD)], "doc_id long, text string, lang string").withColumn("words", F.lit(1))
     found = {r.id: r for r in fertility_rules(docs, model_file()).collect()}
