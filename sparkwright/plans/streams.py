@@ -120,7 +120,7 @@ def pos_stream_high_value_alerts(spark: SparkSession, src: str) -> DataFrame:
     """Cross-border sales above 10,000 exported as JSON alerts."""
     r = _Run(spark, src, "pos-alerts")
     r.replay(lambda: pos.run_alerts(spark, r.source, r.path("alerts"), r.path("ckpt/alerts")))
-    return spark.read.schema(pos.ALERT_SCHEMA).json(r.path("alerts"))
+    return spark.read.schema(pos.ALERT_SCHEMA).json(r.path("alerts")).drop("_batch_id")
 
 
 def pos_stream_attribute_filter(spark: SparkSession, src: str) -> DataFrame:

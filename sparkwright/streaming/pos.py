@@ -16,9 +16,11 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from sparkwright.functions.core import hash_key, money
+from sparkwright.operators.relational import keep_latest
 from sparkwright.operators.windows import prefix_max_before
 from sparkwright.plans.partner import STRICT_JSON
-from sparkwright.session import work_dir
+from sparkwright.streaming.output import write_batch
+from sparkwright.streaming.seen_ids import SeenIds
 
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("message_id", T.StringType()),
@@ -118,24 +120,14 @@ def split_messages(msgs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, dead
 
 
-def dedup_messages(stream: DataFrame) -> DataFrame:
-    """Drop redelivered message ids at any delay; the state store keeps every id."""
-    return stream.dropDuplicates(["message_id"])
-
-
-def first_copies(spark: SparkSession, batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
+def first_copies(batch: DataFrame, seen: SeenIds, batch_id: int) -> DataFrame:
     """The earliest-published copy of each message id not seen in an earlier micro-batch.
 
-    Seen ids are kept per batch id without a time limit, so a redelivery is dropped however late it
-    comes; one lookup reads only the id column. Re-running a batch rewrites its own ids.
+    Ids are kept without a time limit, so a redelivery is dropped however late it comes. A retried
+    batch gives the same rows. The result is cached; the caller releases it.
     """
-    from sparkwright.operators.relational import keep_latest
-    firsts = keep_latest(batch, ["message_id"], [F.col("publish_ts"), F.col("data")])
-    seen = _read_or_none(spark, seen_path)
-    if seen is not None:
-        firsts = firsts.join(seen.where(F.col("_batch_id") < batch_id).select("message_id"), "message_id", "left_anti")
-    firsts = firsts.cache()
-    write_batch(firsts.select("message_id", "publish_ts"), seen_path, batch_id)
+    firsts = seen.unseen(keep_latest(batch, ["message_id"], [F.col("publish_ts"), F.col("data")]), batch_id).cache()
+    seen.add(firsts, batch_id)
     return firsts
 
 
@@ -153,26 +145,6 @@ def mark_late(valid: DataFrame, prior_max: Column | None, lateness_s: int = ALLO
             .withColumn("late", F.coalesce(limit <= F.col("_prior"), F.lit(False))))
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Publish a micro-batch's rows as the folder of its batch id, once.
-
-    Rows are written to the shared work folder and appear by one rename, so readers see all of a
-    batch or nothing. A retried batch holds the same rows: its folder is there already and stays as it
-    is, so that a stream reading ``path`` finds no new files. ``path`` lies on the file system of the work folder.
-    """
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(f"{path}/_batch_id={batch_id}")
-    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(target):
-        return
-    staged = work_dir(spark, "batch")
-    df.write.parquet(staged)
-    fs.mkdirs(target.getParent())
-    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staged), target):
-        raise RuntimeError(f"batch {batch_id} could not be published under {path}")
-
-
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -191,10 +163,10 @@ def run_pipeline(spark: SparkSession, source: str, orders_path: str, dead_letter
     """
     stream = spark.readStream.schema(MESSAGE_SCHEMA).parquet(source)
 
-    seen_path = f"{checkpoint.rstrip('/')}-seen"
+    seen = SeenIds(spark, f"{checkpoint.rstrip('/')}-seen")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        firsts = first_copies(spark, batch, seen_path, batch_id)
+        firsts = first_copies(batch, seen, batch_id)
         valid, dead = split_messages(firsts)
         valid = valid.cache()
         write_batch(valid.drop("publish_ts"), orders_path, batch_id)
@@ -296,17 +268,26 @@ def run_discarding_panes(spark: SparkSession, orders_path: str, out_path: str, c
 
 def run_alerts(spark: SparkSession, source: str, out_path: str, checkpoint: str, threshold: float = 10_000.0,
                available_now: bool = True):
-    """Continuously export cross-border sales above ``threshold`` as JSON lines (append, checkpointed)."""
-    stream = spark.readStream.schema(MESSAGE_SCHEMA).parquet(source)
-    p = dedup_messages(stream).withColumn("_m", sale_map(F.col("data")))
+    """Continuously export cross-border sales above ``threshold`` as JSON lines, each message once.
+
+    Only the ids of alerts are remembered, so the state stays as small as the output.
+    """
+    stream = spark.readStream.schema(MESSAGE_SCHEMA).parquet(source).withColumn("_m", sale_map(F.col("data")))
     f = sale_fields(F.col("_m"))
-    alerts = (p.where(sale_error(F.col("_m")).isNull())
-              .where((f["amount_double"] > threshold) & f["country_code"].isNotNull() & f["home_country"].isNotNull()
-                     & (f["country_code"] != f["home_country"]))
-              .select("message_id", f["order_id"].alias("order_id"), f["cust_id"].alias("cust_id"),
-                      f["amount_double"].alias("amount"), f["country_code"].alias("country_code"),
-                      f["home_country"].alias("home_country"), F.current_timestamp().alias("alert_ts")))
-    w = alerts.writeStream.format("json").option("path", out_path).option("checkpointLocation", checkpoint)
+    chosen = stream.where(sale_error(F.col("_m")).isNull()).where(
+        (f["amount_double"] > threshold) & (f["country_code"] != f["home_country"])).drop("_m")
+    seen = SeenIds(spark, f"{checkpoint.rstrip('/')}-seen")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        firsts = first_copies(batch, seen, batch_id)
+        sale = sale_fields(F.col("_m"))
+        alerts = firsts.withColumn("_m", sale_map(F.col("data"))).select(
+            "message_id", *(sale[c].alias(c) for c in ("order_id", "cust_id")), sale["amount_double"].alias("amount"),
+            *(sale[c].alias(c) for c in ("country_code", "home_country")), F.current_timestamp().alias("alert_ts"))
+        write_batch(alerts, out_path, batch_id, "json")
+        firsts.unpersist()
+
+    w = chosen.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 

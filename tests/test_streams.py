@@ -12,6 +12,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 
 from sparkwright.streaming import pos
+from sparkwright.streaming.seen_ids import SeenIds
 from sparkwright.plans import streams
 
 UTC = dt.timezone.utc
@@ -229,7 +230,7 @@ def test_restart_resumes_without_loss_or_duplicates(spark, tiny, want, tmp_path)
 
 
 def test_retried_batch_replaces_its_output(spark, tmp_path):
-    from sparkwright.streaming.pos import write_batch
+    from sparkwright.streaming.output import write_batch
     path = str(tmp_path / "t")
     df = spark.range(5).withColumnRenamed("id", "x")
     write_batch(df, path, 0)
@@ -244,10 +245,10 @@ def test_redelivery_is_dropped_however_late(spark, tmp_path):
 
     def batch(day, *ids):
         return spark.createDataFrame([(i, dt.datetime(2024, day, 1), "x") for i in ids], "message_id string, publish_ts timestamp, data string")
-    seen = str(tmp_path / "seen")
-    assert {r.message_id for r in pos.first_copies(spark, batch(1, "a", "b"), seen, 0).collect()} == {"a", "b"}
+    seen = SeenIds(spark, str(tmp_path / "seen"))
+    assert {r.message_id for r in pos.first_copies(batch(1, "a", "b"), seen, 0).collect()} == {"a", "b"}
     for _ in range(2):  # a retried batch gives the same rows
-        assert {r.message_id for r in pos.first_copies(spark, batch(2, "b", "c"), seen, 1).collect()} == {"c"}
+        assert {r.message_id for r in pos.first_copies(batch(2, "b", "c"), seen, 1).collect()} == {"c"}
 
 
 def test_retried_upstream_batch_leaves_totals_unchanged(spark, tiny, tmp_path):
