@@ -19,6 +19,7 @@ from sparkwright.session import work_dir
 from sparkwright.sources.replay import replay
 from sparkwright.sources.tables import read_table
 from sparkwright.streaming import pos
+from sparkwright.streaming.sessions import replay_sessions
 
 ORDER_OUTPUT = ["message_id", "order_key", "customer_key", "brand_id", "store_key", "channel", "event_ts",
                 "event_date", "amount_usd", "source_order_id", "window_start", "_pipeline_ts"]
@@ -203,39 +204,39 @@ def pos_stream_count_trigger(spark: SparkSession, src: str, min_rows: int = 5) -
 
 # --- site event stream ------------------------------------------------------------------------
 
-SITE_LATENESS = "3 days"
-
-
-def run_site_sessions(spark: SparkSession, source: str, out_path: str, checkpoint: str, gap: str = "30 minutes",
-                      output_mode: str = "append", available_now: bool = True):
-    """Session windows per user closed by ``gap`` over a checkpointed, deduplicated event stream.
-
-    ``append`` emits each session once it has closed (production); ``complete`` rewrites the full
-    session table each batch, which a bounded replay uses to obtain sessions still open at its end.
-    """
-    schema = spark.read.parquet(source).schema
-    ev = (spark.readStream.schema(schema).parquet(source)
-          .withWatermark("event_ts", SITE_LATENESS).dropDuplicatesWithinWatermark(["event_id"])
-          .where(F.col("user_id").isNotNull()))
-    s = (ev.groupBy(F.session_window("event_ts", gap).alias("s"), "user_id")
-         .agg(F.count(F.lit(1)).alias("events"))
-         .select("user_id", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "events"))
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        mode = "overwrite" if output_mode == "complete" else "append"
-        batch.write.mode(mode).parquet(out_path)
-
-    w = s.writeStream.outputMode(output_mode).foreachBatch(process).option("checkpointLocation", checkpoint)
-    return (w.trigger(availableNow=True) if available_now else w).start()
-
-
 def site_stream_sessions(spark: SparkSession, src: str) -> DataFrame:
-    """Session windows of the site event stream."""
-    root = work_dir(spark, "site-sessions")
-    source = f"{root}/source"
-    replay(read_table(spark, src, "site_events"), "ingest_ts", source, lambda: run_site_sessions(
-        spark, source, f"{root}/sessions", f"{root}/ckpt", output_mode="complete").awaitTermination())
-    return spark.read.parquet(f"{root}/sessions")
+    """Session windows of the site event stream, closed by 30 minutes without events."""
+    sessions = replay_sessions(read_table(spark, src, "site_events"), work_dir(spark, "site-sessions"))
+    return sessions.select("user_id", "session_start", "session_end", "events")
+
+
+def site_stream_abandoned_carts(spark: SparkSession, src: str) -> DataFrame:
+    """Sessions that ended with something in the cart and no purchase after it, for reminders."""
+    sessions = replay_sessions(read_table(spark, src, "site_events"), work_dir(spark, "abandoned-carts"))
+    return sessions.where("items > 0").select("user_id", "session_start", "items", "first_cart_ts", "last_page",
+                                              F.col("session_end").alias("abandoned_ts"))
+
+
+ABANDONED_CARTS_SQL = """
+WITH events AS (
+    SELECT DISTINCT ON (event_id) user_id, event_ts, event_id, lower(trim(event_type)) AS event_type, page
+    FROM site_events WHERE user_id IS NOT NULL
+), marked AS (
+    SELECT *, coalesce(event_ts - lag(event_ts) OVER w > INTERVAL 30 MINUTE, true)::INT AS first
+    FROM events WINDOW w AS (PARTITION BY user_id ORDER BY event_ts, event_id)
+), numbered AS (
+    SELECT *, sum(first) OVER (PARTITION BY user_id ORDER BY event_ts, event_id) AS session FROM marked
+), sessions AS (
+    SELECT user_id, session, min(event_ts) AS session_start, max(event_ts) AS last_ts,
+           max((event_ts, event_id)) FILTER (WHERE event_type = 'purchase') AS bought
+    FROM numbered GROUP BY user_id, session
+)
+SELECT user_id, session_start, count(*) AS items, min(event_ts) AS first_cart_ts, arg_max(page, (event_ts, event_id)) AS last_page,
+       any_value(last_ts) + INTERVAL 30 MINUTE AS abandoned_ts
+FROM numbered JOIN sessions USING (user_id, session)
+WHERE event_type = 'add_to_cart' AND (bought IS NULL OR (event_ts, event_id) > bought)
+GROUP BY user_id, session, session_start
+"""
 
 
 def default_user_ref(cust_id):
