@@ -1,13 +1,18 @@
-"""Customer-service notes: word counts and batch inference with a caller-supplied model."""
+"""Customer-service notes: word counts, and batch inference with a caller's model or one trained on tagged notes."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, IndexToString, Normalizer, StringIndexer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkwright.session import work_dir
 from sparkwright.sources.tables import read_table
 
 
@@ -69,14 +74,65 @@ def classify_notes(notes: DataFrame, model=keyword_model, schema: str = CLASSIFY
         "note_id", F.struct(*[F.col(c.split()[0]) for c in schema.split(", ")]).alias("result"))
 
 
+# --- a model trained on hand-given tags -----------------------------------------------------------
+
+HELD_OUT = 5  # one tagged note in so many is kept for scoring
+
+
+def tagged_notes(notes: DataFrame, labels: DataFrame) -> DataFrame:
+    """Notes with their hand-given ``topic`` and ``sentiment``, cleaned, and whether they are ``held_out`` of training."""
+    clean = lambda c: F.lower(F.trim(c))
+    tags = labels.select("note_id", clean("topic").alias("topic"), clean("sentiment").alias("sentiment"))
+    return notes.join(tags, "note_id").withColumn("held_out", F.pmod(F.xxhash64("note_id"), F.lit(HELD_OUT)) == 0)
+
+
+def _words(notes: DataFrame) -> DataFrame:
+    """Words of each note; digits say nothing about the topic."""
+    return notes.withColumn("_words", F.filter(F.split(F.lower(F.coalesce("note_text", F.lit(""))), r"[^\p{L}]+"), lambda w: w != ""))
+
+
+def train_note_model(tagged: DataFrame, target: str) -> PipelineModel:
+    """Logistic regression of a tag on the shares of words in a note; notes without the tag are left out.
+
+    The fitted model is saved and read again: without its training summary, only the model goes to the tasks.
+    """
+    stages = [StringIndexer(inputCol=target, outputCol="_label", stringOrderType="alphabetAsc"),
+              HashingTF(inputCol="_words", outputCol="_counts", numFeatures=1 << 12), Normalizer(inputCol="_counts", outputCol="_features"),
+              LogisticRegression(featuresCol="_features", labelCol="_label", predictionCol="_class", probabilityCol="_chances", regParam=0.02, maxIter=80)]
+    fitted = Pipeline(stages=stages).fit(_words(tagged.where(F.col(target).isNotNull())))
+    path = work_dir(tagged.sparkSession, f"note-{target}")
+    names = IndexToString(inputCol="_class", outputCol=f"found_{target}", labels=fitted.stages[0].labels)
+    PipelineModel([*fitted.stages[1:], names]).write().save(path)
+    return PipelineModel.load(path)
+
+
+def tag_notes(notes: DataFrame, models: dict[str, PipelineModel]) -> DataFrame:
+    """Every note with ``result``: for each trained tag its most likely value, and the topic's probability."""
+    found = _words(notes)
+    chances = []
+    for target, model in models.items():
+        found = model.transform(found).withColumn(f"chance_{target}", F.array_max(vector_to_array("_chances")))
+        found = found.drop("_counts", "_features", "rawPrediction", "_chances", "_class")
+        chances.append(F.col(f"chance_{target}"))
+    return found.select("note_id", F.struct(*(F.col(f"found_{t}").alias(t) for t in models), chances[0].alias("confidence")).alias("result"))
+
+
+def accuracy(found: DataFrame, tagged: DataFrame, target: str) -> float:
+    """Share of held-out notes whose tag was found."""
+    both = found.join(tagged.where("held_out").where(F.col(target).isNotNull()).select("note_id", target), "note_id")
+    return both.agg(F.avg((F.col(f"result.{target}") == F.col(target)).cast("double"))).first()[0]
+
+
 def care_note_word_counts(spark: SparkSession, src: str) -> DataFrame:
     """Word counts per brand over all care notes."""
     return word_counts(read_table(spark, src, "care_notes"))
 
 
 def care_note_classify(spark: SparkSession, src: str) -> DataFrame:
-    """Topic and sentiment of every care note from the given model."""
-    return classify_notes(read_table(spark, src, "care_notes"))
+    """Topic and sentiment of every care note, by models trained on the notes that were tagged by hand."""
+    notes = read_table(spark, src, "care_notes")
+    training = tagged_notes(notes, read_table(spark, src, "care_note_labels")).where("NOT held_out")
+    return tag_notes(notes, {target: train_note_model(training, target) for target in ("topic", "sentiment")})
 
 
 CARE_NOTE_WORD_COUNTS_SQL = """

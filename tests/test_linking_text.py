@@ -6,6 +6,7 @@ import hashlib
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from sparkwright.plans import notes, retail
 from tests.oracle import assert_matches
@@ -82,3 +83,17 @@ def test_classify_every_note(spark, sf):
     rows = out.collect()
     assert len(rows) == n and len({r.note_id for r in rows}) == n
     assert {r.result.sentiment for r in rows} <= {"negative", "neutral", "positive"}
+
+
+def test_trained_tags_beat_keywords_and_the_most_frequent_tag(spark, data_root):
+    """Scored on tagged notes that the training did not see."""
+    folder = f"{data_root}/sf0.1"
+    tables = [spark.read.parquet(f"{folder}/{t}.parquet") for t in ("care_notes", "care_note_labels")]
+    tagged = notes.tagged_notes(*tables)
+    trained, keywords = notes.care_note_classify(spark, folder).cache(), notes.classify_notes(tables[0])
+    for target, least in (("topic", 0.85), ("sentiment", 0.75)):
+        held_out = tagged.where("held_out").where(F.col(target).isNotNull())
+        most_frequent = held_out.groupBy(target).count().agg(F.max("count")).first()[0] / held_out.count()
+        found = notes.accuracy(trained, tagged, target)
+        print(target, found, notes.accuracy(keywords, tagged, target), most_frequent)
+        assert found > max(least, notes.accuracy(keywords, tagged, target) + 0.1, most_frequent + 0.1)
