@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwright.session import stored
+from sparkwright.session import stored, work_dir
+from sparkwright.sources.files import stored_file_contents
 from sparkwright.sources.tables import read_table
 
 KNOWN_KEYS = ["order_id", "amount", "customer_id", "channel", "event_ts"]
@@ -199,3 +200,28 @@ def partner_contract_view(spark: SparkSession, src: str) -> DataFrame:
 def partner_dead_letter_replay(spark: SparkSession, src: str) -> DataFrame:
     """Whether each rejected JSON-object delivery recovers after the known fixes."""
     return replay_dead_letters(_raw(spark, src))
+
+
+def write_delivery_files(deliveries: DataFrame, path: str) -> None:
+    """One text file per partner and UTC day of receipt: the payloads unchanged, a line each, ordered by delivery id."""
+    rows = deliveries.select("partner", F.to_date("received_ts").alias("received_date"), "delivery_id", "payload")
+    (rows.repartition("partner", "received_date").sortWithinPartitions("partner", "received_date", "delivery_id", "payload")
+     .drop("delivery_id").write.partitionBy("partner", "received_date").option("lineSep", "\n").text(path))
+
+
+def partner_file_manifest(spark: SparkSession, src: str) -> DataFrame:
+    """Files delivered per partner and day with size, lines and digest, read back from storage so that a receiver can verify them."""
+    path = work_dir(spark, "partner-files")
+    write_delivery_files(read_table(spark, src, "partner_orders_raw"), path)
+    return stored_file_contents(spark, path).select(
+        F.col("partner").cast("string"), F.col("received_date").cast("date"), "size_bytes", "lines", "sha256", "updated_ts")
+
+
+PARTNER_FILE_MANIFEST_SQL = """
+WITH files AS (
+    SELECT partner, CAST(timezone('UTC', received_ts) AS DATE) AS received_date, string_agg(payload || chr(10), '' ORDER BY delivery_id, payload) AS content
+    FROM partner_orders_raw GROUP BY 1, 2
+)
+SELECT partner, received_date, strlen(content) AS size_bytes, length(content) - length(replace(content, chr(10), '')) AS lines, sha256(content) AS sha256
+FROM files
+"""

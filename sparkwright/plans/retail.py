@@ -506,8 +506,10 @@ def retail_feed_reconcile(spark: SparkSession, src: str) -> DataFrame:
 
 
 def retail_identity_link(spark: SparkSession, src: str) -> DataFrame:
-    """Person key and size per contact customer key."""
-    return identity_link(read_table(spark, src, "customer_contacts"))
+    """Person key and size per contact customer key, from the link table that later jobs join."""
+    path = work_dir(spark, "identity-links")
+    write_identity_links(read_table(spark, src, "customer_contacts"), path)
+    return spark.read.parquet(path)
 
 
 def retail_customer_360_linked(spark: SparkSession, src: str) -> DataFrame:

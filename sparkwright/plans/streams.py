@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from sparkwright.functions.core import hash_key
 from sparkwright.session import work_dir
 from sparkwright.sources.replay import replay
 from sparkwright.sources.tables import read_table
@@ -239,32 +240,27 @@ GROUP BY user_id, session, session_start
 """
 
 
-def default_user_ref(cust_id):
-    """Site user id carrying a brand A customer number: ``u_`` + the number in seven digits."""
-    return F.concat(F.lit("u_"), F.lpad(cust_id.cast("string"), 7, "0"))
-
-
 CLICK_JOIN_OUT = ("message_id string, order_id string, cust_id bigint, sale_ts timestamp, event_id string, "
                   "user_id string, click_ts timestamp, page string")
 
 
-def run_order_click_join(spark: SparkSession, messages: str, events: str, out_path: str, checkpoint: str,
-                         within: str = "10 minutes", sale_lateness: str = "1 hour", click_lateness: str = "3 days",
-                         user_ref=default_user_ref) -> StreamingQuery:
+def run_order_click_join(spark: SparkSession, messages: str, events: str, links: DataFrame, out_path: str, checkpoint: str,
+                         within: str = "10 minutes", sale_lateness: str = "1 hour", click_lateness: str = "3 days") -> StreamingQuery:
     """Live sales joined to the same customer's site purchase events within ``within``, as two streams.
 
     Sales may come ``sale_lateness`` and site events ``click_lateness`` after newer ones of their
     stream. Both sides carry watermarks of that length and the join condition bounds event time on both sides, so join
-    state is evicted once the watermarks pass. ``user_ref`` maps a sale's cust_id to a site user id.
+    state is evicted once the watermarks pass. ``links`` (user_id, source_customer_id) names the site users of a
+    customer; sales of customers without one have no clicks.
     """
     msgs = spark.readStream.schema(pos.MESSAGE_SCHEMA).parquet(messages).withColumn("_m", pos.sale_map(F.col("data")))
     f = pos.sale_fields(F.col("_m"))
     sales = (msgs.where(pos.sale_error(F.col("_m")).isNull())
              .select("message_id", f["order_id"].alias("order_id"), f["cust_id"].alias("cust_id"),
                      f["event_ts"].alias("sale_ts"))
-             .withColumn("user_ref", user_ref(F.col("cust_id")))
              # Redeliveries repeat the payload, so deduplicating on the sale-time watermark is exact.
-             .withWatermark("sale_ts", sale_lateness).dropDuplicatesWithinWatermark(["message_id"]))
+             .withWatermark("sale_ts", sale_lateness).dropDuplicatesWithinWatermark(["message_id"])
+             .join(links.select(F.col("user_id").alias("user_ref"), F.col("source_customer_id").cast("bigint").alias("cust_id")), "cust_id"))
     clicks = (spark.readStream.schema(spark.read.parquet(events).schema)
               .parquet(events).where(F.lower(F.trim("event_type")) == "purchase")
               .select("event_id", "user_id", F.col("event_ts").alias("click_ts"), "page")
@@ -284,31 +280,31 @@ def site_stream_order_click_join(spark: SparkSession, src: str) -> DataFrame:
     root = work_dir(spark, "pos-click-join")
     messages, events, out = f"{root}/messages", f"{root}/events", f"{root}/joined"
     read_table(spark, src, "site_events").write.parquet(events)
+    links = read_table(spark, src, "site_user_links")
     replay(read_table(spark, src, "pos_messages"), "publish_ts", messages,
-           lambda: run_order_click_join(spark, messages, events, out, f"{root}/ckpt").awaitTermination())
+           lambda: run_order_click_join(spark, messages, events, links, out, f"{root}/ckpt").awaitTermination())
     return spark.read.schema(CLICK_JOIN_OUT).parquet(out)
 
 
 RISK_THRESHOLD = 0.8
 
 
+def run_risk_route(spark: SparkSession, orders_path: str, scores: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
+    """Add each customer's fraud-risk score to live sales and send those above the threshold to ``follow_up``.
+
+    Every sale is kept; one without a score is routed as ``normal``.
+    """
+    risk = scores.select(hash_key("brand_a", F.col("source_customer_id")).alias("customer_key"), "risk_score")
+    sales = spark.readStream.schema(spark.read.parquet(orders_path).schema).parquet(orders_path)
+    routed = (sales.join(risk, "customer_key", "left")
+              .withColumn("route", F.when(F.col("risk_score") > RISK_THRESHOLD, "follow_up").otherwise("normal"))
+              .select("message_id", "customer_key", "event_ts", "amount_usd", "risk_score", "route"))
+    return (routed.writeStream.format("parquet").option("path", out_path)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
 def pos_stream_risk_route(spark: SparkSession, src: str) -> DataFrame:
-    """Live sales enriched with each customer's churn risk (a static scored table), flagged for
-    follow-up above the threshold; every sale is kept (stream–static join, one output)."""
-    from sparkwright.plans.ml import churn_features, churn_model
-    from sparkwright.plans.retail import canonical_orders
-    from sparkwright.sources.tables import read_feeds
-    r = _run_pipeline(spark, src, "pos-risk")
-    risk = churn_model(churn_features(canonical_orders(*read_feeds(spark, src)))).select(
-        "customer_key", "churn_probability")
-    risk_path = r.path("risk")
-    risk.write.parquet(risk_path)
-    static = spark.read.parquet(risk_path)
-    sales = spark.readStream.schema(spark.read.parquet(r.path("orders")).schema).parquet(r.path("orders"))
-    routed = (sales.join(static, "customer_key", "left")
-              .withColumn("route", F.when(F.col("churn_probability") > RISK_THRESHOLD, "follow_up").otherwise("normal"))
-              .select("message_id", "customer_key", "event_ts", "amount_usd", "churn_probability", "route"))
-    q = (routed.writeStream.format("parquet").option("path", r.path("routed"))
-         .option("checkpointLocation", r.path("ckpt/routed")).trigger(availableNow=True).start())
-    q.awaitTermination()
+    """Live sales with their customer's fraud-risk score, risky ones flagged for follow-up."""
+    r = _run_pipeline(spark, src, "pos-risk", then=lambda r: run_risk_route(
+        spark, r.path("orders"), read_table(spark, src, "customer_risk_scores"), r.path("routed"), r.path("ckpt/routed")))
     return spark.read.parquet(r.path("routed"))

@@ -293,7 +293,8 @@ def test_click_join_matches_late_rows(spark, tmp_path):
     msgs, events, out = (str(tmp_path / n) for n in ("msgs", "events", "out"))
     event_schema = "event_id string, user_id string, event_ts timestamp, event_type string, page string"
     spark.createDataFrame(clicks[1:], event_schema).write.parquet(events)
-    run = lambda: streams.run_order_click_join(spark, msgs, events, out, str(tmp_path / "ckpt")).awaitTermination()
+    links = spark.createDataFrame([(f"u_{i:07d}", str(i)) for i in range(1, 61)] + [("u_9999998", None)], "user_id string, source_customer_id string")
+    run = lambda: streams.run_order_click_join(spark, msgs, events, links, out, str(tmp_path / "ckpt")).awaitTermination()
     replay(spark.createDataFrame(sales, pos.MESSAGE_SCHEMA), "publish_ts", msgs, run)
     newer = [("e98", "u_9999999", start + dt.timedelta(days=3), "purchase", "/p")]
     for late in (newer, clicks[:1]):
@@ -301,3 +302,30 @@ def test_click_join_matches_late_rows(spark, tmp_path):
         run()
     got = sorted((r.message_id, r.event_id) for r in spark.read.parquet(out).collect())
     assert got == sorted((f"m{i}", f"e{i}") for i in range(1, 61) if i == 60 or i % 3 < 2)
+
+
+def test_risky_sales_are_routed_to_follow_up(spark, tiny, want):
+    """Every sale keeps its customer's score; scores above 0.8 decide the route."""
+    valid, _ = want
+    scores = {hashlib.sha256(f"brand_a|{r.source_customer_id}".encode()).hexdigest(): r.risk_score
+              for r in spark.read.parquet(f"{tiny}/customer_risk_scores.parquet").collect()}
+    found = {r.message_id: (r.risk_score, r.route) for r in streams.pos_stream_risk_route(spark, tiny).collect()}
+    risk = {mid: scores.get(v["customer"]) for mid, v in valid.items()}
+    assert found == {mid: (s, "follow_up" if s is not None and s > 0.8 else "normal") for mid, s in risk.items()}
+    assert {route for _, route in found.values()} == {"follow_up", "normal"}
+
+
+def test_click_join_on_linked_customers(spark, sf, tmp_path):
+    """The given tables link site users to till customers: pairs within ten minutes, against a batch computation."""
+    links = {}
+    for r in spark.read.parquet(f"{sf}/site_user_links.parquet").collect():
+        links.setdefault(r.source_customer_id, []).append(r.user_id)
+    clicks = defaultdict(list)
+    for e in {r.event_id: r for r in spark.read.parquet(f"{sf}/site_events.parquet").collect()}.values():
+        if e.event_type.strip().lower() == "purchase":
+            clicks[e.user_id].append((e.event_id, _utc(e.event_ts)))
+    valid, _ = expected(spark, sf)
+    near = {(mid, event) for mid, v in valid.items() for user in links.get(str(int(v["raw"]["cust_id"])), []) for event, at in clicks[user]
+            if abs(at - v["ts"]) <= dt.timedelta(minutes=10)}
+    found = {(r.message_id, r.event_id) for r in streams.site_stream_order_click_join(spark, sf).collect()}
+    assert near and found == near
