@@ -29,7 +29,7 @@ from sparkwright.sources.tables import read_table
 SPACE = "▁"  # the marker that stands for a space inside pieces
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)  # kinds of pieces in the model format
 UNIGRAM, BYTE_PAIR = 1, 2  # kinds of models in the model format
-REMEMBERED = 250_000  # words whose pieces a worker keeps
+REMEMBERED = 64 << 20  # bytes of words and their pieces that a worker keeps
 
 _UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
@@ -102,7 +102,9 @@ class Pieces:
         self.is_byte = np.array([kind == BYTE for _, _, kind in self.pieces])
         self.is_symbol = np.array([kind == NORMAL and p.strip(SPACE) != "" and not any(unicodedata.category(c)[0] in "LMN" for c in p)
                                    for p, _, kind in self.pieces])  # no letter, mark or digit
+        self.spelled = [bytes([int(p[3:5], 16)]) if kind == BYTE else p.replace(SPACE, " ").encode() for p, _, kind in self.pieces]
         self._known: dict[str, bytes] = {}
+        self._held = 0  # bytes of them
 
     def units(self, text: str) -> list[str]:
         """The normalised text as words with the space markers before them."""
@@ -123,8 +125,10 @@ class Pieces:
         new = {u: b"" for u in set().union(*split) if u not in self._known}
         self._learn(new)
         known = ChainMap(self._known, new)
-        if len(self._known) < REMEMBERED:  # the first words seen are mostly the frequent ones
+        size = sum(len(u) * 2 + len(ids) + 100 for u, ids in new.items())
+        if self._held + size <= REMEMBERED:  # the first words seen are mostly the frequent ones
             self._known.update(new)
+            self._held += size
             known = self._known
         get = known.__getitem__
         return [np.frombuffer(b"".join(map(get, units)), dtype=np.int32) for units in split]
@@ -147,7 +151,15 @@ class Pieces:
         return [np.array(e.ids, dtype=np.int32) for e in self.tokenizer.encode_batch_fast(marked, add_special_tokens=False)]
 
     def decode(self, ids: list[np.ndarray]) -> list[str]:
-        return self.tokenizer.decode_batch([i.tolist() for i in ids], skip_special_tokens=False)
+        """Texts of piece ids, from the bytes of each piece."""
+        return [self._text(i.tolist()) for i in ids]
+
+    def _text(self, ids: list[int]) -> str:
+        try:
+            text = b"".join(map(self.spelled.__getitem__, ids)).decode()
+        except UnicodeDecodeError:  # the library decides how broken byte sequences read
+            return self.tokenizer.decode(ids, skip_special_tokens=False)
+        return text[1:] if self.prefix and text.startswith(" ") else text
 
 
 _LOADED: dict[bytes, Pieces] = {}

@@ -7,6 +7,7 @@ import random
 import re
 
 import sentencepiece
+import numpy as np
 from pyspark.sql import functions as F
 
 from sparkwright.llm.fertility import document_fertility_rules, fertility_rules
@@ -50,6 +51,15 @@ def test_round_trip_of_whole_documents(spark, sf):
     assert docs.join(back, F.col("doc_id") == F.col("id")).where(F.col("text").eqNullSafe(F.col("decoded"))).count() == docs.count()
 
 
+def test_decoding_equals_the_library(spark):
+    """Random pieces, most of them bytes, whose sequences are often broken."""
+    pieces, rng = load_pieces(model_file()), np.random.default_rng(1)
+    octets = np.flatnonzero(pieces.is_byte)
+    ids = [np.where(rng.random(n) < 0.6, rng.choice(octets, n), rng.integers(0, len(pieces.pieces), n)).astype(np.int32) for n in range(60) for _ in range(20)]
+    ids += [np.array(i, np.int32) for i in pieces.piece_ids(["é ü", " a", "日本語 \U0001F600", ""])]
+    assert pieces.decode(ids) == pieces.tokenizer.decode_batch([i.tolist() for i in ids], skip_special_tokens=False)
+
+
 def test_odd_rows_encode_and_decode(spark):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(ODD)] + [(0, ""), (None, "x")], "doc_id long, text string").withColumn("ids", F.lit(1))
     rows = encode_pieces(docs, model_file(), back=True).collect()
