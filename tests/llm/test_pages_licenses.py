@@ -33,21 +33,46 @@ def test_structure_of_a_page():
     assert page_lines("plain < text") == (False, ["plain < text"])
 
 
+def _page(text):
+    return f"<div>Welcome to the site</div><p>{text}</p><div>All rights reserved</div>"
+
+
 def test_unmarked_pages_lose_what_neighbours_share(spark):
-    def page(text):
-        return f"<div>Welcome to the site</div><p>{text}</p><div>All rights reserved</div>"
-    rows = [(1, "http://a/x/1", page("first text")), (2, "http://a/x/2", page("second text")), (3, "http://b/", page("other host")),
+    rows = [(1, "http://a/x/1", _page("first text")), (2, "http://a/x/2", _page("second text")), (3, "http://b/", _page("other host")),
             (4, None, None), (5, "http://c/1", "<p>copy</p>"), (6, "http://c/1", "<p>copy</p>"), (None, "http://d", "")]
-    pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("text", F.lit("clash")).coalesce(1)
-    spark.conf.set("spark.sql.shuffle.partitions", "1")
-    try:
-        found = {r.id: r.text for r in main_text(pages).collect()}
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("text", F.lit("clash"))
+    found = {r.id: r.text for r in main_text(pages).collect()}
     assert found == {1: "first text", 2: "second text", 3: "Welcome to the site other host All rights reserved", 4: "", 5: "copy", 6: "copy", None: ""}
     assert main_text(pages.where("false")).count() == 0
 
 
+def test_result_does_not_depend_on_partitions(spark):
+    pages = spark.createDataFrame([(i, f"http://a/x/{i:03d}", _page(f"text {i}")) for i in range(40)], "page_id long, url string, html string")
+    for partitions in ("1", "8", "40"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        try:
+            assert {r.id: r.text for r in main_text(pages).collect()} == {i: f"text {i}" for i in range(40)}
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_articles_keep_sections_with_furniture_words():
+    page = """<article><div class="article-header"><h1>Title</h1></div><section id="related-work">Others tried</section><div class="post share-buttons">Share</div>
+    <div class="comment-list">First!</div><div class="header">Part two</div><p>End</p></article>"""
+    assert page_lines(page) == (True, ["Title", "Others tried", "Part two", "End"])
+
+
+def test_differencing_finds_the_articles_of_the_given_pages_without_their_marks(spark, sf):
+    """With the article tags taken out, what is left of a page still holds its article."""
+    pages = spark.read.parquet(os.path.join(sf, "pages.parquet"))
+    marked = {r.id: r.text for r in main_text(pages).collect()}
+    bare = {r.id: r.text for r in main_text(pages.withColumn("html", F.regexp_replace("html", "</?(article|main)[^>]*>", ""))).collect()}
+    kept = sum(len(set(marked[i].split()) & set(bare[i].split())) for i in marked) / sum(len(set(t.split())) for t in marked.values())
+    extra = sum(len(set(bare[i].split()) - set(marked[i].split())) for i in marked) / sum(len(set(t.split())) for t in bare.values())
+    print("kept", kept, "extra", extra)
+    assert kept > 0.9 and extra < 0.1
+
+
 def test_common_subsequence():
     assert shared_lines(list("abcbd"), list("xbcdb")) == ({1, 2, 4}, {1, 2, 3})
     assert shared_lines([], ["a"]) == (set(), set())
