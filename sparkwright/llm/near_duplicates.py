@@ -10,12 +10,12 @@ their union, and linked documents form a group, directly or through others.
    ``COORDINATES - least + 1`` rarest: only those are posted, and the long posting lists of common
    passages are skipped.
 3. In short lists the shared coordinates of each pair are counted, and pairs above the threshold
-   are compared on their sets. Documents in long lists are gathered into clusters instead, which
-   are compared block against block in tasks of bounded size; a block returns a spanning forest of
-   its links, not all of them.
+   are compared on their sets. Documents in long lists are gathered into clusters instead, whose shared
+   coordinates are counted block against block in tasks of bounded size. Only documents with a partner above
+   the threshold are compared on their sets; a block returns a spanning forest of its links, not all of them.
 4. Connected components over the links name each group by its smallest id.
 
-Work inside one cluster of distinct near copies grows with the square of its blocks.
+Counting inside one cluster grows with the square of its blocks, set comparisons only where copies are.
 """
 
 from __future__ import annotations
@@ -163,15 +163,31 @@ def _forest(percent: int):
     return run
 
 
-def _clustered_links(members: DataFrame, percent: int) -> DataFrame:
-    """Links inside clusters; ``members`` has id, cluster, shingles."""
+def _likely(least: int):
+    """Documents of two blocks (or within one) that share at least ``least`` coordinates with one of the other side."""
+    def run(table: pa.Table) -> pa.Table:
+        signatures = table["signature"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+        block = table["block"].to_numpy()
+        low, high = table["low"][0].as_py(), table["high"][0].as_py()
+        a, b = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        shared = np.zeros((len(a), len(b)), dtype=np.uint8)
+        for left, right in zip(signatures[a].T, signatures[b].T):
+            shared += left[:, None] == right
+        if low == high:
+            np.fill_diagonal(shared, 0)
+        found = shared >= least
+        return table.take(np.union1d(a[found.any(axis=1)], b[found.any(axis=0)])).select(["id", "cluster", "block", "low", "high"])
+    return run
+
+
+def _likely_members(members: DataFrame, least: int) -> DataFrame:
+    """Members (``id, cluster, size, signature``) with a likely partner, once for each comparison of two blocks that holds one."""
     sizes = members.groupBy("cluster").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum(F.size("shingles")) / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+        F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     placed = (members.join(sizes, "cluster").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
-    return (placed.select("id", "shingles", "cluster", "block", F.least("block", "other").alias("low"),
-                          F.greatest("block", "other").alias("high"))
-            .groupBy("cluster", "low", "high").applyInArrow(_forest(percent), "a long, b long"))
+    return (placed.select("id", "signature", "cluster", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+            .groupBy("cluster", "low", "high").applyInArrow(_likely(least), "id long, cluster long, block int, low int, high int"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85,
@@ -189,7 +205,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     known = sketches.where("digest is not null and id is not null")
     classes = known.groupBy("digest").agg(F.min("id").alias("first"))
     distinct = stored(known.join(classes.withColumnRenamed("first", "id"), ["digest", "id"], "left_semi")
-                      .select("id", "signature").dropDuplicates(["id", "signature"]), "distinct-sets")
+                      .select("id", "size", "signature").dropDuplicates(["id", "signature"]), "distinct-sets")
 
     postings = distinct.select("id", F.posexplode("signature").alias("at", "value")).select(
         "id", (F.col("at").cast("long") * F.lit(1 << 32) + F.col("value")).alias("key"))
@@ -204,17 +220,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
              .groupBy("key").agg(F.collect_list(F.struct("id", "signature")).alias("members")).select("members"))
     pairs = stored(lists.mapInArrow(_counted(least), "a long, b long").distinct(), "pairs")
     crowded = rarest.join(lengths.where(F.col("length") > SHORT_LIST), "key").select("id", "low").distinct()
-    clusters = stored(connected_components(crowded, "id", "low"), "clusters")
+    clusters = connected_components(crowded, "id", "low").select(F.col("node").alias("id"), F.col("component").alias("cluster"))
+    likely = stored(_likely_members(distinct.join(clusters, "id"), least), "likely-members")
 
-    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).union(clusters.select("node")).distinct()
+    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).union(likely.select("id")).distinct()
     # A merge join at every size: the ids grow with the documents, so they are not for broadcasting.
     sets = stored(texts.join(wanted.hint("merge"), "id").select("id", "text").mapInArrow(_sets(width), "id long, shingles array<long>"), "sets")
     a, b = (sets.select(F.col("id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
     both = F.size(F.array_intersect("set_a", "set_b"))
     near = (pairs.join(a, "a").join(b, "b").withColumn("both", both)
             .where(100 * F.col("both") >= percent * (F.size("set_a") + F.size("set_b") - F.col("both"))).select("a", "b"))
-    crowd = sets.join(clusters.select(F.col("node").alias("id"), F.col("component").alias("cluster")), "id")
-    groups = connected_components(near.union(_clustered_links(crowd, percent)), "a", "b")
+    crowd = likely.join(sets, "id").groupBy("cluster", "low", "high").applyInArrow(_forest(percent), "a long, b long")
+    groups = connected_components(near.union(crowd), "a", "b")
 
     named = classes.join(groups, F.col("first") == F.col("node"), "left").select(
         "digest", F.coalesce("component", "first").alias("component"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from sparkwright.llm import near_duplicates as nd
 
 
@@ -68,3 +70,17 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
     assert sorted([tuple(r) for r in nd.near_duplicates(rows).collect()], key=str) == [
         (1, 1, 1), (1, 1, 1), (2, 1, 1), (None, 1, None)]
     assert nd.near_duplicates(rows.where("false")).count() == 0
+
+
+def test_pages_with_a_common_passage_are_hardly_compared_on_their_sets(spark, monkeypatch):
+    """Made-up pages share a third of their words; none is a near duplicate of another."""
+    def few(percent):
+        def run(table):
+            assert table.num_rows <= 40, f"{table.num_rows} documents of a block pair compared"
+            return table.select(["id", "id"]).rename_columns(["a", "b"]).slice(0, 0)
+        return run
+    monkeypatch.setattr(nd, "_forest", few)
+    passage = " ".join(f"w{i}" for i in range(100))
+    docs = spark.range(1500).select(F.col("id").alias("doc_id"), F.concat(F.lit(passage + " "), F.array_join(F.transform(
+        F.sequence(F.lit(1), F.lit(200)), lambda i: F.concat_ws("x", "id", i)), " ")).alias("text"))
+    assert nd.near_duplicates(docs).where("id = component").count() == 1500
