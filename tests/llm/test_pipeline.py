@@ -32,3 +32,9 @@ def test_odd_and_empty_documents(spark):
         assert stage(spark, docs.where("false"), "").count() == 0
         docs = stage(spark, docs, "")
     assert {r.doc_id for r in docs.collect()} <= {1, 2}
+
+
+def test_repeated_rows_count_once(spark):
+    """Two equal rows with one id, and another text under the same id."""
+    docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (1, "c"), (2, "a b"), (3, None), (3, None)], "doc_id long, text string")
+    assert sorted(map(tuple, corpus_pipeline.drop_exact_duplicates(spark, docs, "").collect()), key=str) == [(1, "a b"), (1, "c"), (3, None)]
