@@ -29,8 +29,10 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each text, the smallest id."""
-    return _only(docs, exact_duplicates(docs).where("kept"))
+    """Keep one document of each text, the smallest id; of rows that repeat it, one."""
+    kept = _only(docs, exact_duplicates(docs).where("kept"))
+    mark = F.xxhash64(F.coalesce("text", F.lit("")))
+    return kept.withColumn("_mark", mark).dropDuplicates(["doc_id", "_mark"]).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,8 +50,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Piece ids of every document of the mix."""
-    return encode_pieces(docs, model_file()).select(F.col("id").alias("doc_id"), F.size("ids").alias("n_pieces"), "ids")
+    """Piece ids of every document of the mix, and whether the SentencePiece library gives the ``same``."""
+    return encode_pieces(docs, model_file()).select(F.col("id").alias("doc_id"), F.size("ids").alias("n_pieces"), "ids", "same")
 
 
 STAGES = [
