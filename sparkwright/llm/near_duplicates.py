@@ -187,6 +187,7 @@ def _likely_members(members: DataFrame, least: int) -> DataFrame:
     placed = (members.join(sizes, "cluster").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
     return (placed.select("id", "signature", "cluster", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+            .repartition("cluster", "low", "high")  # else the join above leaves a whole cluster in one task
             .groupBy("cluster", "low", "high").applyInArrow(_likely(least), "id long, cluster long, block int, low int, high int"))
 
 
