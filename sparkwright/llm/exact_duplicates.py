@@ -1,8 +1,8 @@
 """Exact duplicates by sorting whole contents.
 
 Sampled splitters range-partition the normalised texts by their beginnings, an external sort places
-equal texts side by side, and neighbours are compared in full. A text shared by very many rows is spread over
-``SPREAD`` runs by a hash of the id; the leaders of its runs are then joined by digest.
+equal texts side by side, and neighbours are compared in full. Only a text with more than ``RUN`` copies is
+dealt to several runs, by a hash of the id; the results of its runs are then merged by digest.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from sparkwright.session import configure, stored
 from sparkwright.sources.tables import read_table
 
 SPLITTER = 64  # characters of a text that the sampled splitters hold; a hash orders equal beginnings
-SPREAD = 64  # runs over which the copies of one text may lie
+RUN = 1000  # copies of one text that are sorted together, on average
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest",
@@ -30,19 +30,21 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         raise ValueError("keep is 'smallest' or 'largest'")
     configure(docs.sparkSession)
     text = F.coalesce((F.col(text_col) if normalised is None else normalised).cast("string"), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("id"), text.alias("content")).withColumn(
-        "run", F.pmod(F.xxhash64("id"), F.lit(SPREAD)).cast("int")).select(
-        "*", F.substring("content", 1, SPLITTER).alias("head"), F.xxhash64("content").alias("mark"))
     best = F.min if keep == "smallest" else F.max
-    order = F.col("id").asc_nulls_last() if keep == "smallest" else F.col("id").desc_nulls_last()
-    run = Window.partitionBy("head", "mark", "run", "content")
-    sorted_runs = rows.repartitionByRange("head", "mark", "run")
-    members = stored(sorted_runs.select("id", F.sha2("content", 256).alias("digest"),
-                                        F.row_number().over(run.orderBy(order)).alias("place"),
-                                        F.count("*").over(run).alias("length")), "content-runs")
-    groups = members.where("place = 1").groupBy("digest").agg(best("id").alias("keep_id"), F.sum("length").alias("copies"))
-    return members.join(groups, "digest").select("id", "digest", "keep_id", "copies",
-                                                 F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"))
+    rows = docs.select(F.col(id_col).alias("id"), text.alias("content")).withColumn("mark", F.xxhash64("content"))
+    many = stored(rows.groupBy("mark").agg(F.ceil(F.count("*") / RUN).alias("runs")).where("runs > 1"), "frequent-texts")
+    dealt = rows.join(many, "mark", "left").select(
+        "id", "content", "mark", F.substring("content", 1, SPLITTER).alias("head"), F.col("runs").isNotNull().alias("split"),
+        F.coalesce(F.pmod(F.xxhash64("id"), "runs"), F.lit(0)).alias("run")).repartitionByRange("head", "mark", "run")
+    equal = Window.partitionBy("head", "mark", "run", "content")
+    members = stored(dealt.select("id", F.sha2("content", 256).alias("digest"), "split", "run", best("id").over(equal).alias("keep_id"),
+                                  F.count("*").over(equal).alias("copies")), "content-runs")
+    runs = members.where("split").select("digest", "run", "keep_id", "copies").distinct()
+    merged = runs.groupBy("digest").agg(best("keep_id").alias("best_id"), F.sum("copies").alias("all_copies"))
+    found = members.join(stored(merged, "merged-runs"), "digest", "left").withColumn(
+        "keep_id", F.when(F.col("split"), F.col("best_id")).otherwise(F.col("keep_id")))
+    return found.select("id", "digest", "keep_id", F.coalesce("all_copies", "copies").alias("copies"),
+                        F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"))
 
 
 def document_exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from sparkwright.llm import exact_duplicates as module
 from sparkwright.llm.exact_duplicates import EXACT_DUPLICATES_SQL, document_exact_duplicates, exact_duplicates
 from sparkwright.llm.mixing import document_source_mix, mix_sources, source_targets, weights_by_rank
 from sparkwright.llm.repeated_lines import REPEATED_LINES_SQL, document_repeated_lines, repeated_lines
@@ -32,6 +33,21 @@ def test_exact_duplicates_of_odd_rows(spark):
     assert exact_duplicates(docs.where("false")).count() == 0
 
 
+def test_copies_meet_as_neighbours_unless_very_many(spark, monkeypatch):
+    """Fewer copies than a run holds are found by the sort alone; more are dealt to runs and merged."""
+    rows = [(i, f"text {i % 10}" if i % 3 else "everywhere") for i in range(300)] + [(None, "everywhere")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = {}
+    for i, text in rows:
+        groups.setdefault(text, []).append(i)
+    expected = sorted((i is None, i, max(j for j in groups[t] if j is not None), len(groups[t])) for i, t in rows if i is not None)
+    for run in (1000, 40, 7):
+        monkeypatch.setattr(module, "RUN", run)
+        found = exact_duplicates(docs, keep="largest")
+        assert sorted((r.id is None, r.id, r.keep_id, r.copies) for r in found.where("id is not null").collect()) == expected
+        assert found.where("id is null").first().copies == 101
+
+
 def test_repeated_lines_of_odd_rows(spark):
     rows = [(5, "A long line here\nshort\n\ta LONG line here \nown line of five"), (3, "a long line here\na long line here\nshort"),
             (7, None), (8, ""), (9, "a long line here"), (None, "a long line here"), (9, "a long line here"), (10, "x\n\n")]
