@@ -1,9 +1,10 @@
 """Main text of web pages, by structure and by differencing pages with their nearest URL.
 
 A page becomes lines of text, one per block. Elements that never hold main text (menus, headers,
-footers, forms, adverts, comments and the like, by tag, role or class) go. If the page marks its
-article, that is the main text, whole. Else the page is laid beside the page of its host with the
-nearest path, their lines are aligned by longest common subsequence, and what both share is template.
+footers, forms, adverts, comments and the like, by tag, role or class) go. If the page marks articles,
+its parts are those articles, each one whole; else they are its lines. Every page is then laid beside the
+page of its host with the nearest path, their parts are aligned by longest common subsequence, and what
+both share is template (the teasers beside an article, say), unless the page has nothing of its own.
 """
 
 from __future__ import annotations
@@ -12,7 +13,10 @@ import re
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
+from hashlib import blake2b
 from html import unescape
+from itertools import groupby
 from os.path import commonprefix
 
 import pyarrow as pa
@@ -41,7 +45,8 @@ ROLES = frozenset("banner complementary contentinfo navigation search dialog ale
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?][^>]*>""", re.S)
 _NAMES = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
-_LINE = "id long, url string, marked boolean, lines array<string>"
+_OUTLINE = "page binary, id long, url string, parts array<long>"
+_PARTS = "page binary, id long, url string, parts array<string>"
 
 
 def _furniture(attributes: str, in_article: bool = False) -> bool:
@@ -59,18 +64,19 @@ def _furniture(attributes: str, in_article: bool = False) -> bool:
     return False
 
 
-def page_lines(html: str) -> tuple[bool, list[str]]:
-    """Whether the page marks its article, and the lines of that article or else of the page."""
-    lines: list[tuple[bool, str]] = []
+def _blocks(html: str) -> list[tuple[int, str]]:
+    """Lines of a page, each with the number of its marked part: an article, or what lies between articles of the main element; 0 outside."""
+    lines: list[tuple[int, str]] = []
     words: list[str] = []
     inside, at = 0, 0
+    articles, part = 0, 1
     skip, depth = "", 0  # the element being left out, and how many of it (or blocks in it) are open
 
     def end_line() -> None:
         text = " ".join(unescape("".join(words)).split())
         words.clear()
         if text:
-            lines.append((inside > 0, text))
+            lines.append((part if inside else 0, text))
 
     found = _TAG.search(html)
     while found:
@@ -96,6 +102,9 @@ def page_lines(html: str) -> tuple[bool, list[str]]:
                     name in ASIDE and not (name == "header" and inside) or _furniture(attributes, inside > 0)):
                 skip, depth = name, int(name not in IMPLIED_END)
             elif name in ("article", "main"):
+                if name == "article" and (closing or not _furniture(attributes)):
+                    part += articles == closing.count("/")  # an outermost article begins or ends
+                    articles = max(0, articles - 1) if closing else articles + 1
                 if closing:
                     inside = max(0, inside - 1)
                 elif _furniture(attributes):
@@ -106,8 +115,21 @@ def page_lines(html: str) -> tuple[bool, list[str]]:
     if not skip:
         words.append(html[at:])
     end_line()
-    marked = any(own for own, _ in lines)
-    return marked, [text for own, text in lines if own or not marked]
+    return lines
+
+
+def page_lines(html: str) -> tuple[bool, list[str]]:
+    """Whether the page marks its article, and the lines of that article or else of the page."""
+    lines = _blocks(html)
+    marked = any(part for part, _ in lines)
+    return marked, [text for part, text in lines if part or not marked]
+
+
+def page_parts(html: str) -> list[str]:
+    """The marked articles of a page, each as one text, or else its lines."""
+    lines = _blocks(html)
+    marked = [(part, text) for part, text in lines if part]
+    return [" ".join(text for _, text in own) for _, own in groupby(marked, lambda line: line[0])] or [text for _, text in lines]
 
 
 def shared_lines(a: list[str], b: list[str]) -> tuple[set[int], set[int]]:
@@ -136,13 +158,18 @@ def shared_lines(a: list[str], b: list[str]) -> tuple[set[int], set[int]]:
     return left, right
 
 
-def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _extracted(batches: Iterator[pa.RecordBatch], outline: bool = False) -> Iterator[pa.RecordBatch]:
+    """Each page's parts, or their digests, under a digest of the whole row."""
     for batch in batches:
         for at in range(0, batch.num_rows, 256):
             part = batch.slice(at, 256)
-            pages = [page_lines(html or "") for html in part.column(2).to_pylist()]
-            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array([m for m, _ in pages]),
-                                              pa.array([x for _, x in pages], pa.list_(pa.string()))], ["id", "url", "marked", "lines"])
+            rows = list(zip(*(column.to_pylist() for column in part.columns)))
+            keys = [blake2b(repr(row).encode("utf-8", "surrogatepass"), digest_size=16).digest() for row in rows]
+            parts = [page_parts(html or "") for _, _, html in rows]
+            if outline:
+                parts = [[int.from_bytes(blake2b(x.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True) for x in p] for p in parts]
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), part.column(0), part.column(1),
+                                              pa.array(parts, pa.list_(pa.int64() if outline else pa.string()))], ["page", "id", "url", "parts"])
 
 
 def _near(a: dict | None, b: dict | None) -> int:
@@ -150,31 +177,35 @@ def _near(a: dict | None, b: dict | None) -> int:
     return len(commonprefix([a["path"], b["path"]])) if a and b and a["host"] == b["host"] else -1
 
 
-def _cleaned(row: dict, before: dict | None, after: dict | None) -> pa.RecordBatch:
+def _own(row: dict, before: dict | None, after: dict | None) -> list[bool]:
+    """For each part of a page, whether it is the page's own and not shared with the nearer neighbour."""
     other = before if _near(row, before) >= _near(row, after) else after
-    lines = row["lines"]
-    if _near(row, other) >= 0:
-        common, _ = shared_lines(lines, other["lines"])
-        lines = [x for i, x in enumerate(lines) if i not in common] or lines  # else a copy of the other page, not a template
-    return pa.RecordBatch.from_arrays([pa.array([row["id"]], pa.int64()), pa.array([row["url"]], pa.string()), pa.array([" ".join(lines)])],
-                                      ["id", "url", "text"])
+    common = shared_lines(row["parts"], other["parts"])[0] if _near(row, other) >= 0 else set()
+    own = [i not in common for i in range(len(row["parts"]))]
+    return own if any(own) else [True] * len(own)  # else a copy of the other page, not a template
 
 
 def _differenced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows come stretch by stretch in the order of host and path; each is laid beside the nearer of its two neighbours."""
+    """Pages that share some of their parts with a neighbour, and which parts are their own.
+
+    Rows come stretch by stretch in the order of host and path; each is laid beside the nearer of its two neighbours.
+    """
+    def told(rows: list[tuple]) -> pa.RecordBatch:
+        found = [(row["page"], own) for row, *near in rows if not row["edge"] and not all(own := _own(row, *near))]
+        return pa.RecordBatch.from_arrays([pa.array([page for page, _ in found], pa.binary()), pa.array([own for _, own in found], pa.list_(pa.bool_()))],
+                                          ["page", "own"])
+
     before = row = None
     for batch in batches:
-        for at in range(batch.num_rows):
-            after = batch.slice(at, 1).to_pylist()[0]
-            if row and row["stretch"] != after["stretch"]:
-                if not row["edge"]:
-                    yield _cleaned(row, before, None)
-                before = row = None
-            if row and not row["edge"]:
-                yield _cleaned(row, before, after)
-            before, row = row, after
-    if row and not row["edge"]:
-        yield _cleaned(row, before, None)
+        rows = []
+        for after in batch.to_pylist():
+            ends = row is None or row["stretch"] != after["stretch"]
+            if row:
+                rows.append((row, before, None if ends else after))
+            before, row = None if ends else row, after
+        yield told(rows)
+    if row:
+        yield told([(row, before, None)])
 
 
 def _with_neighbours(pages: DataFrame) -> DataFrame:
@@ -201,15 +232,18 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     Character references are decoded, white space inside a block becomes one space, and blocks are
     joined by one space in page order. A null page is empty. Pages without a URL form a host of their
     own. Repeated rows give repeated results. Other columns are ignored.
+
+    Pages are compared by digests of their parts. Their texts are taken from the pages again at the end,
+    so they are neither stored nor sorted.
     """
     configure(pages.sparkSession)
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).cast("string").alias("url"), F.col(html_col).cast("string").alias("html"))
-    lines = stored(rows.mapInArrow(_extracted, _LINE), "page-lines")
     address = F.regexp_replace(F.coalesce("url", F.lit("")), "^[a-zA-Z]+://", "")
-    rest = (lines.where("not marked").withColumn("host", F.lower(F.substring_index(address, "/", 1)))
-            .withColumn("path", F.regexp_extract(address, "^[^/]*([^?#]*)", 1)))
-    whole = lines.where("marked").select("id", "url", F.array_join("lines", " ").alias("text"))
-    return whole.union(_with_neighbours(rest).mapInArrow(_differenced, "id long, url string, text string"))
+    outlines = (rows.mapInArrow(partial(_extracted, outline=True), _OUTLINE).dropDuplicates(["page"])
+                .withColumn("host", F.lower(F.substring_index(address, "/", 1))).withColumn("path", F.regexp_extract(address, "^[^/]*([^?#]*)", 1)))
+    shared = stored(_with_neighbours(outlines.drop("url")).mapInArrow(_differenced, "page binary, own array<boolean>"), "shared-parts")
+    own = F.filter("parts", lambda part, i: F.coalesce(F.get("own", i), F.lit(True)))
+    return rows.mapInArrow(_extracted, _PARTS).join(shared, "page", "left").select("id", "url", F.array_join(own, " ").alias("text"))
 
 
 def page_main_text(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -46,6 +46,17 @@ def test_unmarked_pages_lose_what_neighbours_share(spark):
     assert main_text(pages.where("false")).count() == 0
 
 
+def test_marked_pages_lose_articles_that_neighbours_share(spark):
+    """Teasers are marked as articles too; a page that is a copy of its neighbour stays whole."""
+    def page(text):
+        return f"<main><article><h1>{text}</h1><p>Told at length</article><article>Most read: <p>ten cats</article></main>"
+    rows = [(1, "http://a/x/1", page("First")), (2, "http://a/x/2", page("Second")), (2, "http://a/x/2", page("Second")),
+            (3, "http://b/1", page("Copy")), (4, "http://b/2", page("Copy")), (5, "http://c/", page("Alone"))]
+    found = sorted((r.id, r.text) for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect())
+    second, whole = (2, "Second Told at length"), "Told at length Most read: ten cats"
+    assert found == [(1, "First Told at length"), second, second, (3, f"Copy {whole}"), (4, f"Copy {whole}"), (5, f"Alone {whole}")]
+
+
 def test_result_does_not_depend_on_partitions(spark):
     pages = spark.createDataFrame([(i, f"http://a/x/{i:03d}", _page(f"text {i}")) for i in range(40)], "page_id long, url string, html string")
     for partitions in ("1", "8", "40"):
