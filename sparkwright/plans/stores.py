@@ -144,10 +144,11 @@ def amount_quantiles(orders: DataFrame, buckets: int = 10, accuracy: int = 10_00
 
 def approx_distinct_customers(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct customers per brand and day, beside the exact count."""
-    k = orders.where(F.col("customer_key").isNotNull())
+    # Customers are made distinct first: a distinct count beside the sketch would keep a whole sketch per customer.
+    k = orders.where(F.col("customer_key").isNotNull()).select("brand_id", "event_date", "customer_key").distinct()
     return (k.groupBy("brand_id", "event_date")
             .agg(F.approx_count_distinct("customer_key", rsd).alias("approx_customers"),
-                 F.count_distinct("customer_key").alias("exact_customers")))
+                 F.count(F.lit(1)).alias("exact_customers")))
 
 
 def regional_sales_report(orders: DataFrame, k: int = 20) -> DataFrame:

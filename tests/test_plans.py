@@ -29,6 +29,12 @@ def test_flagship_reads_only_needed_columns(spark, sf):
     assert "WindowGroupLimit" in _plan(df)
 
 
+def test_distinct_customers_have_no_sketch_each(spark, sf):
+    plan = _plan(stores.approx_distinct_customers_job(spark, sf))
+    per_customer = [line for line in plan.splitlines() if "Aggregate(keys=" in line and "customer_key" in line.split("functions=")[0]]
+    assert per_customer and not any("approx_count_distinct" in line for line in per_customer)
+
+
 def test_filters_reach_the_scan(spark, sf):
     df = stores.orders_above_store_average_job(spark, sf)
     assert "PushedFilters: [IsNotNull(store_id)" in _plan(df)
