@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkwright.operators import compare
-from sparkwright.plans import corrections
+from sparkwright.plans import corrections, retail
 from sparkwright.plans.corrections import RevenueSummary, corrected_orders
 from sparkwright.plans.retail import MERGED_COLUMNS, canonical_orders
 from sparkwright.sources.tables import read_feeds, read_table
@@ -70,3 +70,14 @@ def test_copies_differ_where_they_were_changed(spark):
     assert leaves.count() <= 4  # all other leaves are settled by their checksums
     with pytest.raises(compare.LayoutDifference, match="x: int in the source, string in the copy; z: absent"):
         compare.differences(source, copy.withColumn("x", F.lit("1")).withColumn("z", F.lit(1)), "k")
+
+
+def test_deleted_orders_go_in_the_join_that_merges_amounts(spark):
+    """The orders and the changes are made up."""
+    orders = [(f"k{i}", "c", "brand_a", None, i, f"s{i}") for i in range(3)]
+    target = spark.createDataFrame(orders, "order_key string, customer_key string, brand_id string, event_date date, amount_usd int, source_order_id string")
+    amounts = spark.createDataFrame([("k1", "brand_a", "s1", 10), ("k8", "brand_a", "s8", 80), ("k9", "brand_a", "s9", 90)],
+                                    "order_key string, s_brand string, s_source string, s_amount int")
+    deleted = spark.createDataFrame([("k2",), ("k9",), ("k7",)], "order_key string")
+    found = retail.upsert_amounts(target, amounts, deleted)
+    assert sorted((r.order_key, int(r.amount_usd)) for r in found.collect()) == [("k0", 0), ("k1", 10), ("k8", 80)]
