@@ -296,7 +296,8 @@ def run_risk_route(spark: SparkSession, orders_path: str, scores: DataFrame, out
     """
     risk = scores.select(hash_key("brand_a", F.col("source_customer_id")).alias("customer_key"), "risk_score")
     sales = spark.readStream.schema(spark.read.parquet(orders_path).schema).parquet(orders_path)
-    routed = (sales.join(risk, "customer_key", "left")
+    # A merge join: a broadcast would bring all scores to the driver again in every micro-batch.
+    routed = (sales.join(risk.hint("merge"), "customer_key", "left")
               .withColumn("route", F.when(F.col("risk_score") > RISK_THRESHOLD, "follow_up").otherwise("normal"))
               .select("message_id", "customer_key", "event_ts", "amount_usd", "risk_score", "route"))
     return (routed.writeStream.format("parquet").option("path", out_path)

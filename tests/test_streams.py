@@ -201,6 +201,20 @@ def test_count_trigger_panes(spark, tiny, want):
     assert all(2 <= n <= total[k][0] for k, n in early.items())
 
 
+def test_risk_scores_are_not_broadcast_in_every_batch(spark, tmp_path, capsys):
+    """The sale and the score are made up."""
+    now = dt.datetime(2024, 3, 1)
+    orders, out = str(tmp_path / "orders"), str(tmp_path / "out")
+    spark.sql("SELECT 'm1' AS message_id, sha2('brand_a|7', 256) AS customer_key, TIMESTAMP '2024-03-01' AS event_ts, 5.00 AS amount_usd").write.parquet(orders)
+    scores = spark.createDataFrame([("7", 0.9, now)], "source_customer_id string, risk_score double, scored_ts timestamp")
+    query = streams.run_risk_route(spark, orders, scores, out, str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert [(r.message_id, r.risk_score, r.route) for r in spark.read.parquet(out).collect()] == [("m1", 0.9, "follow_up")]
+
+
 def test_site_stream_sessions_equal_batch(spark, tiny):
     from sparkwright.plans.site import site_sessionize
     got = streams.site_stream_sessions(spark, tiny)
