@@ -145,29 +145,42 @@ COUNT_TRIGGER_OUT = ("store_key string, window_start timestamp, pane string, ord
                      "revenue_usd double, emitted_at_watermark timestamp")
 
 
+# Windows of one day whose stores share a hash have one state, so that a call handles many windows at once.
+STORE_GROUPS = 16
+
+
 def _count_trigger(min_rows: int):
+    window = ["store_key", "window_start"]
+
+    def panes(kind: str, rows: pd.DataFrame, watermark: pd.Timestamp | None = None) -> pd.DataFrame:
+        return rows[window].assign(pane=kind, orders=rows["orders"], revenue_usd=rows["revenue_usd"],
+                                   emitted_at_watermark=pd.Series(watermark, rows.index, "datetime64[ns]"))
+
     def fire(key, batches, state: GroupState):
-        store, wstart = key
-        if state.hasTimedOut:
-            n, total, early = state.get
-            state.remove()
-            yield pd.DataFrame([{"store_key": store, "window_start": wstart, "pane": "FINAL", "orders": n,
-                                 "revenue_usd": total, "emitted_at_watermark": pd.Timestamp(state.getCurrentWatermarkMs(), unit="ms")}])
-            return
-        n, total, early = state.get if state.exists else (0, 0.0, False)
-        for b in batches:
-            n += len(b)
-            total += float(b["amount"].sum())
-        out = []
-        if not early and n >= min_rows:
-            early = True
-            out.append({"store_key": store, "window_start": wstart, "pane": "EARLY", "orders": n,
-                        "revenue_usd": total, "emitted_at_watermark": None})
-        state.update((n, total, early))
+        """``windows`` are those still open: store, start in microseconds, sales so far and whether their early pane is out."""
+        parts = [b.assign(orders=1, early=False).rename(columns={"amount": "revenue_usd"}) for b in batches] if not state.hasTimedOut else []
+        parts = [p.groupby(window, as_index=False).agg({"orders": "sum", "revenue_usd": "sum", "early": "any"}) for p in parts if len(p)]
+        if state.exists:
+            stores, starts, orders, revenue, early = state.get
+            parts.insert(0, pd.DataFrame({"store_key": list(stores), "window_start": pd.to_datetime(list(starts), unit="us").astype("datetime64[ns]"),
+                                          "orders": list(orders), "revenue_usd": list(revenue), "early": list(early)}))
+        windows = pd.concat(parts).groupby(window, as_index=False).agg({"orders": "sum", "revenue_usd": "sum", "early": "any"})
+        first = ~windows["early"] & (windows["orders"] >= min_rows)
+        yield panes("EARLY", windows[first])
+        windows["early"] |= first
         # The watermark trails by window length and lateness: past the window start, no sale can be in time.
-        state.setTimeoutTimestamp(int(pd.Timestamp(wstart).timestamp() * 1000))
-        if out:
-            yield pd.DataFrame(out)
+        watermark = pd.Timestamp(state.getCurrentWatermarkMs(), unit="ms")
+        closed = windows["window_start"] < watermark
+        yield panes("FINAL", windows[closed], watermark)
+        windows = windows[~closed]
+        if windows.empty:
+            if state.exists:
+                state.remove()
+            return
+        state.update((windows["store_key"].tolist(), windows["window_start"].astype("datetime64[us]").astype("int64").tolist(), windows["orders"].tolist(),
+                      windows["revenue_usd"].tolist(), windows["early"].tolist()))
+        # A timer has to lie after the watermark.
+        state.setTimeoutTimestamp(max(int(windows["window_start"].min().timestamp() * 1000), state.getCurrentWatermarkMs() + 1))
     return fire
 
 
@@ -177,8 +190,10 @@ def run_count_trigger(spark: SparkSession, kept_path: str, out_path: str, checkp
     keyed = (stream.withWatermark("event_ts", f"{300 + pos.ALLOWED_LATENESS_SECONDS} seconds")
              .select(F.coalesce("store_key", F.lit("WEB")).alias("store_key"), "window_start", "event_ts",
                      F.col("amount_usd").cast("double").alias("amount")))
-    fired = keyed.groupBy("store_key", "window_start").applyInPandasWithState(
-        _count_trigger(min_rows), COUNT_TRIGGER_OUT, "n bigint, total double, early boolean", "append",
+    keyed = keyed.withColumn("day", F.to_date("window_start")).withColumn("stores", F.pmod(F.xxhash64("store_key"), F.lit(STORE_GROUPS)))
+    fired = keyed.groupBy("day", "stores").applyInPandasWithState(
+        _count_trigger(min_rows), COUNT_TRIGGER_OUT,
+        "stores array<string>, starts array<bigint>, orders array<bigint>, revenue array<double>, early array<boolean>", "append",
         GroupStateTimeout.EventTimeTimeout)
     return (fired.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
             .outputMode("append").trigger(availableNow=True).start())

@@ -1,12 +1,14 @@
 """Site sessions from the live event stream, on keyed state with event-time timers.
 
-The state of a user is the list of their open sessions. An event joins, extends or merges them, in whatever order
-events come. When the watermark has passed a session's end, its timer emits the session once and removes it.
+Users are dealt to ``USER_GROUPS`` groups; the state of a group is the list of its users' open sessions, so that one access
+serves many users. An event joins, extends or merges its user's sessions, in whatever order events come. When the watermark
+has passed a session's end, a timer emits the session once and removes it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections import defaultdict
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -20,11 +22,12 @@ from sparkwright.streaming.output import write_batch
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 LATENESS = dt.timedelta(days=3)
 GAP = dt.timedelta(minutes=30)
+USER_GROUPS = 256
 
 SESSION = ("user_id string, session_start timestamp, session_end timestamp, events bigint, items bigint, "
            "first_cart_ts timestamp, last_page string")
 # Times in microseconds. ``carts`` holds the add-to-cart events after the session's last purchase.
-_STATE = ("sessions array<struct<start:bigint,last:bigint,events:bigint,bought:struct<ts:bigint,id:string>,"
+_STATE = ("sessions array<struct<user:string,start:bigint,last:bigint,events:bigint,bought:struct<ts:bigint,id:string>,"
           "carts:array<struct<ts:bigint,id:string,page:string>>>>")
 
 
@@ -48,7 +51,7 @@ def _time(micros: int) -> dt.datetime:
 
 
 class Sessions(StatefulProcessor):
-    """Open sessions of one user; a timer stands at the end of the one that closes first."""
+    """Open sessions of a group of users; a timer stands at the end of the one that closes first."""
 
     def __init__(self, gap: dt.timedelta):
         self.gap = gap // dt.timedelta(microseconds=1)
@@ -57,35 +60,44 @@ class Sessions(StatefulProcessor):
         self.handle = handle
         self.open = handle.getValueState("open", _STATE)
 
-    def _keep(self, sessions: list[tuple]) -> None:
-        """Store the open sessions and wait for the first to close: the first millisecond no event can extend it in."""
+    def _closing(self, session: tuple) -> int:
+        """The first millisecond in which no event can extend the session."""
+        return session[1] // 1000 + self.gap // 1000 + 1
+
+    def _keep(self, users: dict[str, list[tuple]]) -> None:
+        """Store the open sessions and wait for the first to close."""
+        sessions = [(user, *session) for user, own in users.items() for session in own]
         if not sessions:
             self.open.clear()
             return
         self.open.update((sessions,))
-        self.handle.registerTimer(min(s[1] for s in sessions) // 1000 + self.gap // 1000 + 1)
+        self.handle.registerTimer(min(self._closing(session) for own in users.values() for session in own))
 
-    def _stored(self) -> list[tuple]:
-        if not self.open.exists():
-            return []
-        return [(s[0], s[1], s[2], s[3] and tuple(s[3]), [tuple(c) for c in s[4]]) for s in self.open.get()[0]]
+    def _stored(self) -> defaultdict[str, list[tuple]]:
+        users = defaultdict(list)
+        if self.open.exists():
+            for user, start, last, events, bought, carts in self.open.get()[0]:
+                users[user].append((start, last, events, bought and tuple(bought), [tuple(c) for c in carts]))
+        return users
 
     def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
         for timer in list(self.handle.listTimers()):
             self.handle.deleteTimer(timer)
-        new = [(r.ts, r.ts, 1, (r.ts, r.event_id) if r.event_type == "purchase" else None,
-                [(r.ts, r.event_id, r.page)] if r.event_type == "add_to_cart" else []) for r in rows]
-        self._keep(merged(self._stored() + new, self.gap))
+        users = self._stored()
+        for r in rows:
+            users[r.user_id].append((r.ts, r.ts, 1, (r.ts, r.event_id) if r.event_type == "purchase" else None,
+                                     [(r.ts, r.event_id, r.page)] if r.event_type == "add_to_cart" else []))
+        self._keep({user: merged(sessions, self.gap) for user, sessions in users.items()})
         return iter([])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
         now = timerValues.getCurrentWatermarkInMs()
-        sessions = self._stored()
-        closed = [s for s in sessions if s[1] // 1000 + self.gap // 1000 + 1 <= now]
-        self._keep([s for s in sessions if s not in closed])
-        for start, last, events, _, carts in closed:
-            yield Row(user_id=key[0], session_start=_time(start), session_end=_time(last + self.gap), events=events, items=len(carts),
-                      first_cart_ts=_time(carts[0][0]) if carts else None, last_page=carts[-1][2] if carts else None)
+        users = self._stored()
+        self._keep({user: [s for s in sessions if self._closing(s) > now] for user, sessions in users.items()})
+        for user, sessions in users.items():
+            for start, last, events, _, carts in (s for s in sessions if self._closing(s) <= now):
+                yield Row(user_id=user, session_start=_time(start), session_end=_time(last + self.gap), events=events, items=len(carts),
+                          first_cart_ts=_time(carts[0][0]) if carts else None, last_page=carts[-1][2] if carts else None)
 
 
 def run_sessions(spark: SparkSession, source: str, out_path: str, checkpoint: str, gap: dt.timedelta = GAP,
@@ -99,7 +111,7 @@ def run_sessions(spark: SparkSession, source: str, out_path: str, checkpoint: st
               .withWatermark("event_ts", f"{LATENESS.days} days").dropDuplicatesWithinWatermark(["event_id"])
               .where(F.col("user_id").isNotNull())
               .select("user_id", "event_ts", F.unix_micros("event_ts").alias("ts"), "event_id", F.lower(F.trim("event_type")).alias("event_type"), "page"))
-    sessions = events.groupBy("user_id").transformWithState(Sessions(gap), SESSION, "Append", "EventTime")
+    sessions = events.withColumn("users", F.pmod(F.xxhash64("user_id"), F.lit(USER_GROUPS))).groupBy("users").transformWithState(Sessions(gap), SESSION, "Append", "EventTime")
     before = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)  # read when the query starts
     try:

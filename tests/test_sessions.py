@@ -52,3 +52,16 @@ def test_closed_sessions_come_once_and_are_forgotten(spark, tmp_path):
     for f in sorted((tmp_path / "checkpoint" / "commits").iterdir(), key=lambda f: len(f.name))[-1:]:
         f.unlink()
     assert run() == everything
+
+
+def test_users_share_few_states(spark, tmp_path):
+    """One state for each user would cost several accesses for each of them in every batch."""
+    from sparkwright.streaming.sessions import USER_GROUPS
+    source, out = str(tmp_path / "source"), str(tmp_path / "out")
+    rows = [(f"e{i}", DAY, f"u{i}", "view", "/") for i in range(4 * USER_GROUPS)]
+    spark.createDataFrame(rows, EVENT).write.parquet(source)
+    query = run_sessions(spark, source, out, str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    states = [op["customMetrics"]["numValueStateVars"] and op["numRowsTotal"] for p in query.recentProgress for op in p["stateOperators"]
+              if op["operatorName"].startswith("transformWithState")]
+    assert 0 < max(states) <= 4 * USER_GROUPS - 1

@@ -201,6 +201,27 @@ def test_count_trigger_panes(spark, tiny, want):
     assert all(2 <= n <= total[k][0] for k, n in early.items())
 
 
+def test_count_trigger_keeps_the_windows_of_a_day_in_few_states(spark, tmp_path):
+    """Sales are made up: 40 windows of one store in a day, and a later sale that closes them."""
+    from sparkwright.streaming.output import write_batch
+    start = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    schema = "store_key string, window_start timestamp, event_ts timestamp, amount_usd decimal(38,2)"
+    kept, out, checkpoint = (str(tmp_path / n) for n in ("kept", "out", "checkpoint"))
+
+    def deliver(batch, minutes):
+        times = [start + dt.timedelta(minutes=m) for m in minutes]
+        write_batch(spark.createDataFrame([("S1", t, t, Decimal(2)) for t in times], schema), kept, batch)
+        query = streams.run_count_trigger(spark, kept, out, checkpoint, 2)
+        query.awaitTermination()
+        return max(op["numRowsTotal"] for p in query.recentProgress for op in p["stateOperators"])
+
+    assert deliver(0, [5 * i for i in range(40)] * 2) == 1
+    deliver(1, [3 * 24 * 60])
+    found = sorted((r.pane, r.window_start.astimezone(dt.timezone.utc), r.orders, r.revenue_usd) for r in spark.read.parquet(out).collect())
+    windows = [start + dt.timedelta(minutes=5 * i) for i in range(40)]
+    assert found == [(pane, w, 2, 4.0) for pane in ("EARLY", "FINAL") for w in windows]
+
+
 def test_risk_scores_are_not_broadcast_in_every_batch(spark, tmp_path, capsys):
     """The sale and the score are made up."""
     now = dt.datetime(2024, 3, 1)
