@@ -145,8 +145,8 @@ COUNT_TRIGGER_OUT = ("store_key string, window_start timestamp, pane string, ord
                      "revenue_usd double, emitted_at_watermark timestamp")
 
 
-# Windows of one day whose stores share a hash have one state, so that a call handles many windows at once.
-STORE_GROUPS = 16
+# The days of all stores are dealt to this many states, so that a call handles many windows at once however long the history is.
+WINDOW_GROUPS = 256
 
 
 def _count_trigger(min_rows: int):
@@ -190,8 +190,8 @@ def run_count_trigger(spark: SparkSession, kept_path: str, out_path: str, checkp
     keyed = (stream.withWatermark("event_ts", f"{300 + pos.ALLOWED_LATENESS_SECONDS} seconds")
              .select(F.coalesce("store_key", F.lit("WEB")).alias("store_key"), "window_start", "event_ts",
                      F.col("amount_usd").cast("double").alias("amount")))
-    keyed = keyed.withColumn("day", F.to_date("window_start")).withColumn("stores", F.pmod(F.xxhash64("store_key"), F.lit(STORE_GROUPS)))
-    fired = keyed.groupBy("day", "stores").applyInPandasWithState(
+    keyed = keyed.withColumn("windows", F.pmod(F.xxhash64("store_key", F.to_date("window_start")), F.lit(WINDOW_GROUPS)))
+    fired = keyed.groupBy("windows").applyInPandasWithState(
         _count_trigger(min_rows), COUNT_TRIGGER_OUT,
         "stores array<string>, starts array<bigint>, orders array<bigint>, revenue array<double>, early array<boolean>", "append",
         GroupStateTimeout.EventTimeTimeout)

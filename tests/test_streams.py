@@ -222,6 +222,19 @@ def test_count_trigger_keeps_the_windows_of_a_day_in_few_states(spark, tmp_path)
     assert found == [(pane, w, 2, 4.0) for pane in ("EARLY", "FINAL") for w in windows]
 
 
+def test_count_trigger_states_do_not_grow_with_the_days(spark, tmp_path):
+    """Sales are made up: one a day for more days than there are states."""
+    from sparkwright.streaming.output import write_batch
+    times = [dt.datetime(2020, 3, 1, tzinfo=dt.timezone.utc) + dt.timedelta(days=d) for d in range(3 * streams.WINDOW_GROUPS)]
+    schema = "store_key string, window_start timestamp, event_ts timestamp, amount_usd decimal(38,2)"
+    kept, out = str(tmp_path / "kept"), str(tmp_path / "out")
+    write_batch(spark.createDataFrame([("S1", t, t, Decimal(2)) for t in times], schema), kept, 0)
+    query = streams.run_count_trigger(spark, kept, out, str(tmp_path / "checkpoint"), 2)
+    query.awaitTermination()
+    assert max(op["numRowsTotal"] for p in query.recentProgress for op in p["stateOperators"]) <= 256
+    assert sorted((r.pane, r.window_start.astimezone(dt.timezone.utc)) for r in spark.read.parquet(out).collect()) == [("FINAL", t) for t in times[:-1]]
+
+
 def test_risk_scores_are_not_broadcast_in_every_batch(spark, tmp_path, capsys):
     """The sale and the score are made up."""
     now = dt.datetime(2024, 3, 1)
