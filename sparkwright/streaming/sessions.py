@@ -8,10 +8,13 @@ has passed a session's end, a timer emits the session once and removes it.
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections import defaultdict
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
@@ -26,9 +29,9 @@ USER_GROUPS = 256
 
 SESSION = ("user_id string, session_start timestamp, session_end timestamp, events bigint, items bigint, "
            "first_cart_ts timestamp, last_page string")
-# Times in microseconds. ``carts`` holds the add-to-cart events after the session's last purchase.
-_STATE = ("sessions array<struct<user:string,start:bigint,last:bigint,events:bigint,bought:struct<ts:bigint,id:string>,"
-          "carts:array<struct<ts:bigint,id:string,page:string>>>>")
+# A JSON list of [user, start, last, events, bought, carts], since nested columns would be converted field by field in every batch.
+# Times in microseconds. ``bought`` is the last purchase [ts, id], ``carts`` the add-to-cart events [ts, id, page] after it.
+_STATE = "sessions string"
 
 
 def merged(sessions: list[tuple], gap: int) -> list[tuple]:
@@ -39,15 +42,18 @@ def merged(sessions: list[tuple], gap: int) -> list[tuple]:
     found = []
     for start, last, events, bought, carts in sorted(sessions, key=lambda s: s[:2]):
         if found and start - found[-1][1] <= gap:
-            before = found.pop()
-            bought = max((b for b in (before[3], bought) if b), default=None)
-            start, last, events, carts = before[0], max(last, before[1]), events + before[2], [*before[4], *carts]
-        found.append((start, last, events, bought, sorted(c for c in carts if not bought or tuple(c[:2]) > tuple(bought))))
-    return found
+            session = found[-1]
+            session[1] = max(session[1], last)
+            session[2] += events
+            session[3] = max((b for b in (session[3], bought) if b), default=None)
+            session[4] += carts
+        else:
+            found.append([start, last, events, bought, [*carts]])
+    return [(start, last, events, bought, sorted(c for c in carts if not bought or c[:2] > bought)) for start, last, events, bought, carts in found]
 
 
-def _time(micros: int) -> dt.datetime:
-    return dt.datetime.fromtimestamp(micros // 1_000_000, dt.timezone.utc).replace(microsecond=micros % 1_000_000)
+def _times(micros: list[int | None]) -> pd.Series:
+    return pd.Series(np.array(micros, "datetime64[us]")).dt.tz_localize("UTC")
 
 
 class Sessions(StatefulProcessor):
@@ -70,34 +76,37 @@ class Sessions(StatefulProcessor):
         if not sessions:
             self.open.clear()
             return
-        self.open.update((sessions,))
+        self.open.update((json.dumps(sessions),))
         self.handle.registerTimer(min(self._closing(session) for own in users.values() for session in own))
 
     def _stored(self) -> defaultdict[str, list[tuple]]:
         users = defaultdict(list)
         if self.open.exists():
-            for user, start, last, events, bought, carts in self.open.get()[0]:
+            for user, start, last, events, bought, carts in json.loads(self.open.get()[0]):
                 users[user].append((start, last, events, bought and tuple(bought), [tuple(c) for c in carts]))
         return users
 
-    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         for timer in list(self.handle.listTimers()):
             self.handle.deleteTimer(timer)
         users = self._stored()
-        for r in rows:
-            users[r.user_id].append((r.ts, r.ts, 1, (r.ts, r.event_id) if r.event_type == "purchase" else None,
-                                     [(r.ts, r.event_id, r.page)] if r.event_type == "add_to_cart" else []))
+        for batch in rows:
+            for user, ts, event_id, event_type, page in zip(*(batch[c].tolist() for c in ("user_id", "ts", "event_id", "event_type", "page"))):
+                users[user].append((ts, ts, 1, (ts, event_id) if event_type == "purchase" else None,
+                                    [(ts, event_id, page)] if event_type == "add_to_cart" else []))
         self._keep({user: merged(sessions, self.gap) for user, sessions in users.items()})
         return iter([])
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         now = timerValues.getCurrentWatermarkInMs()
         users = self._stored()
         self._keep({user: [s for s in sessions if self._closing(s) > now] for user, sessions in users.items()})
-        for user, sessions in users.items():
-            for start, last, events, _, carts in (s for s in sessions if self._closing(s) <= now):
-                yield Row(user_id=user, session_start=_time(start), session_end=_time(last + self.gap), events=events, items=len(carts),
-                          first_cart_ts=_time(carts[0][0]) if carts else None, last_page=carts[-1][2] if carts else None)
+        closed = [(user, *s) for user, sessions in users.items() for s in sessions if self._closing(s) <= now]
+        if closed:
+            user, start, last, events, _, carts = zip(*closed)
+            yield pd.DataFrame({"user_id": user, "session_start": _times(start), "session_end": _times([t + self.gap for t in last]), "events": events,
+                                "items": [len(c) for c in carts], "first_cart_ts": _times([c[0][0] if c else None for c in carts]),
+                                "last_page": pd.Series([c[-1][2] if c else None for c in carts], dtype=object)})
 
 
 def run_sessions(spark: SparkSession, source: str, out_path: str, checkpoint: str, gap: dt.timedelta = GAP,
@@ -111,7 +120,7 @@ def run_sessions(spark: SparkSession, source: str, out_path: str, checkpoint: st
               .withWatermark("event_ts", f"{LATENESS.days} days").dropDuplicatesWithinWatermark(["event_id"])
               .where(F.col("user_id").isNotNull())
               .select("user_id", "event_ts", F.unix_micros("event_ts").alias("ts"), "event_id", F.lower(F.trim("event_type")).alias("event_type"), "page"))
-    sessions = events.withColumn("users", F.pmod(F.xxhash64("user_id"), F.lit(USER_GROUPS))).groupBy("users").transformWithState(Sessions(gap), SESSION, "Append", "EventTime")
+    sessions = events.withColumn("users", F.pmod(F.xxhash64("user_id"), F.lit(USER_GROUPS))).groupBy("users").transformWithStateInPandas(Sessions(gap), SESSION, "Append", "EventTime")
     before = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)  # read when the query starts
     try:

@@ -27,6 +27,23 @@ def test_sessions_do_not_depend_on_the_order_of_events():
         assert sessions == [(0, 9, 3, (5, "b"), [(9, "c", "/y")]), (20, 20, 1, None, [(20, "d", "/z")])]
 
 
+def test_long_sessions_are_merged_in_one_pass():
+    """A session of many carts without a purchase: comparisons grow with the events, not with their square."""
+    compared = 0
+
+    class Time(int):
+        __hash__ = int.__hash__
+
+        def __eq__(self, other):
+            nonlocal compared
+            compared += 1
+            return int(self) == int(other)
+    n = 1000
+    (session,) = merged([(i, i, 1, None, [(Time(i), f"e{i}", "/")]) for i in range(n)], gap=8)
+    assert session[:4] == (0, n - 1, n, None) and len(session[4]) == n
+    assert compared < 20 * n
+
+
 def test_closed_sessions_come_once_and_are_forgotten(spark, tmp_path):
     """The stream restarts after every file, and once more after losing the record of its last batches."""
     source, out, checkpoint = (str(tmp_path / n) for n in ("source", "out", "checkpoint"))
